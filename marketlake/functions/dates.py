@@ -28,6 +28,6 @@ def parse_date(c: Column | str, formats: Sequence[str] = EXCHANGE_DATE_FORMATS)
     text = F.translate(unicode_trim(col), "/\\", "--")
     candidates = []
     for fmt in formats:
-        d = F.try_to_date(text, F.lit(fmt))
+        d = F.try_to_date(text, fmt)
         candidates.append(F.when(F.year(d).between(MIN_YEAR, MAX_YEAR), d))
     return F.coalesce(*candidates)

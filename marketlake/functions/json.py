@@ -13,10 +13,17 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-JSON_CHECK_TYPE = (
-    "valid boolean, duplicate_keys boolean, top_type string, n_items int, canonical string"
+JSON_CHECK_TYPE = T.StructType(
+    [
+        T.StructField("valid", T.BooleanType()),
+        T.StructField("duplicate_keys", T.BooleanType()),
+        T.StructField("top_type", T.StringType()),
+        T.StructField("n_items", T.IntegerType()),
+        T.StructField("canonical", T.StringType()),
+    ]
 )
 
 

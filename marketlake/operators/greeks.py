@@ -17,12 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Annual risk-free rate used for discounting, as a decimal fraction.
 DEFAULT_RATE = 0.065
 
-GREEKS_TYPE = "implied_vol double, delta double, gamma double, theta double, vega double"
+GREEKS_TYPE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("implied_vol", "delta", "gamma", "theta", "vega")])
 
 
 def _norm_cdf(x):

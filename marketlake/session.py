@@ -7,11 +7,23 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table stored as Parquet under ``root``."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """One landed table stored as Parquet under ``root``.
+
+    Landed timestamps are UTC instants written without a zone, which Spark
+    reads as TIMESTAMP_NTZ; they are turned into TIMESTAMP values for the
+    same instants whatever the session time zone.
+    """
+    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    if not ntz:
+        return df
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return df.withColumns({c: F.from_utc_timestamp(F.col(c).cast("timestamp"), zone) for c in ntz})
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -33,10 +33,10 @@ def load_contract_bars(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "landed_at",
         F.col("segment").alias("raw_segment"),
         normalize_segment("segment").alias("segment"),
-        F.try_to_date("trade_date", F.lit("yyyy-MM-dd")).alias("trade_date"),
+        F.try_to_date("trade_date", "yyyy-MM-dd").alias("trade_date"),
         unicode_trim("symbol").alias("symbol"),
         unicode_trim("instrument").alias("instrument"),
-        F.try_to_date("expiry", F.lit("yyyy-MM-dd")).alias("expiry"),
+        F.try_to_date("expiry", "yyyy-MM-dd").alias("expiry"),
         F.col("strike").cast(PRICE).alias("strike"),
         F.col("option_type"),
         *[F.col(c).cast(PRICE).alias(c) for c in ["prev_close", "open", "high", "low", "close", "settle_price"]],

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.cleaning import clean_number, unicode_trim, whole_number
+from marketlake.functions.cleaning import clean_number, clean_text, lenient_double, unicode_trim, whole_number
 from marketlake.functions.dates import parse_date
 from marketlake.sources.common import latest_per_key
 
@@ -71,3 +71,31 @@ def load_daily_bars(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def daily_bars(raw: DataFrame) -> DataFrame:
     """Typed daily bars, one row per (trade_date, symbol, series)."""
     return load_daily_bars(raw)[0]
+
+
+# Positional layout of a price-volume line: three text fields, then ten
+# lenient numbers, bound by position whatever the header says.
+POSITIONAL_TEXT = (("symbol", "symbol"), ("series", "series"), ("trad_dt", "date"))
+POSITIONAL_NUMBERS = (
+    ("prev_close", "prev_close"),
+    ("open", "open"),
+    ("high", "high"),
+    ("low", "low"),
+    ("last", "last"),
+    ("close", "close"),
+    ("avg_price", "avg_price"),
+    ("traded_qty", "total_traded_quantity"),
+    ("turnover", "turnover"),
+    ("trades", "no_of_trades"),
+)
+
+
+def positional_lines(raw: DataFrame) -> DataFrame:
+    """Every landed line, bound by position: text fields trimmed (blank is null,
+    a lone '-' kept), numbers lenient doubles with no scaling."""
+    return raw.select(
+        "src_file",
+        "line_no",
+        *[clean_text(src).alias(dst) for src, dst in POSITIONAL_TEXT],
+        *[lenient_double(src).alias(dst) for src, dst in POSITIONAL_NUMBERS],
+    )
