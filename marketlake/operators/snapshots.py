@@ -8,7 +8,7 @@ the latest record per key across captures, a rank-1 window per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.cleaning import clean_number, unicode_trim, whole_number
@@ -18,7 +18,11 @@ from marketlake.sources.common import latest_per_key
 from marketlake.sources.snapshots import captures, elements, field, latest_capture, valid_captures
 
 PRICE = "decimal(20,4)"
-NEWEST = [F.desc("captured_at"), F.desc("seq")]
+
+
+def newest() -> list[Column]:
+    """Sort order that puts the latest capture first: captured_at, then seq."""
+    return [F.desc("captured_at"), F.desc("seq")]
 
 # Dates inside captured documents are day-month-year with a month name.
 DOC_DATE = ("d-MMM-yyyy",)
@@ -47,7 +51,7 @@ def market_status_records(snapshots: DataFrame, as_of=None) -> DataFrame:
 def market_status(snapshots: DataFrame, as_of=None) -> DataFrame:
     """Latest known status of each market segment."""
     recs = market_status_records(snapshots, as_of)
-    return latest_per_key(recs, ["market"], NEWEST).select(
+    return latest_per_key(recs, ["market"], newest()).select(
         "market", "status", "last_update_time", "index", "captured_at"
     )
 
@@ -64,7 +68,7 @@ def equity_quote(snapshots: DataFrame, symbols=None, as_of=None) -> DataFrame:
     """Latest quote per symbol, unwrapped from the first element of the response."""
     cands = equity_quote_candidates(snapshots, as_of).filter("has_quote")
     cands = cands.filter(member_of("request_key", symbols))
-    latest = latest_per_key(cands, ["request_key"], NEWEST)
+    latest = latest_per_key(cands, ["request_key"], newest())
     return latest.select(
         F.col("request_key").alias("symbol"),
         "captured_at",
@@ -86,7 +90,7 @@ def all_indices(snapshots: DataFrame, as_of=None) -> DataFrame:
         _num("$.last").alias("last"),
         _num("$.percentChange").alias("percent_change"),
     )
-    return latest_per_key(recs.filter("index_name is not null"), ["index_name"], NEWEST).select(
+    return latest_per_key(recs.filter("index_name is not null"), ["index_name"], newest()).select(
         "index_name", "last", "percent_change", "captured_at"
     )
 
@@ -102,7 +106,7 @@ def _watch(snapshots: DataFrame, report: str, as_of, with_status: bool) -> DataF
         parse_date(field("$.expiryDate"), DOC_DATE).alias("expiry"),
         _num("$.lastPrice").alias("last_price"),
     )
-    return latest_per_key(recs, ["symbol", "expiry"], NEWEST)
+    return latest_per_key(recs, ["symbol", "expiry"], newest())
 
 
 def live_currency_market(snapshots: DataFrame, as_of=None) -> DataFrame:
@@ -249,7 +253,7 @@ def fii_dii_records(snapshots: DataFrame) -> DataFrame:
 def fii_dii_activity(snapshots: DataFrame) -> DataFrame:
     """Buy, sell and net values per (date, category) from the latest accepted record."""
     recs = fii_dii_records(snapshots).filter("accepted")
-    return latest_per_key(recs, ["trade_date", "category"], NEWEST).select(
+    return latest_per_key(recs, ["trade_date", "category"], newest()).select(
         "trade_date", "category", "buy_value", "sell_value", "net_value"
     )
 
@@ -283,7 +287,7 @@ def corporate_actions(snapshots: DataFrame, as_of=None) -> DataFrame:
     )
     if as_of is not None:
         recs = recs.filter(in_range("ex_date", as_of, None))
-    return latest_per_key(recs, ["symbol", "ex_date", "purpose"], NEWEST + [F.desc("ordinal")]).select(
+    return latest_per_key(recs, ["symbol", "ex_date", "purpose"], newest() + [F.desc("ordinal")]).select(
         "symbol", "series", "company", "purpose", "ex_date", "record_date"
     )
 
@@ -302,18 +306,36 @@ def insider_trades(snapshots: DataFrame, start=None, end=None) -> DataFrame:
     return recs.filter(in_range("disclosure_date", start, end)).distinct()
 
 
-def mcx_envelopes(snapshots: DataFrame) -> DataFrame:
-    """Latest capture per requested date of the commodity-exchange bhavcopy, with an envelope verdict."""
-    caps = captures(snapshots, "mcx_bhavcopy")
-    latest = latest_per_key(caps, ["request_key"], NEWEST)
-    ok_flag = F.try_variant_get("v", "$.IsSuccess", "boolean")
+def truthy(v: Column) -> Column:
+    """Whether a JSON value is truthy: true, a non-zero number, a non-empty string,
+    array or object. Null and a missing value are falsy."""
+    kind = F.schema_of_variant(v)
+    return (
+        F.when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+        .when(kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"), F.try_variant_get(v, "$", "double") != 0)
+        .when(kind == "STRING", F.length(F.try_variant_get(v, "$", "string")) > 0)
+        .when(kind.startswith("ARRAY"), F.size(F.try_variant_get(v, "$", "array<variant>")) > 0)
+        .when(kind.startswith("OBJECT"), F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0)
+        .otherwise(F.lit(False))
+    )
+
+
+def mcx_verdict() -> Column:
+    """Null for an accepted envelope, else 'json' or 'validation' (falsy IsSuccess, null or missing Data)."""
+    ok_flag = truthy(F.try_variant_get("v", "$.IsSuccess", "variant"))
     data = F.try_variant_get("v", "$.Data", "array<variant>")
-    verdict = (
+    return (
         F.when(~F.col("valid"), "json")
         .when(~F.coalesce(ok_flag, F.lit(False)), "validation")
         .when(data.isNull(), "validation")
     )
-    return latest.withColumn("error_class", verdict)
+
+
+def mcx_envelopes(snapshots: DataFrame) -> DataFrame:
+    """Latest capture per requested date of the commodity-exchange bhavcopy, with an envelope verdict."""
+    caps = captures(snapshots, "mcx_bhavcopy")
+    latest = latest_per_key(caps, ["request_key"], newest())
+    return latest.withColumn("error_class", mcx_verdict())
 
 
 def mcx_bhavcopy(snapshots: DataFrame, instrument: str = "ALL") -> DataFrame:

@@ -26,6 +26,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.withColumns({c: F.from_utc_timestamp(F.col(c).cast("timestamp"), zone) for c in ntz})
 
 
+def read_stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One landed table under ``root`` read as a stream (new files are picked up as they land)."""
+    schema = spark.read.parquet(os.path.join(root, f"{name}.parquet")).schema
+    df = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    ntz = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return df.withColumns({c: F.from_utc_timestamp(F.col(c).cast("timestamp"), zone) for c in ntz}) if ntz else df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
