@@ -72,10 +72,9 @@ def open_interest_by_underlying(bars: DataFrame) -> DataFrame:
         oi(F.col("option_type") == "CE").alias("call_oi"),
         oi(F.col("option_type") == "PE").alias("put_oi"),
     )
-    ratio = F.when(
-        F.col("call_oi") != 0,
-        F.round(F.col("put_oi").cast("decimal(38,10)") / F.col("call_oi").cast("decimal(38,10)"), 4),
-    ).cast("decimal(20,4)")
+    # Exact half-up rounding to 4 places on whole numbers: (20000 p + c) div 2c, in ten-thousandths.
+    units = F.expr("(put_oi * 20000 + call_oi) div (call_oi * 2)")
+    ratio = F.when(F.col("call_oi") > 0, units.cast("decimal(20,0)") / 10000).cast("decimal(20,4)")
     return agg.withColumn("put_call_ratio", ratio)
 
 

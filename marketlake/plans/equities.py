@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import equities as eq
 from marketlake.operators.filters import in_range
+from marketlake.plans import sqltext
 from marketlake.session import read_table, run_dir
 from marketlake.sources.common import write_partitioned
 from marketlake.sources.deals import DEAL_COLUMNS, load_deals
-from marketlake.sources.equity import DAILY_BAR_COLUMNS, load_daily_bars, positional_lines
+from marketlake.sources.equity import DAILY_BAR_COLUMNS, POSITIONAL_NUMBERS, load_daily_bars, positional_lines
 from marketlake.sources.reference import securities
 
 
@@ -102,3 +103,90 @@ def block_deals(spark: SparkSession, root: str, start=None, end=None) -> DataFra
 
 def short_selling(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return _deals_of(spark, root, "short_selling", start, end).select("trade_date", "symbol", "quantity")
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+
+DAILY_BARS_SQL = sqltext.daily_bars()
+
+EQUITY_EOD_LOAD_SQL = f"SELECT * FROM ({DAILY_BARS_SQL})"
+
+PRICE_VOLUME_HISTORY_SQL = f"""
+SELECT symbol, series, trade_date, prev_close, open, high, low, last, close, avg_price, volume, turnover, trades
+FROM ({DAILY_BARS_SQL})"""
+
+DELIVERABLE_POSITIONS_SQL = f"""
+SELECT symbol, series, trade_date, volume AS traded_qty, deliverable_qty,
+  CAST(CASE WHEN volume > 0 THEN CAST((deliverable_qty * 20000 + volume) // (volume * 2) AS DECIMAL(20,0)) / 100 END
+       AS DECIMAL(20,2)) AS deliverable_pct
+FROM ({DAILY_BARS_SQL})"""
+
+
+def _ranked_moves_sql(sign: str, order: str, k: int) -> str:
+    return f"""
+SELECT trade_date, rank, symbol, series, close, prev_close, pct_change FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY pct_change {order}, symbol, series) AS INTEGER) AS rank
+  FROM (SELECT *, (CAST(close - prev_close AS DOUBLE) * 100) / CAST(prev_close AS DOUBLE) AS pct_change
+        FROM ({DAILY_BARS_SQL}) WHERE prev_close > 0 AND close IS NOT NULL)
+  WHERE pct_change {sign} 0
+) WHERE rank <= {k}"""
+
+
+TOP_GAINERS_SQL = _ranked_moves_sql(">", "DESC", 20)
+
+TOP_LOSERS_SQL = _ranked_moves_sql("<", "ASC", 20)
+
+MOST_ACTIVE_SQL = f"""
+SELECT trade_date, rank, symbol, series, volume, turnover FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY volume DESC, symbol, series) AS INTEGER) AS rank
+  FROM ({DAILY_BARS_SQL}) WHERE volume IS NOT NULL
+) WHERE rank <= 20"""
+
+WEEK52_HIGH_LOW_SQL = f"""
+SELECT trade_date, symbol, series, high AS value, previous_extreme FROM (
+  SELECT *, max(high) OVER (PARTITION BY symbol, series ORDER BY trade_date
+             RANGE BETWEEN INTERVAL 364 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING) AS previous_extreme
+  FROM ({DAILY_BARS_SQL})
+) WHERE high IS NOT NULL AND previous_extreme IS NOT NULL AND high > previous_extreme"""
+
+MONTHLY_SETTLEMENT_STATS_SQL = f"""
+SELECT CAST(date_trunc('month', trade_date) AS DATE) AS month,
+  CAST(sum(volume) AS BIGINT) AS traded_qty, CAST(sum(deliverable_qty) AS BIGINT) AS delivered_qty,
+  CAST(sum(turnover) AS DECIMAL(30,4)) AS turnover
+FROM ({DAILY_BARS_SQL})
+WHERE trade_date BETWEEN DATE '2024-04-01' AND DATE '2025-03-31'
+GROUP BY 1"""
+
+CSV_POSITIONAL_SCAN_SQL = f"""
+SELECT src_file, line_no, {sqltext.clean_text("symbol")} AS symbol, {sqltext.clean_text("series")} AS series,
+  {sqltext.clean_text("trad_dt")} AS date,
+  {", ".join(f"{sqltext.clean_number(src, 'DOUBLE')} AS {dst}" for src, dst in POSITIONAL_NUMBERS)}
+FROM equity_eod"""
+
+EQUITY_LIST_SQL = f"""
+SELECT upper({sqltext.ws_trim("symbol")}) AS symbol, upper({sqltext.ws_trim("series")}) AS series,
+  {sqltext.clean_text("company_name")} AS company_name,
+  {sqltext.parse_date("listing_date", ("%d-%b-%Y", "%Y-%m-%d", "%d-%m-%Y", "%Y%m%d"))} AS listing_date,
+  CAST(paid_up_value AS DECIMAL(20,4)) AS paid_up_value, {sqltext.whole_number("market_lot")} AS market_lot,
+  {sqltext.clean_text("isin")} AS isin, CAST(face_value AS DECIMAL(20,4)) AS face_value
+FROM security_master"""
+
+DEALS_SQL = f"""
+SELECT * FROM (
+  SELECT {sqltext.parse_date("trade_date", ("%d-%b-%Y", "%d-%m-%Y"))} AS trade_date,
+    {sqltext.ws_trim("deal_type")} AS deal_type, upper({sqltext.ws_trim("symbol")}) AS symbol,
+    {sqltext.clean_text("client_name")} AS client_name, upper({sqltext.ws_trim("side")}) AS side,
+    {sqltext.whole_number("quantity")} AS quantity, {sqltext.clean_number("price")} AS price
+  FROM deals
+) WHERE trade_date IS NOT NULL"""
+
+DEALS_LOAD_SQL = DEALS_SQL
+
+BULK_DEALS_SQL = f"""
+SELECT trade_date, symbol, client_name, side, quantity, price FROM ({DEALS_SQL}) WHERE deal_type = 'bulk_deals'"""
+
+BLOCK_DEALS_SQL = f"""
+SELECT trade_date, symbol, client_name, side, quantity, price FROM ({DEALS_SQL}) WHERE deal_type = 'block_deals'"""
+
+SHORT_SELLING_SQL = f"""
+SELECT trade_date, symbol, quantity FROM ({DEALS_SQL}) WHERE deal_type = 'short_selling'"""
