@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import derivatives as dv
 from marketlake.operators.greeks import option_greeks as _option_greeks
+from marketlake.plans import sqltext
 from marketlake.plans.equities import daily_bars
 from marketlake.session import read_table, run_dir
 from marketlake.sources.common import write_partitioned
@@ -62,3 +63,55 @@ def option_greeks(spark: SparkSession, root: str) -> DataFrame:
 
 def market_turnover(spark: SparkSession, root: str) -> DataFrame:
     return dv.market_turnover(daily_bars(spark, root), contract_bars(spark, root))
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+
+CONTRACT_BARS_SQL = sqltext.contract_bars()
+
+CONTRACT_EOD_LOAD_SQL = f"SELECT * FROM ({CONTRACT_BARS_SQL})"
+
+DERIVATIVES_BHAVCOPY_SQL = f"SELECT * FROM ({CONTRACT_BARS_SQL}) WHERE segment = 'FO'"
+
+CURRENCY_BHAVCOPY_SQL = f"SELECT * FROM ({CONTRACT_BARS_SQL}) WHERE segment = 'CD'"
+
+COMMODITY_BHAVCOPY_SQL = f"SELECT * FROM ({CONTRACT_BARS_SQL}) WHERE segment = 'CO'"
+
+_CHAIN_SIDES = ", ".join(
+    f"max({col}) FILTER (WHERE option_type = '{kind}') AS {side}_{name}"
+    for kind, side in (("CE", "call"), ("PE", "put"))
+    for col, name in (("close", "close"), ("volume", "volume"), ("open_interest", "oi"), ("change_in_oi", "change_oi"))
+)
+
+OPTION_CHAIN_EQUITY_SQL = f"""
+SELECT trade_date, symbol, expiry, strike, {_CHAIN_SIDES}
+FROM ({CONTRACT_BARS_SQL}) WHERE segment = 'FO' AND option_type IN ('CE', 'PE')
+GROUP BY trade_date, symbol, expiry, strike"""
+
+OPTION_CHAIN_INDEX_SQL = f"""
+WITH o AS (SELECT * FROM ({CONTRACT_BARS_SQL}) WHERE segment = 'FO' AND option_type IN ('CE', 'PE')),
+near AS (SELECT trade_date, symbol, min(expiry) AS expiry FROM o WHERE expiry >= trade_date GROUP BY 1, 2)
+SELECT o.trade_date, o.symbol, o.expiry, strike, {_CHAIN_SIDES}
+FROM o JOIN near ON o.trade_date = near.trade_date AND o.symbol = near.symbol AND o.expiry = near.expiry
+GROUP BY o.trade_date, o.symbol, o.expiry, strike"""
+
+OPEN_INTEREST_BY_UNDERLYING_SQL = f"""
+SELECT trade_date, symbol, futures_oi, call_oi, put_oi,
+  CAST(CASE WHEN call_oi > 0 THEN CAST((put_oi * 20000 + call_oi) // (call_oi * 2) AS DECIMAL(20,0)) / 10000 END
+       AS DECIMAL(20,4)) AS put_call_ratio
+FROM (
+  SELECT trade_date, symbol,
+    CAST(coalesce(sum(open_interest) FILTER (WHERE option_type IS NULL), 0) AS BIGINT) AS futures_oi,
+    CAST(coalesce(sum(open_interest) FILTER (WHERE option_type = 'CE'), 0) AS BIGINT) AS call_oi,
+    CAST(coalesce(sum(open_interest) FILTER (WHERE option_type = 'PE'), 0) AS BIGINT) AS put_oi
+  FROM ({CONTRACT_BARS_SQL}) WHERE segment = 'FO' GROUP BY 1, 2
+)"""
+
+MARKET_TURNOVER_SQL = f"""
+WITH t AS (
+  SELECT trade_date, 'CM' AS segment, turnover FROM ({sqltext.daily_bars()})
+  UNION ALL SELECT trade_date, segment, turnover FROM ({CONTRACT_BARS_SQL})
+)
+SELECT trade_date, segment, false AS is_total, CAST(sum(turnover) AS DECIMAL(30,4)) AS turnover FROM t GROUP BY 1, 2
+UNION ALL
+SELECT trade_date, NULL, true, CAST(sum(turnover) AS DECIMAL(30,4)) FROM t GROUP BY 1"""

@@ -55,6 +55,14 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    root = os.path.join(data_root(), "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd-rows copy of the tables")
+    return root
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
