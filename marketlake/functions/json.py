@@ -90,7 +90,12 @@ def _json_check_udf(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([check_document(t) for t in texts])
 
 
+# Marked nondeterministic so the optimizer never copies the call into a pushed-down
+# filter: each document is checked once.
+_json_check = _json_check_udf.asNondeterministic()
+
+
 def json_check(c: Column | str) -> Column:
     """Struct of (valid, duplicate_keys, top_type, n_items, canonical) for a JSON text column."""
     col = F.col(c) if isinstance(c, str) else c
-    return _json_check_udf(col)
+    return _json_check(col)

@@ -25,16 +25,40 @@ def _during(b: DataFrame, m: DataFrame):
     )
 
 
-def member_bars(bars: DataFrame, members: DataFrame) -> DataFrame:
-    """Each bar with every index its symbol belongs to on that day.
+# Stands for an open-ended membership while intervals are merged.
+_OPEN_END = "9999-12-31"
+
 
-    A member with overlapping membership rows of one index still yields one
-    row per (trade_date, index_name, symbol, series).
+def merged_intervals(members: DataFrame) -> DataFrame:
+    """Membership intervals with overlapping or touching spans of one (index, symbol) merged.
+
+    After this, a bar matches at most one interval per index, so the
+    membership join needs no de-duplication shuffle over the bars. The work
+    is on the membership table only.
     """
+    end = F.coalesce(F.col("valid_to"), F.lit(_OPEN_END).cast("date"))
+    order = Window.partitionBy("index_name", "symbol").orderBy("valid_from", "_end")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    starts = members.select("index_name", "symbol", "valid_from", end.alias("_end")).withColumn(
+        "_new", F.coalesce(F.col("valid_from") > F.max("_end").over(before), F.lit(True)).cast("int")
+    )
+    grouped = starts.withColumn("_grp", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return grouped.groupBy("index_name", "symbol", "_grp").agg(
+        F.min("valid_from").alias("valid_from"), F.max("_end").alias("_end")
+    ).select(
+        "index_name",
+        "symbol",
+        "valid_from",
+        F.when(F.col("_end") != F.lit(_OPEN_END).cast("date"), F.col("_end")).alias("valid_to"),
+    )
+
+
+def member_bars(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Each bar with every index its symbol belongs to on that day, one row per
+    (trade_date, index_name, symbol, series)."""
     b = bars.alias("b")
-    m = members.select("index_name", "symbol", "valid_from", "valid_to").alias("m")
-    joined = b.join(m, _during(b, m), "inner").select("b.*", F.col("m.index_name").alias("index_name"))
-    return joined.dropDuplicates(["trade_date", "index_name", "symbol", "series"])
+    m = merged_intervals(members).alias("m")
+    return b.join(m, _during(b, m), "inner").select("b.*", F.col("m.index_name").alias("index_name"))
 
 
 def bars_in_index(bars: DataFrame, members: DataFrame, index: str) -> DataFrame:

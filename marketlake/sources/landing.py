@@ -81,10 +81,15 @@ def _first_entry_udf(contents: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([first_entry(None if c is None else bytes(c)) for c in contents])
 
 
+# Marked nondeterministic so the optimizer never copies the call into a pushed-down
+# filter: each archive is opened once.
+_first_entry = _first_entry_udf.asNondeterministic()
+
+
 def first_zip_entry(content: Column | str) -> Column:
     """Struct (entry_name, payload, entry_size, problem) of a ZIP archive column."""
     col = F.col(content) if isinstance(content, str) else content
-    return _first_entry_udf(col)
+    return _first_entry(col)
 
 
 def landed_files(spark: SparkSession, root: str, reports=None) -> DataFrame:
@@ -107,13 +112,12 @@ def name_date(path: Column | str, pattern: str, fmt: str) -> Column:
 
 def zip_report_extract(files: DataFrame) -> DataFrame:
     """One row per archive (path ending in .zip, any case): its first file, or error_class 'zip'."""
-    zips = files.filter(F.lower("path").endswith(".zip"))
-    e = first_zip_entry("content")
-    ok = e["problem"].isNull()
+    zips = files.filter(F.lower("path").endswith(".zip")).withColumn("_e", first_zip_entry("content"))
+    ok = F.col("_e.problem").isNull()
     return zips.select(
         "path",
-        F.when(ok, e["entry_name"]).alias("entry_name"),
-        F.when(ok, e["payload"]).alias("payload"),
+        F.when(ok, F.col("_e.entry_name")).alias("entry_name"),
+        F.when(ok, F.col("_e.payload")).alias("payload"),
         F.when(~ok, F.lit("zip")).alias("error_class"),
     )
 
@@ -122,12 +126,12 @@ def unzipped(files: DataFrame) -> DataFrame:
     """Landed files with ``payload`` (the first ZIP entry for .zip paths, else the content),
     ``problem`` ('unreadable', 'empty', 'directories', 'oversize' or null) and ``entry_name``."""
     is_zip = F.lower("path").endswith(".zip")
-    e = first_zip_entry(F.when(is_zip, F.col("content")))
-    return files.select(
-        "*",
-        F.when(is_zip, e["entry_name"]).alias("entry_name"),
-        F.when(is_zip, e["payload"]).otherwise(F.col("content")).alias("payload"),
-        F.when(is_zip, e["problem"]).alias("problem"),
+    opened = files.withColumn("_e", first_zip_entry(F.when(is_zip, F.col("content"))))
+    return opened.select(
+        *files.columns,
+        F.when(is_zip, F.col("_e.entry_name")).alias("entry_name"),
+        F.when(is_zip, F.col("_e.payload")).otherwise(F.col("content")).alias("payload"),
+        F.when(is_zip, F.col("_e.problem")).alias("problem"),
     )
 
 
@@ -168,7 +172,7 @@ def csv_records(data: bytes, skip_lines: int = 0):
     None, extra fields dropped, empty fields None. A name repeated in the
     header keeps its last column. Blank lines are skipped."""
     text = data.decode("utf-8", errors="replace")
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     reader = csv.reader(io.StringIO(text, newline=""))
     header = None
