@@ -93,8 +93,8 @@ def test_number_round_trip_with_grouping(spark, value):
 
 def test_text_trims_every_white_space(spark):
     # Made-up names with tabs, no-break spaces and line ends at the edges.
-    raw = ["  Acme Ltd ", "\tBeta  Corp\n", "   ", "-", " - ", " Gamma　"]
-    assert one_column(spark, raw, clean_text) == ["Acme Ltd", "Beta  Corp", None, "-", "-", "Gamma"]
+    raw = ["\u00a0 Acme Ltd ", "\tBeta  Corp\n", "   ", "-", " - ", " Gamma\u3000", "\u00a0Delta\u00a0Co\u00a0"]
+    assert one_column(spark, raw, clean_text) == ["Acme Ltd", "Beta  Corp", None, "-", "-", "Gamma", "Delta\u00a0Co"]
 
 
 def test_segments(spark):
