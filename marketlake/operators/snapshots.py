@@ -164,23 +164,16 @@ def slb_series_master(snapshots: DataFrame, as_of=None) -> DataFrame:
     return elements(cap, "$.data").select(field("$.series").alias("series")).distinct()
 
 
-def latest_slb_series(snapshots: DataFrame, as_of=None) -> DataFrame:
-    """The series named by the latest slb_positions capture (one row)."""
-    return _whole_capture(snapshots, "slb_positions", as_of).select(F.col("request_key").alias("series"))
-
-
 def slb_open_positions(snapshots: DataFrame, series: str | None = None, as_of=None) -> DataFrame:
-    """Open lending positions of one series from its latest capture.
+    """Open lending positions of one series (request key) from its latest capture.
 
-    Without ``series`` the series of the most recent positions capture is used.
+    Without ``series``, every series is answered, each from its own latest
+    capture: a rank-1 window per series over the captures.
     """
     caps = valid_captures(snapshots, "slb_positions", as_of)
     if series is not None:
         caps = caps.filter(F.col("request_key") == series)
-    else:
-        newest = latest_capture(caps).select(F.col("request_key").alias("_rk"))
-        caps = caps.join(F.broadcast(newest), caps["request_key"] == newest["_rk"]).drop("_rk")
-    cap = latest_capture(caps)
+    cap = latest_per_key(caps, ["request_key"], newest())
     return elements(cap, "$.data", "captured_at").select(
         field("$.symbol").alias("symbol"),
         field("$.series").alias("series"),
@@ -285,8 +278,7 @@ def corporate_actions(snapshots: DataFrame, as_of=None) -> DataFrame:
         parse_date(field("$.exDate"), DOC_DATE).alias("ex_date"),
         parse_date(field("$.recDate"), DOC_DATE).alias("record_date"),
     )
-    if as_of is not None:
-        recs = recs.filter(in_range("ex_date", as_of, None))
+    recs = recs.filter(F.col("ex_date").isNotNull() & in_range("ex_date", as_of, None))
     return latest_per_key(recs, ["symbol", "ex_date", "purpose"], newest() + [F.desc("ordinal")]).select(
         "symbol", "series", "company", "purpose", "ex_date", "record_date"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import snapshots as sn
+from marketlake.plans import sqltext
 from marketlake.session import read_table
 from marketlake.sources.snapshots import json_document_scan as _json_document_scan
 
@@ -83,3 +84,187 @@ def insider_trades(spark: SparkSession, root: str, start=None, end=None) -> Data
 
 def mcx_bhavcopy(spark: SparkSession, root: str, instrument: str = "ALL") -> DataFrame:
     return sn.mcx_bhavcopy(snapshots(spark, root), instrument)
+
+
+# Reference queries (DuckDB) stating what the jobs above return, with no as_of bound.
+
+def _captures_sql(report: str) -> str:
+    return f"SELECT * FROM snapshots WHERE report = '{report}' AND json_valid(doc)"
+
+
+def _elements_sql(report: str, path: str, keep: str = "seq, captured_at, request_key") -> str:
+    """One row per element of the array at ``path`` of every valid capture: (keep..., ordinal, e)."""
+    return f"""
+    SELECT {keep}, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS ordinal, unnest(arr) AS e
+    FROM (SELECT *, CAST(json_extract(doc, '{path}') AS JSON[]) AS arr FROM ({_captures_sql(report)})
+          WHERE json_type(doc, '{path}') = 'ARRAY')"""
+
+
+def _latest_capture_sql(report: str) -> str:
+    return f"SELECT * FROM ({_captures_sql(report)}) ORDER BY captured_at DESC, seq DESC LIMIT 1"
+
+
+def _whole_elements_sql(report: str, path: str) -> str:
+    return f"""
+    SELECT captured_at, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS ordinal, unnest(arr) AS e
+    FROM (SELECT *, CAST(json_extract(doc, '{path}') AS JSON[]) AS arr FROM ({_latest_capture_sql(report)})
+          WHERE json_type(doc, '{path}') = 'ARRAY')"""
+
+
+def _s(path: str, col: str = "e") -> str:
+    return f"json_extract_string({col}, '{path}')"
+
+
+def _latest(sql: str, keys: str, extra: str = "") -> str:
+    return f"""SELECT * EXCLUDE (rn) FROM (
+      SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY captured_at DESC, seq DESC{extra}) AS rn FROM ({sql})
+    ) WHERE rn = 1"""
+
+
+_DOC_DATE = ("%d-%b-%Y",)
+
+MARKET_STATUS_RECORDS_SQL = f"""
+SELECT seq, captured_at, ordinal, {_s("$.market")} AS market, {_s("$.marketStatus")} AS status,
+  {_s("$.lastUpdateTime")} AS last_update_time, {_s("$.index")} AS "index"
+FROM ({_elements_sql("market_status", "$.marketState")})"""
+
+JSON_TYPED_SCAN_SQL = MARKET_STATUS_RECORDS_SQL
+
+MARKET_STATUS_SQL = f"""
+SELECT market, status, last_update_time, "index", captured_at
+FROM ({_latest(MARKET_STATUS_RECORDS_SQL, "market")})"""
+
+ALL_INDICES_SQL = f"""
+SELECT index_name, last, percent_change, captured_at FROM ({_latest(f'''
+  SELECT seq, captured_at, {_s("$.index")} AS index_name, {sqltext.clean_number(_s("$.last"))} AS last,
+    {sqltext.clean_number(_s("$.percentChange"))} AS percent_change
+  FROM ({_elements_sql("all_indices", "$.data")})''', "index_name")}) WHERE index_name IS NOT NULL"""
+
+EQUITY_QUOTE_SQL = f"""
+SELECT request_key AS symbol, captured_at,
+  {sqltext.clean_number(_s("$.equityResponse[0].tradeInfo.lastPrice", "doc"))} AS last_price,
+  {sqltext.whole_number(_s("$.equityResponse[0].tradeInfo.totalTradedVolume", "doc"))} AS volume,
+  {sqltext.clean_number(_s("$.equityResponse[0].priceInfo.open", "doc"))} AS open,
+  {sqltext.clean_number(_s("$.equityResponse[0].priceInfo.intraDayHighLow.max", "doc"))} AS high,
+  {sqltext.clean_number(_s("$.equityResponse[0].priceInfo.intraDayHighLow.min", "doc"))} AS low,
+  {sqltext.clean_number(_s("$.equityResponse[0].priceInfo.pChange", "doc"))} AS pct_change
+FROM ({_latest(f'''SELECT * FROM ({_captures_sql("equity_quote")})
+  WHERE json_type(doc, '$.equityResponse') = 'ARRAY' AND json_array_length(doc, '$.equityResponse') > 0''', "request_key")})"""
+
+
+def _watch_sql(report: str, status: bool) -> str:
+    extra = f", {_s('$.marketStatus', 'doc')} AS market_status" if status else ""
+    recs = f"""
+    SELECT seq, captured_at, {_s("$.symbol")} AS symbol,
+      {sqltext.parse_date(_s("$.expiryDate"), _DOC_DATE)} AS expiry,
+      {sqltext.clean_number(_s("$.lastPrice"))} AS last_price{extra.replace("doc", "d")}
+    FROM (SELECT *, doc AS d FROM ({_elements_sql(report, "$.data", "seq, captured_at, doc")}))"""
+    cols = "symbol, expiry, last_price" + (", market_status" if status else "") + ", captured_at"
+    return f"SELECT {cols} FROM ({_latest(recs, 'symbol, expiry')})"
+
+
+LIVE_CURRENCY_MARKET_SQL = _watch_sql("currency_watch", False)
+
+LIVE_COMMODITIES_MARKET_SQL = _watch_sql("commodity_watch", True)
+
+ASM_STOCKS_SQL = f"""
+SELECT captured_at, {_s("$.symbol")} AS symbol, {_s("$.companyName")} AS company_name,
+  {_s("$.asmSurvIndicator")} AS indicator, {_s("$.asmTime")} AS time
+FROM ({_whole_elements_sql("asm_list", "$.longterm.data")})"""
+
+GSM_STOCKS_SQL = f"""
+SELECT captured_at, {_s("$.company")} AS company, {_s("$.isin")} AS isin, {_s("$.symbol")} AS symbol,
+  TRY_CAST({_s("$.stage")} AS INTEGER) AS stage
+FROM ({_whole_elements_sql("gsm_list", "$")})"""
+
+SLB_ELIGIBLE_SQL = f"""
+SELECT DISTINCT {_s("$.symbol")} AS symbol, {_s("$.series")} AS series
+FROM ({_whole_elements_sql("slb_eligible", "$.data")})"""
+
+SLB_SERIES_MASTER_SQL = f"""
+SELECT DISTINCT {_s("$.series")} AS series FROM ({_whole_elements_sql("slb_series", "$.data")})"""
+
+SLB_OPEN_POSITIONS_SQL = f"""
+SELECT {_s("$.symbol")} AS symbol, {_s("$.series")} AS series,
+  {sqltext.whole_number(_s("$.openPositions"))} AS open_qty, captured_at
+FROM ({_elements_sql("slb_positions", "$.data")}) x
+WHERE (seq, captured_at) IN (
+  SELECT (seq, captured_at) FROM ({_latest(_captures_sql("slb_positions"), "request_key")}))"""
+
+TRADING_HOLIDAYS_SQL = f"""
+SELECT 'CBM' AS segment, TRY_CAST({_s("$.sr_no")} AS INTEGER) AS sr_no, {_s("$.description")} AS description,
+  {sqltext.parse_date(_s("$.tradingDate"), _DOC_DATE)} AS trading_date, {_s("$.weekDay")} AS week_day
+FROM ({_whole_elements_sql("holidays", "$.CBM")})"""
+
+_FII_FIELDS = (("buyValue", "buy_value"), ("sellValue", "sell_value"), ("netValue", "net_value"))
+
+
+def _fii_ok(name: str) -> str:
+    raw = _s(f"$.{name}")
+    return f"({sqltext.number_text(raw)} IS NOT NULL OR {raw} IS NULL OR {sqltext.ws_trim(raw)} IN ('', '-'))"
+
+
+FII_DII_ACTIVITY_SQL = f"""
+SELECT trade_date, category, buy_value, sell_value, net_value FROM ({_latest(f'''
+  SELECT seq, captured_at, ordinal, {sqltext.parse_date(_s("$.date"), _DOC_DATE)} AS trade_date,
+    {_s("$.category")} AS category,
+    {", ".join(f"CAST({sqltext.clean_number(_s(f'$.{n}'), 'DECIMAL(38,4)')} AS DECIMAL(20,4)) AS {o}" for n, o in _FII_FIELDS)}
+  FROM ({_elements_sql("fii_dii", "$")})
+  WHERE {" AND ".join(_fii_ok(n) for n, _ in _FII_FIELDS)}''', "trade_date, category")})"""
+
+VALIDATE_NUMBERS_SQL = " UNION ALL ".join(
+    f"""
+SELECT seq, ordinal, '{n}' AS field, {_s(f"$.{n}")} AS raw,
+  {sqltext.clean_number(_s(f"$.{n}"), "DECIMAL(38,4)")} AS value, {_fii_ok(n)} AS ok
+FROM ({_elements_sql("fii_dii", "$")})"""
+    for n, _ in _FII_FIELDS
+)
+
+CORPORATE_ACTIONS_SQL = f"""
+SELECT symbol, series, company, purpose, ex_date, record_date FROM ({_latest(f'''
+  SELECT seq, captured_at, ordinal, {_s("$.symbol")} AS symbol, {_s("$.series")} AS series,
+    {_s("$.comp")} AS company, {sqltext.ws_trim(_s("$.subject"))} AS purpose,
+    {sqltext.parse_date(_s("$.exDate"), _DOC_DATE)} AS ex_date,
+    {sqltext.parse_date(_s("$.recDate"), _DOC_DATE)} AS record_date
+  FROM ({_elements_sql("corporate_actions", "$")})''', "symbol, ex_date, purpose", ", ordinal DESC")})
+WHERE ex_date IS NOT NULL"""
+
+INSIDER_TRADES_SQL = f"""
+SELECT DISTINCT {sqltext.parse_date(_s("$.date"), _DOC_DATE)} AS disclosure_date, {_s("$.symbol")} AS symbol,
+  {_s("$.acqName")} AS person, {_s("$.personCategory")} AS category, {_s("$.tdpTransactionType")} AS side,
+  {sqltext.whole_number(_s("$.secAcq"))} AS quantity, {sqltext.clean_number(_s("$.secVal"))} AS value
+FROM ({_elements_sql("insider_trades", "$.data")})"""
+
+JSON_DOCUMENT_SCAN_SQL = """
+SELECT seq, report, captured_at, request_key, valid,
+  CASE WHEN valid THEN CASE json_type(doc) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END END AS top_type,
+  CAST(CASE WHEN valid AND json_type(doc) = 'OBJECT' THEN len(list_distinct(json_keys(doc)))
+       WHEN valid AND json_type(doc) = 'ARRAY' THEN json_array_length(doc) END AS INTEGER) AS n_items
+FROM (SELECT *, json_valid(doc) AS valid FROM snapshots)"""
+
+_MCX_NUMBERS = (
+    ("StrikePrice", "strike"), ("Open", "open"), ("High", "high"), ("Low", "low"), ("Close", "close"),
+    ("PreviousClose", "prev_close"),
+)
+
+MCX_BHAVCOPY_SQL = f"""
+WITH latest AS ({_latest("SELECT * FROM snapshots WHERE report = 'mcx_bhavcopy'", "request_key")}),
+ok AS (
+  SELECT * FROM latest WHERE json_valid(doc) AND json_type(doc, '$.Data') = 'ARRAY'
+    AND CASE json_type(doc, '$.IsSuccess')
+          WHEN 'BOOLEAN' THEN json_extract_string(doc, '$.IsSuccess') = 'true'
+          WHEN 'VARCHAR' THEN length(json_extract_string(doc, '$.IsSuccess')) > 0
+          WHEN 'NULL' THEN false
+          WHEN 'ARRAY' THEN json_array_length(doc, '$.IsSuccess') > 0
+          WHEN 'OBJECT' THEN len(json_keys(doc, '$.IsSuccess')) > 0
+          ELSE TRY_CAST(json_extract_string(doc, '$.IsSuccess') AS DOUBLE) <> 0 END
+),
+rows AS (SELECT unnest(CAST(json_extract(doc, '$.Data') AS JSON[])) AS e FROM ok)
+SELECT {sqltext.parse_date(_s("$.Date"), ("%d-%m-%Y",))} AS trade_date, {_s("$.Symbol")} AS symbol,
+  {_s("$.InstrumentName")} AS instrument, {sqltext.parse_date(_s("$.ExpiryDate"), _DOC_DATE)} AS expiry,
+  {sqltext.clean_number(_s("$.StrikePrice"))} AS strike, {_s("$.OptionType")} AS option_type,
+  {", ".join(f"{sqltext.clean_number(_s(f'$.{src}'))} AS {dst}" for src, dst in _MCX_NUMBERS[1:])},
+  {sqltext.whole_number(_s("$.Volume"))} AS volume, {sqltext.clean_number(_s("$.Value"))} AS value,
+  {sqltext.whole_number(_s("$.OpenInterest"))} AS open_interest
+FROM rows"""
