@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.links import DEFAULT_TRUSTED_DOMAINS
 from marketlake.operators import filings as fl
+from marketlake.plans import sqltext
 from marketlake.session import read_table, run_dir
 from marketlake.sources import xbrl
 
@@ -38,3 +39,24 @@ def filing_facts(spark: SparkSession, root: str, symbols=None, start=None, end=N
     untrusted.write.mode("overwrite").parquet(f"{out}/untrusted")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/facts")
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+
+FINANCIAL_RESULTS_SQL = f"""
+SELECT doc, symbol, filing_date, period, xbrl FROM (
+  SELECT doc, symbol, {sqltext.parse_date("filing_date", ("%d-%b-%Y", "%Y-%m-%d"))} AS filing_date, period, xbrl
+  FROM filings) WHERE filing_date IS NOT NULL"""
+
+_HOST = "lower(regexp_extract(xbrl, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*)', 1))"
+_SCHEME = "lower(regexp_extract(xbrl, '^([A-Za-z][A-Za-z0-9+.-]*)://', 1))"
+
+TRUSTED_LINK_FILTER_SQL = f"""
+SELECT doc, xbrl, reason = 'ok' AS trusted, reason FROM (
+  SELECT doc, xbrl, CASE
+    WHEN xbrl IS NULL THEN 'null'
+    WHEN {_SCHEME} = '' OR {_HOST} = '' THEN 'unparseable'
+    WHEN {_SCHEME} <> 'https' THEN 'scheme'
+    WHEN NOT ({_HOST} = 'exchange.test' OR ends_with({_HOST}, '.exchange.test')) THEN 'host'
+    ELSE 'ok' END AS reason
+  FROM filings)"""
