@@ -29,3 +29,28 @@ def archive_status(spark: SparkSession, root: str, requests: Iterable[str] | Dat
 def archive_zip_export(spark: SparkSession, root: str, requests: Iterable[str] | DataFrame, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "archive_zip_export")
     return ar.zip_export(spark, landed_files(spark, root, "equity_bhavcopy"), requests, out)
+
+
+# Reference query (DuckDB) stating what report_manifest returns with no bounds given.
+
+REPORT_MANIFEST_SQL = """
+WITH span AS (SELECT CAST(min(landed_at) AS DATE) AS lo, CAST(max(landed_at) AS DATE) AS hi FROM landed_files),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS file_date FROM span),
+expected AS (
+  SELECT 'equity_bhavcopy' AS report, file_date, 'BhavCopy_NSE_CM_0_0_0_' || strftime(file_date, '%Y%m%d') || '_F_0000.csv.zip' AS file_name FROM days
+  UNION ALL SELECT 'fo_ban', file_date, 'fo_secban_' || strftime(file_date, '%d%m%Y') || '.csv' FROM days
+  UNION ALL SELECT 'participant_volume', file_date, 'fao_participant_vol_' || strftime(file_date, '%d%m%Y') || '.csv' FROM days
+  UNION ALL SELECT 'oi_limits', file_date, 'oi_cli_limit_' || upper(strftime(file_date, '%d-%b-%Y')) || '.lst' FROM days
+  UNION ALL SELECT 'span_margins', file_date, 'nsccl.' || strftime(file_date, '%Y%m%d') || '.i1.zip' FROM days
+  UNION ALL SELECT 'fii_stats', file_date, 'fii_stats_' || strftime(file_date, '%d-%b-%Y') || '.xls' FROM days
+  UNION ALL SELECT 'slb_bhavcopy', file_date, 'SLBM_BC_' || strftime(file_date, '%d%m%Y') || '.DAT' FROM days
+),
+landed AS (
+  SELECT file_name, path FROM (
+    SELECT regexp_extract(path, '/([^/]*)$', 1) AS file_name, path,
+      row_number() OVER (PARTITION BY regexp_extract(path, '/([^/]*)$', 1) ORDER BY landed_at DESC, path DESC) AS rn
+    FROM landed_files WHERE contains(path, '/')
+  ) WHERE rn = 1
+)
+SELECT e.report, e.file_date, e.file_name, l.path IS NOT NULL AS landed, l.path
+FROM expected e LEFT JOIN landed l ON e.file_name = l.file_name"""
