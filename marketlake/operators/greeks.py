@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -93,29 +93,41 @@ def option_greeks(bars: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
 
     @pandas_udf(GREEKS_TYPE)
     def _greeks(fwd: pd.Series, strike: pd.Series, t: pd.Series, price: pd.Series, is_call: pd.Series) -> pd.DataFrame:
-        return greeks_frame(fwd.fillna(0), strike.fillna(0), t.fillna(0), price.fillna(0), is_call.fillna(False), rate=None) if False else greeks_frame(
-            fwd.fillna(0).to_numpy(), strike.fillna(0).to_numpy(), t.fillna(0).to_numpy(), rate,
-            price.fillna(0).to_numpy(), is_call.fillna(False).to_numpy()
+        return greeks_frame(
+            fwd.fillna(0).to_numpy(),
+            strike.fillna(0).to_numpy(),
+            t.fillna(0).to_numpy(),
+            rate,
+            price.fillna(0).to_numpy(),
+            is_call.fillna(False).to_numpy(),
         )
 
     fo = bars.filter(F.col("segment") == "FO")
     options = fo.filter(F.col("option_type").isin("CE", "PE"))
-    futures = fo.filter(F.col("option_type").isNull() & F.col("instrument").startswith("FUT")).select(
-        "trade_date", "symbol", "expiry", F.col("settle_price").alias("fwd")
+    # One forward per underlying, day and expiry (a future of each instrument
+    # kind could exist; the highest settlement is taken so the choice is stable).
+    futures = (
+        fo.filter(F.col("option_type").isNull() & F.col("instrument").startswith("FUT") & (F.col("expiry") >= F.col("trade_date")))
+        .groupBy("trade_date", "symbol", "expiry")
+        .agg(F.max("settle_price").alias("fwd"))
+    )
+    nearest = futures.groupBy("trade_date", "symbol").agg(
+        F.min_by("fwd", "expiry").alias("near_fwd")
     )
-    nearest = futures.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("trade_date", "symbol").orderBy("expiry"))
-    ).filter("_rn = 1").select("trade_date", "symbol", F.col("fwd").alias("near_fwd"))
     joined = options.join(futures, ["trade_date", "symbol", "expiry"], "left").join(
         nearest, ["trade_date", "symbol"], "left"
     )
     t_years = F.datediff("expiry", "trade_date").cast("double") / 365.0
     fwd = F.coalesce("fwd", "near_fwd").cast("double")
     price = F.coalesce("settle_price", "close").cast("double")
-    g = _greeks(fwd, F.col("strike").cast("double"), t_years, price, F.col("option_type") == "CE")
+    # Nondeterministic only so that the solver runs once per row when its fields are expanded.
+    g = _greeks.asNondeterministic()(fwd, F.col("strike").cast("double"), t_years, price, F.col("option_type") == "CE")
     return joined.select(
         "trade_date", "symbol", "instrument", "expiry", "strike", "option_type",
         F.coalesce("settle_price", "close").alias("option_price"),
         fwd.cast("decimal(20,4)").alias("underlying_price"),
         g.alias("g"),
-    ).select("*", "g.*").drop("g")
+    ).select(
+        "trade_date", "symbol", "instrument", "expiry", "strike", "option_type", "option_price", "underlying_price",
+        "g.implied_vol", "g.delta", "g.gamma", "g.theta", "g.vega",
+    )
