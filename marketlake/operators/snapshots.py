@@ -51,7 +51,7 @@ def market_status_records(snapshots: DataFrame, as_of=None) -> DataFrame:
 def market_status(snapshots: DataFrame, as_of=None) -> DataFrame:
     """Latest known status of each market segment."""
     recs = market_status_records(snapshots, as_of)
-    return latest_per_key(recs, ["market"], newest()).select(
+    return latest_per_key(recs, ["market"], newest() + [F.desc("ordinal")]).select(
         "market", "status", "last_update_time", "index", "captured_at"
     )
 
@@ -86,11 +86,12 @@ def all_indices(snapshots: DataFrame, as_of=None) -> DataFrame:
     recs = elements(valid_captures(snapshots, "all_indices", as_of), "$.data", "seq", "captured_at").select(
         "seq",
         "captured_at",
+        "ordinal",
         field("$.index").alias("index_name"),
         _num("$.last").alias("last"),
         _num("$.percentChange").alias("percent_change"),
     )
-    return latest_per_key(recs.filter("index_name is not null"), ["index_name"], newest()).select(
+    return latest_per_key(recs.filter("index_name is not null"), ["index_name"], newest() + [F.desc("ordinal")]).select(
         "index_name", "last", "percent_change", "captured_at"
     )
 
@@ -102,11 +103,12 @@ def _watch(snapshots: DataFrame, report: str, as_of, with_status: bool) -> DataF
     keep = ["seq", "captured_at"] + (["market_status"] if with_status else [])
     recs = elements(caps, "$.data", *keep).select(
         *keep,
+        "ordinal",
         field("$.symbol").alias("symbol"),
         parse_date(field("$.expiryDate"), DOC_DATE).alias("expiry"),
         _num("$.lastPrice").alias("last_price"),
     )
-    return latest_per_key(recs, ["symbol", "expiry"], newest())
+    return latest_per_key(recs, ["symbol", "expiry"], newest() + [F.desc("ordinal")])
 
 
 def live_currency_market(snapshots: DataFrame, as_of=None) -> DataFrame:
@@ -246,7 +248,7 @@ def fii_dii_records(snapshots: DataFrame) -> DataFrame:
 def fii_dii_activity(snapshots: DataFrame) -> DataFrame:
     """Buy, sell and net values per (date, category) from the latest accepted record."""
     recs = fii_dii_records(snapshots).filter("accepted")
-    return latest_per_key(recs, ["trade_date", "category"], newest()).select(
+    return latest_per_key(recs, ["trade_date", "category"], newest() + [F.desc("ordinal")]).select(
         "trade_date", "category", "buy_value", "sell_value", "net_value"
     )
 

@@ -132,13 +132,13 @@ JSON_TYPED_SCAN_SQL = MARKET_STATUS_RECORDS_SQL
 
 MARKET_STATUS_SQL = f"""
 SELECT market, status, last_update_time, "index", captured_at
-FROM ({_latest(MARKET_STATUS_RECORDS_SQL, "market")})"""
+FROM ({_latest(MARKET_STATUS_RECORDS_SQL, "market", ", ordinal DESC")})"""
 
 ALL_INDICES_SQL = f"""
 SELECT index_name, last, percent_change, captured_at FROM ({_latest(f'''
-  SELECT seq, captured_at, {_s("$.index")} AS index_name, {sqltext.clean_number(_s("$.last"))} AS last,
+  SELECT seq, captured_at, ordinal, {_s("$.index")} AS index_name, {sqltext.clean_number(_s("$.last"))} AS last,
     {sqltext.clean_number(_s("$.percentChange"))} AS percent_change
-  FROM ({_elements_sql("all_indices", "$.data")})''', "index_name")}) WHERE index_name IS NOT NULL"""
+  FROM ({_elements_sql("all_indices", "$.data")})''', "index_name", ", ordinal DESC")}) WHERE index_name IS NOT NULL"""
 
 EQUITY_QUOTE_SQL = f"""
 SELECT request_key AS symbol, captured_at,
@@ -155,12 +155,12 @@ FROM ({_latest(f'''SELECT * FROM ({_captures_sql("equity_quote")})
 def _watch_sql(report: str, status: bool) -> str:
     extra = f", {_s('$.marketStatus', 'doc')} AS market_status" if status else ""
     recs = f"""
-    SELECT seq, captured_at, {_s("$.symbol")} AS symbol,
+    SELECT seq, captured_at, ordinal, {_s("$.symbol")} AS symbol,
       {sqltext.parse_date(_s("$.expiryDate"), _DOC_DATE)} AS expiry,
       {sqltext.clean_number(_s("$.lastPrice"))} AS last_price{extra.replace("doc", "d")}
     FROM (SELECT *, doc AS d FROM ({_elements_sql(report, "$.data", "seq, captured_at, doc")}))"""
     cols = "symbol, expiry, last_price" + (", market_status" if status else "") + ", captured_at"
-    return f"SELECT {cols} FROM ({_latest(recs, 'symbol, expiry')})"
+    return f"SELECT {cols} FROM ({_latest(recs, 'symbol, expiry', ', ordinal DESC')})"
 
 
 LIVE_CURRENCY_MARKET_SQL = _watch_sql("currency_watch", False)
@@ -210,7 +210,7 @@ SELECT trade_date, category, buy_value, sell_value, net_value FROM ({_latest(f''
     {_s("$.category")} AS category,
     {", ".join(f"CAST({sqltext.clean_number(_s(f'$.{n}'), 'DECIMAL(38,4)')} AS DECIMAL(20,4)) AS {o}" for n, o in _FII_FIELDS)}
   FROM ({_elements_sql("fii_dii", "$")})
-  WHERE {" AND ".join(_fii_ok(n) for n, _ in _FII_FIELDS)}''', "trade_date, category")})"""
+  WHERE {" AND ".join(_fii_ok(n) for n, _ in _FII_FIELDS)}''', "trade_date, category", ", ordinal DESC")})"""
 
 VALIDATE_NUMBERS_SQL = " UNION ALL ".join(
     f"""
