@@ -354,3 +354,33 @@ def mcx_bhavcopy(snapshots: DataFrame, instrument: str = "ALL") -> DataFrame:
     if instrument != "ALL":
         rows = rows.filter(F.col("instrument") == instrument)
     return rows
+
+
+def report_rejects(snapshots: DataFrame, report: str) -> DataFrame:
+    """Rejects of one report's captures: not JSON, or a valid document that breaks the report's rules.
+
+    equity_quote: no non-empty equityResponse array; mcx_bhavcopy: the latest
+    capture per requested date has a falsy IsSuccess or no Data array;
+    market_status: no marketState array; fii_dii: a record with a value that is
+    not a number.
+    """
+    caps = captures(snapshots, report)
+    if report == "mcx_bhavcopy":
+        judged = mcx_envelopes(snapshots)
+    elif report == "equity_quote":
+        size = F.size(F.try_variant_get("v", "$.equityResponse", "array<variant>"))
+        judged = caps.withColumn(
+            "error_class", F.when(~F.col("valid"), "json").when(~F.coalesce(size > 0, F.lit(False)), "validation")
+        )
+    elif report == "market_status":
+        arr = F.try_variant_get("v", "$.marketState", "array<variant>")
+        judged = caps.withColumn("error_class", F.when(~F.col("valid") | arr.isNull(), "json"))
+    else:
+        judged = caps.withColumn("error_class", F.when(~F.col("valid"), "json"))
+    out = judged.filter(F.col("error_class").isNotNull()).select(
+        F.lit("snapshots").alias("source"),
+        F.col("seq").cast("string").alias("record"),
+        "error_class",
+        F.concat(F.lit(report + " capture rejected as "), F.col("error_class")).alias("message"),
+    )
+    return out.unionByName(fii_dii_rejects(snapshots)) if report == "fii_dii" else out

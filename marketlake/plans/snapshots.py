@@ -1,4 +1,9 @@
-"""Jobs over captured exchange documents (JSON snapshots), answered as of a time."""
+"""Jobs over captured exchange documents (JSON snapshots), answered as of a time.
+
+Jobs that validate documents take ``rejects_out``: when given, the rejected
+captures or records are appended there (source, record, error_class, message)
+before the answer is returned.
+"""
 
 from __future__ import annotations
 
@@ -14,11 +19,18 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "snapshots")
 
 
+def _keep_rejects(spark: SparkSession, root: str, report: str, rejects_out: str | None) -> None:
+    """Append the report's rejected captures (or records) to ``rejects_out`` when one is given."""
+    if rejects_out is not None:
+        sn.report_rejects(snapshots(spark, root), report).write.mode("append").parquet(rejects_out)
+
+
 def json_document_scan(spark: SparkSession, root: str) -> DataFrame:
     return _json_document_scan(snapshots(spark, root))
 
 
-def json_typed_scan(spark: SparkSession, root: str) -> DataFrame:
+def json_typed_scan(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
+    _keep_rejects(spark, root, "market_status", rejects_out)
     return sn.market_status_records(snapshots(spark, root))
 
 
@@ -26,7 +38,8 @@ def market_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return sn.market_status(snapshots(spark, root), as_of)
 
 
-def equity_quote(spark: SparkSession, root: str, symbols=None, as_of=None) -> DataFrame:
+def equity_quote(spark: SparkSession, root: str, symbols=None, as_of=None, rejects_out: str | None = None) -> DataFrame:
+    _keep_rejects(spark, root, "equity_quote", rejects_out)
     return sn.equity_quote(snapshots(spark, root), symbols, as_of)
 
 
@@ -66,7 +79,8 @@ def trading_holidays(spark: SparkSession, root: str, segment: str = "CBM") -> Da
     return sn.trading_holidays(snapshots(spark, root), segment)
 
 
-def fii_dii_activity(spark: SparkSession, root: str) -> DataFrame:
+def fii_dii_activity(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
+    _keep_rejects(spark, root, "fii_dii", rejects_out)
     return sn.fii_dii_activity(snapshots(spark, root))
 
 
@@ -82,7 +96,8 @@ def insider_trades(spark: SparkSession, root: str, start=None, end=None) -> Data
     return sn.insider_trades(snapshots(spark, root), start, end)
 
 
-def mcx_bhavcopy(spark: SparkSession, root: str, instrument: str = "ALL") -> DataFrame:
+def mcx_bhavcopy(spark: SparkSession, root: str, instrument: str = "ALL", rejects_out: str | None = None) -> DataFrame:
+    _keep_rejects(spark, root, "mcx_bhavcopy", rejects_out)
     return sn.mcx_bhavcopy(snapshots(spark, root), instrument)
 
 

@@ -123,8 +123,11 @@ def test_report_files(spark):
     ]
     oi = sorted((r.line_no, r.line) for r in landing.oi_client_limits(spark, root).collect())
     assert oi == [(1, "a,1"), (3, "b,\ufffd2")]
-    typed = [(r.path, r.qty) for r in landing.csv_typed_scan(spark, root).collect()]
+    rejected = tempfile.mkdtemp(prefix="slb-rejects-")
+    typed = [(r.path, r.qty) for r in landing.csv_typed_scan(spark, root, rejects_out=f"{rejected}/r").collect()]
     assert typed == [("landing/slb/SLBM_BC_02012024.DAT", 100)]
+    reasons = [(r.record, r.message) for r in spark.read.parquet(f"{rejected}/r").collect()]
+    assert reasons == [("landing/slb/SLBM_BC_03012024.DAT", "unparseable price")]
     text = [tuple(r) for r in landing.slb_bhavcopy(spark, root).collect()]
     assert (dt.date(2024, 1, 3), "AAA", "JAN24", "abc", "2", "1", "1.75", "100") in text
 

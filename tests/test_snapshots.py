@@ -100,3 +100,16 @@ def test_mcx_envelopes_and_watches(spark):
     assert [r.instrument for r in snapshots.mcx_bhavcopy(spark, root, instrument="FUTCOM").collect()] == ["FUTCOM"]
     watch = [(r.symbol, r.expiry, r.last_price, r.market_status) for r in snapshots.live_commodities_market(spark, root).collect()]
     assert watch == [("GOLD", dt.date(2024, 3, 25), decimal.Decimal("2.0000"), "Closed")]
+
+
+def test_rejects_are_kept_when_asked(spark):
+    root = snapshot_root(spark, [
+        (1, "fii_dii", 0, None, [{"category": "FII", "date": "01-Mar-2024", "buyValue": "x", "sellValue": 1, "netValue": 1}]),
+        (2, "fii_dii", 1, None, "[{"),
+        (3, "equity_quote", 0, "AAA", {"equityResponse": []}),
+    ])
+    out = tempfile.mkdtemp(prefix="rejects-")
+    assert snapshots.fii_dii_activity(spark, root, rejects_out=f"{out}/r").count() == 0
+    snapshots.equity_quote(spark, root, rejects_out=f"{out}/r").count()
+    got = sorted((r.record, r.error_class) for r in spark.read.parquet(f"{out}/r").collect())
+    assert got == [("1:0", "validation"), ("2", "json"), ("3", "validation")]
