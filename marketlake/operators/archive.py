@@ -95,8 +95,8 @@ def status(spark: SparkSession, files: DataFrame, requests: Iterable[str] | Data
     """One row: distinct requests, successful days, and failed requests as spelled (sorted)."""
     req = requests_frame(spark, requests).distinct()
     good = archived_days(files, req).filter(F.col("problem").isNull()).select("trade_date", F.lit(True).alias("ok"))
-    judged = req.join(good, "trade_date", "left")
-    return judged.agg(
+    classified = req.join(good, "trade_date", "left")
+    return classified.agg(
         F.count_distinct("request").alias("requested"),
         F.count_distinct(F.when(F.col("ok"), F.col("trade_date"))).alias("success_count"),
         F.sort_array(F.collect_set(F.when(F.col("ok").isNull(), F.col("request")))).alias("failed_dates"),

@@ -34,7 +34,7 @@ def financial_results(filings: DataFrame, symbols=None, start=None, end=None, pe
 
 
 def trusted_link_filter(filings: DataFrame, domains=DEFAULT_TRUSTED_DOMAINS) -> DataFrame:
-    """Every filing's link with its verdict: trusted, and the first failing check as reason."""
+    """Every filing's link with its outcome: trusted, and the first failing check as reason."""
     reason = link_check("xbrl", domains)
     return filings.select("doc", "xbrl", (reason == "ok").alias("trusted"), reason.alias("reason"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.snapshots import mcx_verdict
+from marketlake.operators.snapshots import mcx_envelope_error
 from marketlake.sources.landing import unzipped
 from marketlake.sources.reports import zip_rejects
 from marketlake.sources.snapshots import captures
@@ -24,9 +24,9 @@ def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
     """Captures that are not JSON, and valid envelopes that fail their report's rules."""
     caps = captures(snapshots)
     quote_size = F.size(F.try_variant_get("v", "$.equityResponse", "array<variant>"))
-    verdict = (
+    outcome = (
         F.when(~F.col("valid"), F.lit("json"))
-        .when(F.col("report") == "mcx_bhavcopy", mcx_verdict())
+        .when(F.col("report") == "mcx_bhavcopy", mcx_envelope_error())
         .when((F.col("report") == "equity_quote") & ~F.coalesce(quote_size > 0, F.lit(False)), F.lit("validation"))
     )
     message = (
@@ -35,7 +35,7 @@ def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
         .otherwise("no quote in equityResponse")
     )
     return (
-        caps.withColumn("error_class", verdict)
+        caps.withColumn("error_class", outcome)
         .filter(F.col("error_class").isNotNull())
         .select(
             F.lit("snapshots").alias("source"),

@@ -314,7 +314,7 @@ def truthy(v: Column) -> Column:
     )
 
 
-def mcx_verdict() -> Column:
+def mcx_envelope_error() -> Column:
     """Null for an accepted envelope, else 'json' or 'validation' (falsy IsSuccess, null or missing Data)."""
     ok_flag = truthy(F.try_variant_get("v", "$.IsSuccess", "variant"))
     data = F.try_variant_get("v", "$.Data", "array<variant>")
@@ -326,10 +326,10 @@ def mcx_verdict() -> Column:
 
 
 def mcx_envelopes(snapshots: DataFrame) -> DataFrame:
-    """Latest capture per requested date of the commodity-exchange bhavcopy, with an envelope verdict."""
+    """Latest capture per requested date of the commodity-exchange bhavcopy, with an envelope outcome."""
     caps = captures(snapshots, "mcx_bhavcopy")
     latest = latest_per_key(caps, ["request_key"], newest())
-    return latest.withColumn("error_class", mcx_verdict())
+    return latest.withColumn("error_class", mcx_envelope_error())
 
 
 def mcx_bhavcopy(snapshots: DataFrame, instrument: str = "ALL") -> DataFrame:
@@ -366,18 +366,18 @@ def report_rejects(snapshots: DataFrame, report: str) -> DataFrame:
     """
     caps = captures(snapshots, report)
     if report == "mcx_bhavcopy":
-        judged = mcx_envelopes(snapshots)
+        classified = mcx_envelopes(snapshots)
     elif report == "equity_quote":
         size = F.size(F.try_variant_get("v", "$.equityResponse", "array<variant>"))
-        judged = caps.withColumn(
+        classified = caps.withColumn(
             "error_class", F.when(~F.col("valid"), "json").when(~F.coalesce(size > 0, F.lit(False)), "validation")
         )
     elif report == "market_status":
         arr = F.try_variant_get("v", "$.marketState", "array<variant>")
-        judged = caps.withColumn("error_class", F.when(~F.col("valid") | arr.isNull(), "json"))
+        classified = caps.withColumn("error_class", F.when(~F.col("valid") | arr.isNull(), "json"))
     else:
-        judged = caps.withColumn("error_class", F.when(~F.col("valid"), "json"))
-    out = judged.filter(F.col("error_class").isNotNull()).select(
+        classified = caps.withColumn("error_class", F.when(~F.col("valid"), "json"))
+    out = classified.filter(F.col("error_class").isNotNull()).select(
         F.lit("snapshots").alias("source"),
         F.col("seq").cast("string").alias("record"),
         "error_class",

@@ -31,7 +31,7 @@ def archive_zip_export(spark: SparkSession, root: str, requests: Iterable[str] |
     return ar.zip_export(spark, landed_files(spark, root, "equity_bhavcopy"), requests, out)
 
 
-# Reference query (DuckDB) stating what report_manifest returns with no bounds given.
+# Expected-result query (DuckDB) stating what report_manifest returns with no bounds given.
 
 REPORT_MANIFEST_SQL = """
 WITH span AS (SELECT CAST(min(landed_at) AS DATE) AS lo, CAST(max(landed_at) AS DATE) AS hi FROM landed_files),

@@ -65,7 +65,7 @@ def market_turnover(spark: SparkSession, root: str) -> DataFrame:
     return dv.market_turnover(daily_bars(spark, root), contract_bars(spark, root))
 
 
-# Reference queries (DuckDB) stating what the jobs above return.
+# Expected-result queries (DuckDB) stating what the jobs above return.
 
 CONTRACT_BARS_SQL = sqltext.contract_bars()
 

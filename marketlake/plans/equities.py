@@ -12,7 +12,7 @@ from marketlake.session import read_table, run_dir
 from marketlake.sources.common import write_partitioned
 from marketlake.sources.deals import DEAL_COLUMNS, load_deals
 from marketlake.sources.equity import DAILY_BAR_COLUMNS, POSITIONAL_NUMBERS, load_daily_bars, positional_lines
-from marketlake.sources.reference import securities
+from marketlake.sources.masters import securities
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +105,7 @@ def short_selling(spark: SparkSession, root: str, start=None, end=None) -> DataF
     return _deals_of(spark, root, "short_selling", start, end).select("trade_date", "symbol", "quantity")
 
 
-# Reference queries (DuckDB) stating what the jobs above return.
+# Expected-result queries (DuckDB) stating what the jobs above return.
 
 DAILY_BARS_SQL = sqltext.daily_bars()
 

@@ -41,7 +41,7 @@ def filing_facts(spark: SparkSession, root: str, symbols=None, start=None, end=N
     return spark.read.parquet(f"{out}/facts")
 
 
-# Reference queries (DuckDB) stating what the jobs above return.
+# Expected-result queries (DuckDB) stating what the jobs above return.
 
 FINANCIAL_RESULTS_SQL = f"""
 SELECT doc, symbol, filing_date, period, xbrl FROM (

@@ -8,7 +8,7 @@ from marketlake.operators import indices as ix
 from marketlake.plans import sqltext
 from marketlake.plans.equities import daily_bars
 from marketlake.session import read_table
-from marketlake.sources.reference import index_daily
+from marketlake.sources.masters import index_daily
 
 
 def members(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def vix_history(spark: SparkSession, root: str, start=None, end=None, index: str
     return ix.vix_history(levels(spark, root), start, end, index)
 
 
-# Reference queries (DuckDB) stating what the jobs above return.
+# Expected-result queries (DuckDB) stating what the jobs above return.
 
 INDEX_CONSTITUENTS_SQL = f"""
 SELECT DISTINCT b.trade_date, m.index_name, b.symbol, b.series, b.close, b.prev_close, b.volume, b.turnover

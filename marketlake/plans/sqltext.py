@@ -1,8 +1,8 @@
-"""Text of the DuckDB reference queries' shared cleaning expressions.
+"""Text of the DuckDB expected-result queries' shared cleaning expressions.
 
-The reference queries state each job's answer independently of Spark, over
+The expected-result queries state each job's answer independently of Spark, over
 the landed tables registered as views under their own names; tests compare
-every job with its reference query. These helpers spell the cleaning rules
+every job with its expected-result query. These helpers spell the cleaning rules
 once in DuckDB's dialect.
 """
 

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-# Tables registered as DuckDB views for the reference queries.
+# Tables registered as DuckDB views for the expected-result queries.
 TABLES = (
     "contract_eod", "equity_eod", "feed_frames", "snapshots", "security_master", "index_membership",
     "index_levels", "filings", "xbrl_docs", "deals", "landed_files",
@@ -103,7 +103,7 @@ def rows_of_sql(root: str, sql: str) -> tuple[list[str], Counter]:
 
 
 def assert_same(df, root: str, sql: str) -> None:
-    """The job's rows equal the reference query's rows, as multisets, column by column in order."""
+    """The job's rows equal the expected-result query's rows, as multisets, column by column in order."""
     names, expected = rows_of_sql(root, sql)
     assert df.columns == names, (df.columns, names)
     got = rows_of_spark(df)
