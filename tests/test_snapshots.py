@@ -113,3 +113,34 @@ def test_rejects_are_kept_when_asked(spark):
     snapshots.equity_quote(spark, root, rejects_out=f"{out}/r").count()
     got = sorted((r.record, r.error_class) for r in spark.read.parquet(f"{out}/r").collect())
     assert got == [("1:0", "validation"), ("2", "json"), ("3", "validation")]
+
+
+def test_quarantine_classes_and_strict_mode(spark):
+    import io
+    import zipfile
+
+    import pytest
+
+    root = snapshot_root(spark, [
+        (1, "fii_dii", 0, None, "[{"),
+        (2, "mcx_bhavcopy", 0, "2024-03-01", {"IsSuccess": 0, "Data": []}),
+        (3, "mcx_bhavcopy", 0, "2024-03-02", {"IsSuccess": True}),
+        (4, "mcx_bhavcopy", 0, "2024-03-03", {"IsSuccess": "yes", "Data": []}),
+        (5, "equity_quote", 0, "AAA", {"equityResponse": [{}]}),
+    ])
+    empty_zip = io.BytesIO()
+    zipfile.ZipFile(empty_zip, "w").close()
+    files = [("l/a.zip", "span_margins", empty_zip.getvalue()), ("l/b.csv", "fo_ban", b"t\n"), ("l/c.ZIP", "span_margins", b"PK")]
+    spark.createDataFrame(
+        [(p, r, T0, len(c), bytearray(c)) for p, r, c in files],
+        "path string, report string, landed_at timestamp, length bigint, content binary",
+    ).write.parquet(os.path.join(root, "landed_files.parquet"))
+    spark.createDataFrame([("X1", bytearray(b"<a>ok</a>")), ("X2", bytearray(b"<a>"))], "doc string, content binary").write.parquet(
+        os.path.join(root, "xbrl_docs.parquet"))
+    got = {(r.source, r.record): r.error_class for r in quarantine.ingest_quarantine(spark, root).collect()}
+    assert got == {
+        ("snapshots", "1"): "json", ("snapshots", "2"): "validation", ("snapshots", "3"): "validation",
+        ("landed_files", "l/a.zip"): "zip", ("landed_files", "l/c.ZIP"): "zip", ("xbrl_docs", "X2"): "xml",
+    }
+    with pytest.raises(Exception, match="rejected record"):
+        quarantine.ingest_quarantine(spark, root, strict=True)
