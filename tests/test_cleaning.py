@@ -91,6 +91,20 @@ def test_number_round_trip_with_grouping(spark, value):
     assert got == value
 
 
+# Spark datetime patterns for the exchange's spellings of a day.
+SPELLINGS = ("yyyy-MM-dd", "dd-MM-yyyy", "dd-MMM-yyyy", "dd-MMM-yyyy", "yyyyMMdd", "dd/MM/yyyy", "ddMMMyyyy", "d-M-yyyy")
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2100, 12, 31)), min_size=1, max_size=20))
+def test_date_spellings_round_trip(spark, days):
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    spelled = df.select("d", F.explode(F.array(*[F.date_format("d", f) for f in SPELLINGS])).alias("t"))
+    upper = spelled.select("d", F.upper("t").alias("t"))
+    bad = spelled.unionByName(upper).filter(~parse_date("t").eqNullSafe(F.col("d")))
+    assert bad.count() == 0, bad.limit(5).collect()
+
+
 def test_text_trims_every_white_space(spark):
     # Made-up names with tabs, no-break spaces and line ends at the edges.
     raw = ["\u00a0 Acme Ltd ", "\tBeta  Corp\n", "   ", "-", " - ", " Gamma\u3000", "\u00a0Delta\u00a0Co\u00a0"]
