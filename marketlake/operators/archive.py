@@ -51,11 +51,13 @@ def archived_days(files: DataFrame, requests: DataFrame) -> DataFrame:
     ``problem`` is null for a day that succeeds.
     """
     days = requests.filter(F.col("trade_date").isNotNull()).select("trade_date").distinct()
-    named = files.withColumn("file_name", file_name("path"))
-    latest = latest_per_key(named, ["file_name"], [F.desc("landed_at"), F.desc("path")])
     wanted = days.withColumn("file_name", bhavcopy_name(F.col("trade_date")))
-    joined = latest.join(wanted, "file_name")
-    return unzipped(joined).select("trade_date", "path", "landed_at", "entry_name", "payload", "problem")
+    # The latest landing of each wanted name is chosen on file metadata only, so
+    # archive contents never move through the window's shuffle.
+    named = files.select("path", "landed_at", file_name("path").alias("file_name")).join(wanted, "file_name")
+    latest = latest_per_key(named, ["file_name"], [F.desc("landed_at"), F.desc("path")]).select("path", "trade_date")
+    chosen = files.join(latest, "path")
+    return unzipped(chosen).select("trade_date", "path", "landed_at", "entry_name", "payload", "problem")
 
 
 def stored_lines(days: DataFrame) -> DataFrame:
