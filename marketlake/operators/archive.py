@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from marketlake.functions.dates import parse_date
 from marketlake.sources.common import latest_per_key, write_partitioned
-from marketlake.sources.landing import csv_lines, file_name, unzipped
+from marketlake.sources.landing import csv_lines, csv_records, file_name, first_entry, unzipped
 from marketlake.sources.reports import bhavcopy_lines
 
 # Permission bits of a regular file with mode 0644, as stored in a ZIP entry.
@@ -45,10 +45,10 @@ def bhavcopy_name(day) -> F.Column:
     return F.concat(F.lit("BhavCopy_NSE_CM_0_0_0_"), F.date_format(day, "yyyyMMdd"), F.lit("_F_0000.csv.zip"))
 
 
-def archived_days(files: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per requested day whose archive landed: trade_date, path, payload, problem.
-
-    ``problem`` is null for a day that succeeds.
+def archived_days(files: DataFrame, requests: DataFrame, extract: bool = True) -> DataFrame:
+    """One row per requested day whose archive landed: trade_date, path, landed_at and,
+    with ``extract``, entry_name, payload and problem (null for a day that succeeds);
+    without it, the archive ``content`` as landed.
     """
     days = requests.filter(F.col("trade_date").isNotNull()).select("trade_date").distinct()
     wanted = days.withColumn("file_name", bhavcopy_name(F.col("trade_date")))
@@ -57,6 +57,8 @@ def archived_days(files: DataFrame, requests: DataFrame) -> DataFrame:
     named = files.select("path", "landed_at", file_name("path").alias("file_name")).join(wanted, "file_name")
     latest = latest_per_key(named, ["file_name"], [F.desc("landed_at"), F.desc("path")]).select("path", "trade_date")
     chosen = files.join(latest, "path")
+    if not extract:
+        return chosen.select("trade_date", "path", "landed_at", "content")
     return unzipped(chosen).select("trade_date", "path", "landed_at", "entry_name", "payload", "problem")
 
 
@@ -121,35 +123,44 @@ def safe_entry_name(day: F.Column) -> F.Column:
 
 
 def _write_bundles(folder: str):
-    """Arrow-batch writer: rows arrive grouped by bundle and sorted by date;
-    each bundle becomes ``<folder>/<bundle>.zip``, written to a temporary name
-    and renamed when complete, so a retried task simply rewrites it."""
+    """Arrow-batch writer: archives arrive grouped by bundle and sorted by date.
+
+    Each archive is opened here (so only compressed bytes cross the shuffle);
+    a day whose archive yields no first file is skipped. A bundle's ZIP is
+    created with its first entry, written to a temporary name and renamed when
+    complete, so a month with no successful day leaves no file and a retried
+    task simply rewrites its bundles.
+    """
 
     def write(batches):
-        current, archive, tmp, final = None, None, None, None
+        state = {"bundle": None, "archive": None, "tmp": None, "final": None}
 
         def close():
-            if archive is not None:
-                archive.close()
-                os.replace(tmp, final)
+            if state["archive"] is not None:
+                state["archive"].close()
+                os.replace(state["tmp"], state["final"])
+            state["archive"] = None
 
         for batch in batches:
             rows = []
-            for bundle, name, payload, lines in zip(
-                batch["bundle"], batch["entry_name"], batch["payload"], batch["data_lines"]
-            ):
-                if bundle != current:
+            for bundle, name, content in zip(batch["bundle"], batch["entry_name"], batch["content"]):
+                if bundle != state["bundle"]:
                     close()
-                    current = bundle
-                    final = os.path.join(folder, f"{bundle}.zip")
-                    tmp = f"{final}.part-{os.getpid()}"
-                    archive = zipfile.ZipFile(tmp, "w", compression=zipfile.ZIP_STORED)
+                    state["bundle"] = bundle
+                entry = first_entry(bytes(content))
+                if entry["problem"] is not None:
+                    continue
+                if state["archive"] is None:
+                    state["final"] = os.path.join(folder, f"{bundle}.zip")
+                    state["tmp"] = f"{state['final']}.part-{os.getpid()}"
+                    state["archive"] = zipfile.ZipFile(state["tmp"], "w", compression=zipfile.ZIP_STORED)
                 info = zipfile.ZipInfo(name, date_time=(1980, 1, 1, 0, 0, 0))
                 info.external_attr = ZIP_ENTRY_ATTR
                 info.compress_type = zipfile.ZIP_STORED
-                data = bytes(payload)
-                archive.writestr(info, data)
-                rows.append((bundle, name, len(data), int(lines)))
+                data = entry["payload"]
+                state["archive"].writestr(info, data)
+                lines = sum(1 for _ in csv_records(data))
+                rows.append((bundle, name, len(data), lines))
             if rows:
                 yield pd.DataFrame(rows, columns=["bundle", "entry_name", "bytes", "data_lines"])
         close()
@@ -161,16 +172,15 @@ def zip_export(spark: SparkSession, files: DataFrame, requests: Iterable[str] |
     """One uncompressed ZIP per month of successful days under ``out/bundles``; returns the entry manifest.
 
     Entries are the days' first archive files, named bhav_<yyyy-MM-dd>.csv,
-    in date order, each day once. Bundles are written by executors, one task
-    per group of months, and the manifest is stored at ``out/manifest``.
+    in date order, each day once. Archives are grouped by month with one
+    shuffle of their compressed bytes; executors write the bundles, and the
+    manifest is stored at ``out/manifest``.
     """
-    days = archived_days(files, requests_frame(spark, requests)).filter(F.col("problem").isNull())
-    counted = days.join(line_counts(days), "trade_date")
-    entries = counted.select(
+    days = archived_days(files, requests_frame(spark, requests), extract=False)
+    entries = days.select(
         F.date_format("trade_date", "yyyy-MM").alias("bundle"),
         safe_entry_name(F.col("trade_date")).alias("entry_name"),
-        "payload",
-        "data_lines",
+        "content",
         "trade_date",
     )
     folder = os.path.join(out, "bundles")
@@ -178,7 +188,7 @@ def zip_export(spark: SparkSession, files: DataFrame, requests: Iterable[str] |
     manifest = (
         entries.repartition("bundle")
         .sortWithinPartitions("bundle", "trade_date")
-        .select("bundle", "entry_name", "payload", "data_lines")
+        .select("bundle", "entry_name", "content")
         .mapInPandas(_write_bundles(folder), EXPORT_TYPE)
     )
     manifest.write.mode("overwrite").parquet(os.path.join(out, "manifest"))
