@@ -88,11 +88,16 @@ def backfill(spark: SparkSession, files: DataFrame, requests: Iterable[str] | Da
 
     A rerun overwrites only the days it stores; a failed run commits nothing,
     so partitions already stored stay as they were. Returns (trade_date,
-    rows_stored) per successful day.
+    rows_stored) per successful day, counted from the stored table (a day
+    whose file has a header only stores nothing and counts 0).
     """
     days = archived_days(files, requests_frame(spark, requests))
     write_partitioned(stored_lines(days), out, ["trade_date"])
-    return line_counts(days).withColumnRenamed("data_lines", "rows_stored")
+    ok = days.filter(F.col("problem").isNull()).select("trade_date")
+    stored = spark.read.parquet(out).groupBy("trade_date").agg(F.count(F.lit(1)).alias("n"))
+    return ok.join(stored, "trade_date", "left").select(
+        "trade_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_stored")
+    )
 
 
 def status(spark: SparkSession, files: DataFrame, requests: Iterable[str] | DataFrame) -> DataFrame:
