@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from marketlake.functions.dates import parse_date
 from marketlake.sources.common import latest_per_key, write_partitioned
-from marketlake.sources.landing import csv_lines, csv_records, file_name, first_entry, unzipped
+from marketlake.sources.landing import csv_records, file_name, first_entry, unzipped
 from marketlake.sources.reports import bhavcopy_lines
 
 # Permission bits of a regular file with mode 0644, as stored in a ZIP entry.
@@ -74,15 +74,6 @@ def stored_lines(days: DataFrame) -> DataFrame:
     )
 
 
-def line_counts(days: DataFrame) -> DataFrame:
-    """(trade_date, data_lines) of every successful day; a header-only file counts 0."""
-    ok = days.filter(F.col("problem").isNull())
-    counts = csv_lines(ok.select("path", "landed_at", "payload")).groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    return ok.join(counts, "path", "left").select(
-        "trade_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("data_lines")
-    )
-
-
 def backfill(spark: SparkSession, files: DataFrame, requests: Iterable[str] | DataFrame, out: str) -> DataFrame:
     """Store the requested days' lines under ``out`` partitioned by trade_date.
 

@@ -8,11 +8,11 @@ from marketlake.operators import indices as ix
 from marketlake.plans import sqltext
 from marketlake.plans.equities import daily_bars
 from marketlake.session import read_table
-from marketlake.sources.masters import index_daily
+from marketlake.sources.masters import index_daily, index_members
 
 
 def members(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "index_membership")
+    return index_members(read_table(spark, root, "index_membership"))
 
 
 def index_constituents(spark: SparkSession, root: str, indices=None, start=None, end=None) -> DataFrame:
