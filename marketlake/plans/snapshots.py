@@ -103,6 +103,7 @@ def mcx_bhavcopy(spark: SparkSession, root: str, instrument: str = "ALL", reject
 
 # Expected-result queries (DuckDB) stating what the jobs above return, with no as_of bound.
 
+
 def _captures_sql(report: str) -> str:
     return f"SELECT * FROM snapshots WHERE report = '{report}' AND json_valid(doc)"
 
