@@ -81,7 +81,8 @@ def check_document(text: str | None) -> dict:
     top = _top_type(obj)
     n = len(obj) if isinstance(obj, (dict, list)) else None
     # Spark's variant parser rejects duplicate keys; hand it a last-wins copy.
-    canonical = json.dumps(obj, ensure_ascii=False) if dup else text
+    # Otherwise the original text serves, so it is not sent back from Python.
+    canonical = json.dumps(obj, ensure_ascii=False) if dup else None
     return {"valid": True, "duplicate_keys": dup, "top_type": top, "n_items": n, "canonical": canonical}
 
 
@@ -96,6 +97,10 @@ _json_check = _json_check_udf.asNondeterministic()
 
 
 def json_check(c: Column | str) -> Column:
-    """Struct of (valid, duplicate_keys, top_type, n_items, canonical) for a JSON text column."""
+    """Struct of (valid, duplicate_keys, top_type, n_items, canonical) for a JSON text column.
+
+    ``canonical`` is set only for documents with duplicate keys (a last-wins
+    copy); for the others the original text is the one to parse.
+    """
     col = F.col(c) if isinstance(c, str) else c
     return _json_check(col)

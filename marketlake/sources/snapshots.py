@@ -31,7 +31,7 @@ def captures(snapshots: DataFrame, reports=None) -> DataFrame:
         F.col("_chk.valid").alias("valid"),
         F.col("_chk.top_type").alias("top_type"),
         F.col("_chk.n_items").alias("n_items"),
-        F.when(F.col("_chk.valid"), F.try_parse_json(F.col("_chk.canonical"))).alias("v"),
+        F.when(F.col("_chk.valid"), F.try_parse_json(F.coalesce(F.col("_chk.canonical"), F.col("doc")))).alias("v"),
     )
 
 
