@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.snapshots import mcx_envelope_error
-from marketlake.sources.landing import unzipped
 from marketlake.sources.reports import zip_rejects
 from marketlake.sources.snapshots import captures
 from marketlake.sources.xbrl import xbrl_rejects
@@ -48,7 +47,7 @@ def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
 
 def landed_rejects(files: DataFrame) -> DataFrame:
     """Archives (paths ending in .zip, any case) that yield no usable first file."""
-    return zip_rejects(unzipped(files.filter(F.lower("path").endswith(".zip"))))
+    return zip_rejects(files)
 
 
 def ingest_quarantine(files: DataFrame, snapshots: DataFrame, docs: DataFrame) -> DataFrame:

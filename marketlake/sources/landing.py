@@ -192,14 +192,22 @@ def csv_records(data: bytes, skip_lines: int = 0):
 
 
 def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
-    """One row per data line of each file's ``payload`` (path, landed_at, line_no, header, fields).
-
-    ``line_no`` counts data lines from 1 per file. Files are parsed one at a
-    time and rows leave in batches, so a large file never sits in memory twice.
+    """One row per data line of each file (path, landed_at, line_no, header, fields).
+
+    The text is the file's ``payload`` column when it has one; otherwise its
+    ``content``, where a path ending in .zip (any case) is opened here and its
+    first file read, so an archive crosses into Python once and its text never
+    travels back; archives without a usable first file yield no lines (see
+    ``zip_problems``). ``line_no`` counts data lines from 1 per file. Files are
+    parsed one at a time and rows leave in batches, so a large file never sits
+    in memory twice.
     """
-    src = files.select("path", F.col("landed_at").cast("timestamp").alias("landed_at"), "payload").filter(
-        F.col("payload").isNotNull()
-    )
+    has_payload = "payload" in files.columns
+    src = files.select(
+        "path",
+        F.col("landed_at").cast("timestamp").alias("landed_at"),
+        F.col("payload" if has_payload else "content").alias("data"),
+    ).filter(F.col("data").isNotNull())
 
     def parse(batches):
         cols = {"path": [], "landed_at": [], "line_no": [], "header": [], "fields": []}
@@ -211,8 +219,13 @@ def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
             return frame
 
         for batch in batches:
-            for path, landed_at, payload in zip(batch["path"], batch["landed_at"], batch["payload"]):
-                for n, (header, row) in enumerate(csv_records(bytes(payload), skip_lines), start=1):
+            for path, landed_at, data in zip(batch["path"], batch["landed_at"], batch["data"]):
+                data = bytes(data)
+                if not has_payload and path.lower().endswith(".zip"):
+                    data = first_entry(data)["payload"]
+                    if data is None:
+                        continue
+                for n, (header, row) in enumerate(csv_records(data, skip_lines), start=1):
                     cols["path"].append(path)
                     cols["landed_at"].append(landed_at)
                     cols["line_no"].append(n)
@@ -226,6 +239,19 @@ def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
     return src.mapInPandas(parse, CSV_LINE_TYPE)
 
 
+@pandas_udf(T.StringType())
+def _zip_problem_udf(contents: pd.Series) -> pd.Series:
+    return pd.Series([first_entry(None if c is None else bytes(c))["problem"] for c in contents], dtype=object)
+
+
+def zip_problems(files: DataFrame) -> DataFrame:
+    """Archives (paths ending in .zip, any case) with what keeps them from yielding a first file:
+    (path, problem) for the bad ones only; the extracted bytes are not returned."""
+    zips = files.filter(F.lower("path").endswith(".zip")).select("path", "content")
+    checked = zips.withColumn("problem", _zip_problem_udf.asNondeterministic()("content"))
+    return checked.filter(F.col("problem").isNotNull()).select("path", "problem")
+
+
 def field_map(header: Column | str = "header", fields: Column | str = "fields", normalize: bool = False) -> Column:
     """Map of header name to field text; ``normalize`` trims and lower-cases names."""
     h = F.col(header) if isinstance(header, str) else header
@@ -242,7 +268,7 @@ def field_map(header: Column | str = "header", fields: Column | str = "fields",
 
 def csv_report_scan(files: DataFrame, skip_lines: int = 0) -> DataFrame:
     """Long header-keyed table: one row per data line and header name, value text as written."""
-    lines = csv_lines(unzipped(files).filter(F.col("problem").isNull()), skip_lines)
+    lines = csv_lines(files, skip_lines)
     return lines.select(
         "path",
         "line_no",

@@ -42,7 +42,8 @@ def test_small_membership_is_broadcast(spark, sf_small):
 def test_report_filter_reaches_the_scan_and_archives_open_once(spark, sf_small):
     p = plan(landing.equity_bhavcopy(spark, sf_small))
     assert "EqualTo(report,equity_bhavcopy)" in p
-    assert p.count("ArrowEvalPython (") == 1
+    # Archives are opened and parsed in one Python pass; no separate unzip step.
+    assert p.count("MapInPandas (") == 1 and "ArrowEvalPython" not in p
 
 
 def test_documents_are_checked_once(spark, sf_small):
