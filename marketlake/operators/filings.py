@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.dates import parse_date
 from marketlake.functions.links import DEFAULT_TRUSTED_DOMAINS, link_check
 from marketlake.operators.filters import in_range, member_of
-from marketlake.sources.xbrl import xbrl_facts, xbrl_rejects
+from marketlake.sources.xbrl import parsed_documents
 
 # Filing dates are day-month-name-year or ISO.
 FILING_DATE_FORMATS = ("d-MMM-yyyy", "yyyy-M-d")
@@ -40,17 +40,24 @@ def trusted_link_filter(filings: DataFrame, domains=DEFAULT_TRUSTED_DOMAINS) ->
 
 
 def filing_facts(filings: DataFrame, docs: DataFrame, symbols=None, start=None, end=None, period=None,
-                 domains=DEFAULT_TRUSTED_DOMAINS) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(facts, untrusted links, unreadable documents) of the qualifying filings.
+                 domains=DEFAULT_TRUSTED_DOMAINS) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(facts, untrusted links, unreadable documents, parsed documents) of the qualifying filings.
 
     Filings are selected and screened before any document is parsed, so only
-    the documents of trusted filings reach the XML parser.
+    the documents of trusted filings reach the XML parser. Facts and rejects
+    come from the same parse (``parsed``); persist it when both are used.
     """
     chosen = select_filings(filings, symbols, start, end, period).withColumn("_reason", link_check("xbrl", domains))
     trusted = chosen.filter(F.col("_reason") == "ok").select("doc", "symbol", "filing_date", "period")
     untrusted = chosen.filter(F.col("_reason") != "ok").select("doc", "xbrl", F.col("_reason").alias("reason"))
-    wanted = docs.join(trusted.select("doc"), "doc", "left_semi")
-    facts = trusted.join(xbrl_facts(wanted), "doc").select(
+    parsed = parsed_documents(docs.join(trusted.select("doc"), "doc", "left_semi"))
+    facts = trusted.join(parsed.filter("error is null"), "doc").select(
         "doc", "symbol", "filing_date", "period", "ordinal", "tag", "value", "attrs"
     )
-    return facts, untrusted, xbrl_rejects(wanted)
+    rejects = parsed.filter("error is not null").select(
+        F.lit("xbrl_docs").alias("source"),
+        F.col("doc").alias("record"),
+        F.lit("xml").alias("error_class"),
+        F.col("error").alias("message"),
+    )
+    return facts, untrusted, rejects, parsed

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.links import DEFAULT_TRUSTED_DOMAINS
@@ -32,12 +33,17 @@ def filing_facts(spark: SparkSession, root: str, symbols=None, start=None, end=N
     """Facts of trusted filings, written to ``out/facts`` with ``out/untrusted`` links
     and ``out/rejects`` (unreadable documents); returns the stored facts."""
     out = out or run_dir(spark, "filing_facts")
-    facts, untrusted, rejects = fl.filing_facts(
+    facts, untrusted, rejects, parsed = fl.filing_facts(
         read_table(spark, root, "filings"), read_table(spark, root, "xbrl_docs"), symbols, start, end, period, domains
     )
-    facts.write.mode("overwrite").parquet(f"{out}/facts")
+    # Both writes read the one parse; a lost executor's share is parsed again.
+    parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        facts.write.mode("overwrite").parquet(f"{out}/facts")
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    finally:
+        parsed.unpersist()
     untrusted.write.mode("overwrite").parquet(f"{out}/untrusted")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/facts")
 
 

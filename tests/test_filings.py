@@ -83,7 +83,11 @@ def test_filing_jobs(spark):
     }
     results = {r.doc for r in filings.financial_results(spark, root, period="QUARTERLY").collect()}
     assert results == {"D1", "D3", "D4", "D6"}
-    facts = filings.filing_facts(spark, root, start="2024-05-01", end="2024-06-30")
+    out = tempfile.mkdtemp(prefix="facts-")
+    facts = filings.filing_facts(spark, root, start="2024-05-01", end="2024-06-30", out=out)
+    assert [(r.record, r.error_class) for r in spark.read.parquet(f"{out}/rejects").collect()] == [("D4", "xml")]
+    assert sorted((r.doc, r.reason) for r in spark.read.parquet(f"{out}/untrusted").collect()) == [
+        ("D2", "scheme"), ("D3", "host")]
     got = sorted((r.doc, r.ordinal, r.tag, r.value) for r in facts.collect())
     assert [g for g in got if g[0] == "D6"] == [("D6", 0, "b", "x"), ("D6", 1, "a", "y")]
     assert len([g for g in got if g[0] == "D1"]) == 8
