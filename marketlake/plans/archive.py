@@ -17,7 +17,9 @@ def report_manifest(spark: SparkSession, root: str, start=None, end=None, report
     return _report_manifest(spark, landed_files(spark, root), start, end, reports)
 
 
-def archive_backfill(spark: SparkSession, root: str, requests: Iterable[str] | DataFrame, out: str | None = None) -> DataFrame:
+def archive_backfill(
+    spark: SparkSession, root: str, requests: Iterable[str] | DataFrame, out: str | None = None
+) -> DataFrame:
     out = out or run_dir(spark, "archive_backfill")
     return ar.backfill(spark, landed_files(spark, root, "equity_bhavcopy"), requests, out)
 
@@ -26,7 +28,9 @@ def archive_status(spark: SparkSession, root: str, requests: Iterable[str] | Dat
     return ar.status(spark, landed_files(spark, root, "equity_bhavcopy"), requests)
 
 
-def archive_zip_export(spark: SparkSession, root: str, requests: Iterable[str] | DataFrame, out: str | None = None) -> DataFrame:
+def archive_zip_export(
+    spark: SparkSession, root: str, requests: Iterable[str] | DataFrame, out: str | None = None
+) -> DataFrame:
     out = out or run_dir(spark, "archive_zip_export")
     return ar.zip_export(spark, landed_files(spark, root, "equity_bhavcopy"), requests, out)
 

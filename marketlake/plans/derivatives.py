@@ -13,8 +13,15 @@ from marketlake.sources.common import write_partitioned
 from marketlake.sources.contracts import CONTRACT_BAR_COLUMNS, load_contract_bars
 
 
-def contract_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Typed contract bars of every segment, straight from the landed lines (lazy)."""
+def contract_bars(spark: SparkSession, root: str, bars_table: str | None = None) -> DataFrame:
+    """Typed contract bars of every segment.
+
+    With ``bars_table`` (a table written by ``contract_eod_load``), the stored
+    bars are read, so segment and date filters prune its partitions and no
+    de-duplication shuffle runs; without it they are derived from the landed lines.
+    """
+    if bars_table is not None:
+        return spark.read.parquet(bars_table).select(*CONTRACT_BAR_COLUMNS)
     return load_contract_bars(read_table(spark, root, "contract_eod"))[0]
 
 
@@ -32,37 +39,49 @@ def contract_eod_load(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/bars").select(*CONTRACT_BAR_COLUMNS)
 
 
-def derivatives_bhavcopy(spark: SparkSession, root: str, segment: str = "FO", start=None, end=None) -> DataFrame:
+def derivatives_bhavcopy(
+    spark: SparkSession, root: str, segment: str = "FO", start=None, end=None, bars_table: str | None = None
+) -> DataFrame:
     dv.segment_code(segment)
-    return dv.segment_bars(contract_bars(spark, root), segment, start, end)
+    return dv.segment_bars(contract_bars(spark, root, bars_table), segment, start, end)
 
 
-def currency_bhavcopy(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return derivatives_bhavcopy(spark, root, "CD", start, end)
+def currency_bhavcopy(
+    spark: SparkSession, root: str, start=None, end=None, bars_table: str | None = None
+) -> DataFrame:
+    return derivatives_bhavcopy(spark, root, "CD", start, end, bars_table)
 
 
-def commodity_bhavcopy(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return derivatives_bhavcopy(spark, root, "CO", start, end)
+def commodity_bhavcopy(
+    spark: SparkSession, root: str, start=None, end=None, bars_table: str | None = None
+) -> DataFrame:
+    return derivatives_bhavcopy(spark, root, "CO", start, end, bars_table)
 
 
-def option_chain_equity(spark: SparkSession, root: str, underlyings=None, start=None, end=None) -> DataFrame:
-    return dv.option_chain_equity(contract_bars(spark, root), underlyings, start, end)
+def option_chain_equity(
+    spark: SparkSession, root: str, underlyings=None, start=None, end=None, bars_table: str | None = None
+) -> DataFrame:
+    return dv.option_chain_equity(contract_bars(spark, root, bars_table), underlyings, start, end)
 
 
-def option_chain_index(spark: SparkSession, root: str, underlyings=None, start=None, end=None) -> DataFrame:
-    return dv.option_chain_index(contract_bars(spark, root), underlyings, start, end)
+def option_chain_index(
+    spark: SparkSession, root: str, underlyings=None, start=None, end=None, bars_table: str | None = None
+) -> DataFrame:
+    return dv.option_chain_index(contract_bars(spark, root, bars_table), underlyings, start, end)
 
 
-def open_interest_by_underlying(spark: SparkSession, root: str) -> DataFrame:
-    return dv.open_interest_by_underlying(contract_bars(spark, root))
+def open_interest_by_underlying(spark: SparkSession, root: str, bars_table: str | None = None) -> DataFrame:
+    return dv.open_interest_by_underlying(contract_bars(spark, root, bars_table))
 
 
-def option_greeks(spark: SparkSession, root: str) -> DataFrame:
-    return _option_greeks(contract_bars(spark, root))
+def option_greeks(spark: SparkSession, root: str, bars_table: str | None = None) -> DataFrame:
+    return _option_greeks(contract_bars(spark, root, bars_table))
 
 
-def market_turnover(spark: SparkSession, root: str) -> DataFrame:
-    return dv.market_turnover(daily_bars(spark, root), contract_bars(spark, root))
+def market_turnover(spark: SparkSession, root: str, daily_table: str | None = None,
+                    contract_table: str | None = None) -> DataFrame:
+    """Turnover per day and segment plus a daily total (tables: stored daily and contract bars)."""
+    return dv.market_turnover(daily_bars(spark, root, daily_table), contract_bars(spark, root, contract_table))
 
 
 # Expected-result queries (DuckDB) stating what the jobs above return.

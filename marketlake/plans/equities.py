@@ -15,8 +15,16 @@ from marketlake.sources.equity import DAILY_BAR_COLUMNS, POSITIONAL_NUMBERS, loa
 from marketlake.sources.masters import securities
 
 
-def daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Clean, deduplicated daily bars straight from the landed equity lines (lazy)."""
+def daily_bars(spark: SparkSession, root: str, bars_table: str | None = None) -> DataFrame:
+    """Clean, deduplicated daily bars.
+
+    With ``bars_table`` (a table written by ``equity_eod_load``), the stored
+    bars are read, so date filters prune its trade_date partitions and no
+    de-duplication shuffle runs; without it they are derived from the landed
+    equity lines.
+    """
+    if bars_table is not None:
+        return spark.read.parquet(bars_table).select(*DAILY_BAR_COLUMNS)
     return load_daily_bars(read_table(spark, root, "equity_eod"))[0]
 
 
@@ -34,34 +42,45 @@ def equity_eod_load(spark: SparkSession, root: str, out: str | None = None) -> D
     return spark.read.parquet(f"{out}/bars").select(*DAILY_BAR_COLUMNS)
 
 
-def price_volume_history(spark: SparkSession, root: str, symbols=None, start=None, end=None) -> DataFrame:
-    return eq.price_volume_history(daily_bars(spark, root), symbols, start, end)
+def price_volume_history(
+    spark: SparkSession, root: str, symbols=None, start=None, end=None, bars_table: str | None = None
+) -> DataFrame:
+    return eq.price_volume_history(daily_bars(spark, root, bars_table), symbols, start, end)
 
 
-def deliverable_positions(spark: SparkSession, root: str, symbols=None, start=None, end=None) -> DataFrame:
-    return eq.deliverable_positions(daily_bars(spark, root), symbols, start, end)
+def deliverable_positions(
+    spark: SparkSession, root: str, symbols=None, start=None, end=None, bars_table: str | None = None
+) -> DataFrame:
+    return eq.deliverable_positions(daily_bars(spark, root, bars_table), symbols, start, end)
 
 
-def top_gainers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return eq.top_gainers(daily_bars(spark, root), k)
+def top_gainers(spark: SparkSession, root: str, k: int = 20, bars_table: str | None = None) -> DataFrame:
+    return eq.top_gainers(daily_bars(spark, root, bars_table), k)
 
 
-def top_losers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return eq.top_losers(daily_bars(spark, root), k)
+def top_losers(spark: SparkSession, root: str, k: int = 20, bars_table: str | None = None) -> DataFrame:
+    return eq.top_losers(daily_bars(spark, root, bars_table), k)
 
 
-def most_active(spark: SparkSession, root: str, by: str = "volume", k: int = 20, index: str | None = None) -> DataFrame:
+def most_active(
+    spark: SparkSession, root: str,
+    by: str = "volume", k: int = 20, index: str | None = None, bars_table: str | None = None,
+) -> DataFrame:
     members = read_table(spark, root, "index_membership") if index is not None else None
-    return eq.most_active(daily_bars(spark, root), by, k, members, index)
+    return eq.most_active(daily_bars(spark, root, bars_table), by, k, members, index)
 
 
-def week52_high_low(spark: SparkSession, root: str, mode: str = "high") -> DataFrame:
-    return eq.week52_high_low(daily_bars(spark, root), mode)
+def week52_high_low(
+    spark: SparkSession, root: str, mode: str = "high", bars_table: str | None = None
+) -> DataFrame:
+    return eq.week52_high_low(daily_bars(spark, root, bars_table), mode)
 
 
-def monthly_settlement_stats(spark: SparkSession, root: str, fin_year: str = "2024-2025") -> DataFrame:
+def monthly_settlement_stats(
+    spark: SparkSession, root: str, fin_year: str = "2024-2025", bars_table: str | None = None
+) -> DataFrame:
     eq.fiscal_year_bounds(fin_year)
-    return eq.monthly_settlement_stats(daily_bars(spark, root), fin_year)
+    return eq.monthly_settlement_stats(daily_bars(spark, root, bars_table), fin_year)
 
 
 def csv_positional_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -15,16 +15,18 @@ def members(spark: SparkSession, root: str) -> DataFrame:
     return index_members(read_table(spark, root, "index_membership"))
 
 
-def index_constituents(spark: SparkSession, root: str, indices=None, start=None, end=None) -> DataFrame:
-    return ix.index_constituents(daily_bars(spark, root), members(spark, root), indices, start, end)
+def index_constituents(spark: SparkSession, root: str, indices=None, start=None, end=None,
+                       bars_table: str | None = None) -> DataFrame:
+    """Members of each index on each day with that day's bar (``bars_table``: stored daily bars)."""
+    return ix.index_constituents(daily_bars(spark, root, bars_table), members(spark, root), indices, start, end)
 
 
-def advances_declines(spark: SparkSession, root: str) -> DataFrame:
-    return ix.advances_declines(index_constituents(spark, root))
+def advances_declines(spark: SparkSession, root: str, bars_table: str | None = None) -> DataFrame:
+    return ix.advances_declines(index_constituents(spark, root, bars_table=bars_table))
 
 
-def index_top_gainers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return ix.index_top_gainers(index_constituents(spark, root), k)
+def index_top_gainers(spark: SparkSession, root: str, k: int = 5, bars_table: str | None = None) -> DataFrame:
+    return ix.index_top_gainers(index_constituents(spark, root, bars_table=bars_table), k)
 
 
 def levels(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +45,9 @@ def total_returns_index(spark: SparkSession, root: str, indices=None, start=None
     return ix.total_returns_index(levels(spark, root), indices, start, end)
 
 
-def vix_history(spark: SparkSession, root: str, start=None, end=None, index: str = ix.DEFAULT_VOLATILITY_INDEX) -> DataFrame:
+def vix_history(
+    spark: SparkSession, root: str, start=None, end=None, index: str = ix.DEFAULT_VOLATILITY_INDEX
+) -> DataFrame:
     return ix.vix_history(levels(spark, root), start, end, index)
 
 
