@@ -12,8 +12,12 @@ from marketlake.session import read_table, run_dir
 from marketlake.sources import xbrl
 
 
-def xbrl_facts(spark: SparkSession, root: str) -> DataFrame:
-    return xbrl.xbrl_facts(read_table(spark, root, "xbrl_docs"))
+def xbrl_facts(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
+    """Facts of every XBRL document; unreadable documents are appended to ``rejects_out`` when given."""
+    docs = read_table(spark, root, "xbrl_docs")
+    if rejects_out is not None:
+        xbrl.xbrl_rejects(docs).write.mode("append").parquet(rejects_out)
+    return xbrl.xbrl_facts(docs)
 
 
 def xbrl_facts_by_tag(spark: SparkSession, root: str) -> DataFrame:

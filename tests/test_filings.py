@@ -93,6 +93,9 @@ def test_filing_jobs(spark):
     assert len([g for g in got if g[0] == "D1"]) == 8
     assert {g[0] for g in got} == {"D1", "D6"}
     assert facts.filter("doc = 'D1'").select("filing_date").first()[0] == dt.date(2024, 5, 2)
+    rejected = tempfile.mkdtemp(prefix="xml-rejects-")
+    assert filings.xbrl_facts(spark, root, rejects_out=f"{rejected}/r").filter("doc = 'D4'").count() == 0
+    assert [(r.record, r.error_class) for r in spark.read.parquet(f"{rejected}/r").collect()] == [("D4", "xml")]
     by_tag = {(r.doc, r.tag): (r.n_facts, [f.attrs.get("contextRef") for f in r.facts])
               for r in filings.xbrl_facts_by_tag(spark, root).collect()}
     assert by_tag[("D1", "Revenue")] == (2, ["D1", "D2"])
