@@ -8,4 +8,13 @@ DataFrame plan; Python runs on executors only where a payload format (ZIP,
 CSV inside ZIP, XML, strict JSON) needs the standard library.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+# The Python that runs on executors (archive, CSV, XML and JSON readers) is
+# shipped inside the pickled functions, so workers need no installed copy of
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
