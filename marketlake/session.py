@@ -44,6 +44,20 @@ def read_stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.withColumns({c: F.from_utc_timestamp(F.col(c).cast("timestamp"), zone) for c in ntz}) if ntz else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the cluster's cores before CPU-heavy Python work.
+
+    Only when the input arrives in fewer partitions than there are cores (a
+    few large files, or one Parquet row group): a table already read in many
+    splits is left as it is, so no shuffle is added at scale. Streams are
+    left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from marketlake.operators.filters import as_list
-from marketlake.session import read_table
+from marketlake.session import read_table, spread
 
 # Largest payload accepted, compressed or not: 50 MiB.
 MAX_PAYLOAD_BYTES = 52428800
@@ -112,7 +112,7 @@ def name_date(path: Column | str, pattern: str, fmt: str) -> Column:
 
 def zip_report_extract(files: DataFrame) -> DataFrame:
     """One row per archive (path ending in .zip, any case): its first file, or error_class 'zip'."""
-    zips = files.filter(F.lower("path").endswith(".zip")).withColumn("_e", first_zip_entry("content"))
+    zips = spread(files.filter(F.lower("path").endswith(".zip"))).withColumn("_e", first_zip_entry("content"))
     ok = F.col("_e.problem").isNull()
     return zips.select(
         "path",
@@ -126,7 +126,7 @@ def unzipped(files: DataFrame) -> DataFrame:
     """Landed files with ``payload`` (the first ZIP entry for .zip paths, else the content),
     ``problem`` ('unreadable', 'empty', 'directories', 'oversize' or null) and ``entry_name``."""
     is_zip = F.lower("path").endswith(".zip")
-    opened = files.withColumn("_e", first_zip_entry(F.when(is_zip, F.col("content"))))
+    opened = spread(files).withColumn("_e", first_zip_entry(F.when(is_zip, F.col("content"))))
     return opened.select(
         *files.columns,
         F.when(is_zip, F.col("_e.entry_name")).alias("entry_name"),
@@ -208,6 +208,7 @@ def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
         F.col("landed_at").cast("timestamp").alias("landed_at"),
         F.col("payload" if has_payload else "content").alias("data"),
     ).filter(F.col("data").isNotNull())
+    src = spread(src)
 
     def parse(batches):
         cols = {"path": [], "landed_at": [], "line_no": [], "header": [], "fields": []}
@@ -247,7 +248,7 @@ def _zip_problem_udf(contents: pd.Series) -> pd.Series:
 def zip_problems(files: DataFrame) -> DataFrame:
     """Archives (paths ending in .zip, any case) with what keeps them from yielding a first file:
     (path, problem) for the bad ones only; the extracted bytes are not returned."""
-    zips = files.filter(F.lower("path").endswith(".zip")).select("path", "content")
+    zips = spread(files.filter(F.lower("path").endswith(".zip")).select("path", "content"))
     checked = zips.withColumn("problem", _zip_problem_udf.asNondeterministic()("content"))
     return checked.filter(F.col("problem").isNotNull()).select("path", "problem")
 

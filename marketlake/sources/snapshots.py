@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.json import json_check
 from marketlake.operators.filters import as_list
+from marketlake.session import spread
 
 
 def captures(snapshots: DataFrame, reports=None) -> DataFrame:
@@ -22,7 +23,7 @@ def captures(snapshots: DataFrame, reports=None) -> DataFrame:
     """
     rs = as_list(reports)
     df = snapshots if rs is None else snapshots.filter(F.col("report").isin(rs))
-    checked = df.withColumn("_chk", json_check("doc"))
+    checked = spread(df).withColumn("_chk", json_check("doc"))
     return checked.select(
         "seq",
         "report",

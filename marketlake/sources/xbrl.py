@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.session import spread
+
 FACT_TYPE = T.StructType(
     [
         T.StructField("doc", T.StringType()),
@@ -137,7 +139,7 @@ def _facts_of(batches):
 
 def parsed_documents(docs: DataFrame) -> DataFrame:
     """Facts and rejects of XBRL documents (doc, content): rejects carry ``error`` and nothing else."""
-    return docs.select("doc", "content").filter(F.col("content").isNotNull()).mapInPandas(_facts_of, FACT_TYPE)
+    return spread(docs.select("doc", "content").filter(F.col("content").isNotNull())).mapInPandas(_facts_of, FACT_TYPE)
 
 
 def xbrl_facts(docs: DataFrame) -> DataFrame:
