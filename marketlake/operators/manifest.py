@@ -25,6 +25,16 @@ def expected_name(day: Column, prefix: str, pattern: str, upper: bool, suffix: s
     return F.concat(F.lit(prefix), F.upper(stamp) if upper else stamp, F.lit(suffix))
 
 
+def report_specs(reports=None) -> list[tuple]:
+    """The file-name specs of the chosen reports (all seven by default); unknown names are an error."""
+    chosen = as_list(reports)
+    if chosen is not None:
+        unknown = sorted(set(chosen) - {r for r, *_ in REPORT_FILES})
+        if unknown:
+            raise ValueError(f"unknown reports {unknown}")
+    return [s for s in REPORT_FILES if chosen is None or s[0] in chosen]
+
+
 def report_manifest(spark: SparkSession, files: DataFrame, start=None, end=None, reports=None) -> DataFrame:
     """One row per calendar date in [start, end] and report: file name, landed flag and path.
 
@@ -32,10 +42,7 @@ def report_manifest(spark: SparkSession, files: DataFrame, start=None, end=None,
     landed when a path ends in '/' plus its exact name; with several such
     paths the latest landing is reported.
     """
-    chosen = as_list(reports)
-    specs = [s for s in REPORT_FILES if chosen is None or s[0] in chosen]
-    if not specs:
-        raise ValueError(f"unknown reports {reports!r}")
+    specs = report_specs(reports)
     if start is None or end is None:
         span = files.agg(F.min(F.to_date("landed_at")).alias("lo"), F.max(F.to_date("landed_at")).alias("hi"))
         lo = F.col("lo") if start is None else F.lit(as_date(start))

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import archive as ar
 from marketlake.operators.manifest import report_manifest as _report_manifest
+from marketlake.operators.manifest import report_specs
 from marketlake.session import run_dir
 from marketlake.sources.landing import landed_files
 
 
 def report_manifest(spark: SparkSession, root: str, start=None, end=None, reports=None) -> DataFrame:
+    report_specs(reports)
     return _report_manifest(spark, landed_files(spark, root), start, end, reports)
 
 

@@ -66,6 +66,7 @@ def most_active(
     spark: SparkSession, root: str,
     by: str = "volume", k: int = 20, index: str | None = None, bars_table: str | None = None,
 ) -> DataFrame:
+    eq.measure_column(by)
     members = read_table(spark, root, "index_membership") if index is not None else None
     return eq.most_active(daily_bars(spark, root, bars_table), by, k, members, index)
 
@@ -73,6 +74,7 @@ def most_active(
 def week52_high_low(
     spark: SparkSession, root: str, mode: str = "high", bars_table: str | None = None
 ) -> DataFrame:
+    eq.check_extreme_mode(mode)
     return eq.week52_high_low(daily_bars(spark, root, bars_table), mode)
 
 
