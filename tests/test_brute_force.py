@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import json
 import os
@@ -122,3 +123,42 @@ def test_xbrl_facts_against_a_dom_walk(spark, sf_mid):
     assert Counter(got) == Counter(expected)
     for doc, facts in expected.items():
         assert got.get(doc, []) == facts, doc
+
+
+def test_intraday_bars(spark, sf_mid, tmp_path):
+    import decimal
+
+    def number(v):
+        return v if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+    seen = set()
+    bars = {}
+    for text, in table(sf_mid, "feed_frames", "SELECT text FROM t WHERE frame_type = 'text' ORDER BY seq"):
+        if text is None or not strict_json(text):
+            continue
+        q = json.loads(text)
+        if not isinstance(q, dict) or not isinstance(q.get("symbol"), str) or number(q.get("ltp")) is None:
+            continue
+        ts, vol = number(q.get("ts")), number(q.get("vol"))
+        if ts is None or ts != int(ts):
+            continue
+        vol = int(vol) if vol is not None and vol == int(vol) else None
+        ltp = decimal.Decimal(repr(q["ltp"])).quantize(decimal.Decimal("0.0001"))
+        key = (q["symbol"], int(ts), ltp, vol)
+        if key in seen:
+            continue
+        seen.add(key)
+        minute = int(ts) // 60000
+        b = bars.setdefault((q["symbol"], minute), [])
+        b.append((int(ts), ltp, vol))
+    expected = {}
+    for (symbol, minute), rows in bars.items():
+        rows.sort(key=lambda r: (r[0], r[1]))
+        vols = [v for _, _, v in rows if v is not None]
+        expected[(symbol, minute)] = (rows[0][1], max(r[1] for r in rows), min(r[1] for r in rows), rows[-1][1],
+                                      sum(vols) if vols else None, len(rows))
+    got = {
+        (r.symbol, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) // 60): (r.open, r.high, r.low, r.close, r.volume, r.quotes)
+        for r in streams.intraday_bars(spark, sf_mid, out=str(tmp_path / "bars")).collect()
+    }
+    assert got == expected
