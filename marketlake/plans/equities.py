@@ -78,6 +78,13 @@ def week52_high_low(
     return eq.week52_high_low(daily_bars(spark, root, bars_table), mode)
 
 
+def delivery_spikes(
+    spark: SparkSession, root: str, multiple: float = 2.0, lookback: int = 20, bars_table: str | None = None
+) -> DataFrame:
+    """Days of unusually high delivery against each security's own recent average."""
+    return eq.delivery_spikes(daily_bars(spark, root, bars_table), multiple, lookback)
+
+
 def monthly_settlement_stats(
     spark: SparkSession, root: str, fin_year: str = "2024-2025", bars_table: str | None = None
 ) -> DataFrame:
@@ -170,6 +177,14 @@ SELECT trade_date, symbol, series, high AS value, previous_extreme FROM (
   FROM ({DAILY_BARS_SQL})
 ) WHERE high IS NOT NULL AND previous_extreme IS NOT NULL AND high > previous_extreme"""
 
+DELIVERY_SPIKES_SQL = f"""
+SELECT trade_date, symbol, series, deliverable_pct, trailing_avg_pct, deliverable_pct / trailing_avg_pct AS ratio FROM (
+  SELECT *, avg(deliverable_pct) OVER w AS trailing_avg_pct, count(*) OVER w AS n FROM (
+    SELECT trade_date, symbol, series, CAST(deliverable_qty AS DOUBLE) * 100 / CAST(volume AS DOUBLE) AS deliverable_pct
+    FROM ({DAILY_BARS_SQL}) WHERE volume > 0 AND deliverable_qty IS NOT NULL)
+  WINDOW w AS (PARTITION BY symbol, series ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+) WHERE n = 20 AND deliverable_pct > trailing_avg_pct * 2.0"""
+
 MONTHLY_SETTLEMENT_STATS_SQL = f"""
 SELECT CAST(date_trunc('month', trade_date) AS DATE) AS month,
   CAST(sum(volume) AS BIGINT) AS traded_qty, CAST(sum(deliverable_qty) AS BIGINT) AS delivered_qty,
