@@ -15,6 +15,9 @@ from marketlake.sources.landing import landed_files
 
 
 def report_manifest(spark: SparkSession, root: str, start=None, end=None, reports=None) -> DataFrame:
+    """Every expected report file per calendar date in [start, end] (default: the landing span),
+    whether it landed and where.
+    """
     report_specs(reports)
     return _report_manifest(spark, landed_files(spark, root), start, end, reports)
 
@@ -22,17 +25,26 @@ def report_manifest(spark: SparkSession, root: str, start=None, end=None, report
 def archive_backfill(
     spark: SparkSession, root: str, requests: Iterable[str] | DataFrame, out: str | None = None
 ) -> DataFrame:
+    """Store the requested days' bhavcopy lines partitioned by trade_date under ``out``; returns rows
+    stored per successful day.
+    """
     out = out or run_dir(spark, "archive_backfill")
     return ar.backfill(spark, landed_files(spark, root, "equity_bhavcopy"), requests, out)
 
 
 def archive_status(spark: SparkSession, root: str, requests: Iterable[str] | DataFrame) -> DataFrame:
+    """One row: how many distinct requests, how many days stored, and the failed requests as the caller
+    spelled them.
+    """
     return ar.status(spark, landed_files(spark, root, "equity_bhavcopy"), requests)
 
 
 def archive_zip_export(
     spark: SparkSession, root: str, requests: Iterable[str] | DataFrame, out: str | None = None
 ) -> DataFrame:
+    """One uncompressed ZIP per month of the successful requested days under ``out``; returns the entry
+    manifest.
+    """
     out = out or run_dir(spark, "archive_zip_export")
     return ar.zip_export(spark, landed_files(spark, root, "equity_bhavcopy"), requests, out)
 

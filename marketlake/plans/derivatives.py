@@ -42,6 +42,7 @@ def contract_eod_load(spark: SparkSession, root: str, out: str | None = None) ->
 def derivatives_bhavcopy(
     spark: SparkSession, root: str, segment: str = "FO", start=None, end=None, bars_table: str | None = None
 ) -> DataFrame:
+    """Contract bars of one segment (FO, CO or CD, or F&O, COMMODITY, CURRENCY) in an optional date range."""
     dv.segment_code(segment)
     return dv.segment_bars(contract_bars(spark, root, bars_table), segment, start, end)
 
@@ -49,32 +50,40 @@ def derivatives_bhavcopy(
 def currency_bhavcopy(
     spark: SparkSession, root: str, start=None, end=None, bars_table: str | None = None
 ) -> DataFrame:
+    """Contract bars of the currency segment (CD)."""
     return derivatives_bhavcopy(spark, root, "CD", start, end, bars_table)
 
 
 def commodity_bhavcopy(
     spark: SparkSession, root: str, start=None, end=None, bars_table: str | None = None
 ) -> DataFrame:
+    """Contract bars of the commodity segment (CO)."""
     return derivatives_bhavcopy(spark, root, "CO", start, end, bars_table)
 
 
 def option_chain_equity(
     spark: SparkSession, root: str, underlyings=None, start=None, end=None, bars_table: str | None = None
 ) -> DataFrame:
+    """Call and put side by side per strike, for every expiry, per underlying and day."""
     return dv.option_chain_equity(contract_bars(spark, root, bars_table), underlyings, start, end)
 
 
 def option_chain_index(
     spark: SparkSession, root: str, underlyings=None, start=None, end=None, bars_table: str | None = None
 ) -> DataFrame:
+    """The option chain of the nearest unexpired expiry per underlying and day."""
     return dv.option_chain_index(contract_bars(spark, root, bars_table), underlyings, start, end)
 
 
 def open_interest_by_underlying(spark: SparkSession, root: str, bars_table: str | None = None) -> DataFrame:
+    """Futures, call and put open interest and the put-call ratio per underlying and day."""
     return dv.open_interest_by_underlying(contract_bars(spark, root, bars_table))
 
 
 def option_greeks(spark: SparkSession, root: str, bars_table: str | None = None) -> DataFrame:
+    """Implied volatility and sensitivities per option contract and day (Black-76 against the same-day
+    future).
+    """
     return _option_greeks(contract_bars(spark, root, bars_table))
 
 

@@ -45,20 +45,24 @@ def equity_eod_load(spark: SparkSession, root: str, out: str | None = None) -> D
 def price_volume_history(
     spark: SparkSession, root: str, symbols=None, start=None, end=None, bars_table: str | None = None
 ) -> DataFrame:
+    """Daily bars of chosen symbols (trimmed, any case) over an inclusive date range, every series."""
     return eq.price_volume_history(daily_bars(spark, root, bars_table), symbols, start, end)
 
 
 def deliverable_positions(
     spark: SparkSession, root: str, symbols=None, start=None, end=None, bars_table: str | None = None
 ) -> DataFrame:
+    """Traded and deliverable quantity with the delivery percentage, for chosen symbols and dates."""
     return eq.deliverable_positions(daily_bars(spark, root, bars_table), symbols, start, end)
 
 
 def top_gainers(spark: SparkSession, root: str, k: int = 20, bars_table: str | None = None) -> DataFrame:
+    """The k largest percentage gainers of each trading day."""
     return eq.top_gainers(daily_bars(spark, root, bars_table), k)
 
 
 def top_losers(spark: SparkSession, root: str, k: int = 20, bars_table: str | None = None) -> DataFrame:
+    """The k largest percentage losers of each trading day."""
     return eq.top_losers(daily_bars(spark, root, bars_table), k)
 
 
@@ -66,6 +70,7 @@ def most_active(
     spark: SparkSession, root: str,
     by: str = "volume", k: int = 20, index: str | None = None, bars_table: str | None = None,
 ) -> DataFrame:
+    """The k most traded securities of each day by volume or value, optionally within one index."""
     eq.measure_column(by)
     members = read_table(spark, root, "index_membership") if index is not None else None
     return eq.most_active(daily_bars(spark, root, bars_table), by, k, members, index)
@@ -74,6 +79,7 @@ def most_active(
 def week52_high_low(
     spark: SparkSession, root: str, mode: str = "high", bars_table: str | None = None
 ) -> DataFrame:
+    """Bars beyond the extreme of the same security's previous 364 days ('high' or 'low')."""
     eq.check_extreme_mode(mode)
     return eq.week52_high_low(daily_bars(spark, root, bars_table), mode)
 
@@ -88,19 +94,23 @@ def delivery_spikes(
 def monthly_settlement_stats(
     spark: SparkSession, root: str, fin_year: str = "2024-2025", bars_table: str | None = None
 ) -> DataFrame:
+    """Monthly traded and delivered quantity and turnover over one fiscal year (April to March)."""
     eq.fiscal_year_bounds(fin_year)
     return eq.monthly_settlement_stats(daily_bars(spark, root, bars_table), fin_year)
 
 
 def csv_positional_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed equity line bound by position: three text fields and ten lenient numbers."""
     return positional_lines(read_table(spark, root, "equity_eod"))
 
 
 def equity_list(spark: SparkSession, root: str) -> DataFrame:
+    """The security master typed: one row per symbol and series."""
     return securities(read_table(spark, root, "security_master"))
 
 
 def deals(spark: SparkSession, root: str) -> DataFrame:
+    """Typed bulk, block and short-selling records (lazy; bad dates left out)."""
     return load_deals(read_table(spark, root, "deals"))[0]
 
 
@@ -118,18 +128,21 @@ def _deals_of(spark, root, deal_type, start, end) -> DataFrame:
 
 
 def bulk_deals(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Bulk deals in an inclusive date range; repeated records stay repeated."""
     return _deals_of(spark, root, "bulk_deals", start, end).select(
         "trade_date", "symbol", "client_name", "side", "quantity", "price"
     )
 
 
 def block_deals(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Block deals in an inclusive date range; repeated records stay repeated."""
     return _deals_of(spark, root, "block_deals", start, end).select(
         "trade_date", "symbol", "client_name", "side", "quantity", "price"
     )
 
 
 def short_selling(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Reported short sales in an inclusive date range."""
     return _deals_of(spark, root, "short_selling", start, end).select("trade_date", "symbol", "quantity")
 
 

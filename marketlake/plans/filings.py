@@ -21,14 +21,17 @@ def xbrl_facts(spark: SparkSession, root: str, rejects_out: str | None = None) -
 
 
 def xbrl_facts_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's facts grouped by tag, in document order with duplicates."""
     return xbrl.facts_by_tag(xbrl_facts(spark, root))
 
 
 def financial_results(spark: SparkSession, root: str, symbols=None, start=None, end=None, period=None) -> DataFrame:
+    """Filing metadata of chosen symbols, an inclusive filing-date range and a period (any case)."""
     return fl.financial_results(read_table(spark, root, "filings"), symbols, start, end, period)
 
 
 def trusted_link_filter(spark: SparkSession, root: str, domains=DEFAULT_TRUSTED_DOMAINS) -> DataFrame:
+    """Every filing's link with whether it is trusted and the first failing check."""
     return fl.trusted_link_filter(read_table(spark, root, "filings"), domains)
 
 

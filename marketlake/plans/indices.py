@@ -12,6 +12,7 @@ from marketlake.sources.masters import index_daily, index_members
 
 
 def members(spark: SparkSession, root: str) -> DataFrame:
+    """Index membership intervals (valid_to exclusive, null while current)."""
     return index_members(read_table(spark, root, "index_membership"))
 
 
@@ -22,32 +23,39 @@ def index_constituents(spark: SparkSession, root: str, indices=None, start=None,
 
 
 def advances_declines(spark: SparkSession, root: str, bars_table: str | None = None) -> DataFrame:
+    """Members closing above, below and at their previous close, per index and day."""
     return ix.advances_declines(index_constituents(spark, root, bars_table=bars_table))
 
 
 def index_top_gainers(spark: SparkSession, root: str, k: int = 5, bars_table: str | None = None) -> DataFrame:
+    """The k largest percentage gainers among each index's members per day."""
     return ix.index_top_gainers(index_constituents(spark, root, bars_table=bars_table), k)
 
 
 def levels(spark: SparkSession, root: str) -> DataFrame:
+    """Published index levels typed (dates parsed, values to four decimals)."""
     return index_daily(read_table(spark, root, "index_levels"))
 
 
 def index_history(spark: SparkSession, root: str, indices=None, start=None, end=None) -> DataFrame:
+    """Daily open, high, low, close and volume of chosen indices over a date range."""
     return ix.index_history(levels(spark, root), indices, start, end)
 
 
 def index_yield(spark: SparkSession, root: str, indices=None, start=None, end=None) -> DataFrame:
+    """Published P/E, P/B and dividend yield of chosen indices over a date range."""
     return ix.index_yield(levels(spark, root), indices, start, end)
 
 
 def total_returns_index(spark: SparkSession, root: str, indices=None, start=None, end=None) -> DataFrame:
+    """Published total-return level of chosen indices over a date range."""
     return ix.total_returns_index(levels(spark, root), indices, start, end)
 
 
 def vix_history(
     spark: SparkSession, root: str, start=None, end=None, index: str = ix.DEFAULT_VOLATILITY_INDEX
 ) -> DataFrame:
+    """Daily open, high, low and close of the volatility index over a date range."""
     return ix.vix_history(levels(spark, root), start, end, index)
 
 

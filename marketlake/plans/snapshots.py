@@ -16,6 +16,7 @@ from marketlake.sources.snapshots import json_document_scan as _json_document_sc
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The captured documents table."""
     return read_table(spark, root, "snapshots")
 
 
@@ -26,77 +27,95 @@ def _keep_rejects(spark: SparkSession, root: str, report: str, rejects_out: str
 
 
 def json_document_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every capture's validity, top-level type and size."""
     return _json_document_scan(snapshots(spark, root))
 
 
 def json_typed_scan(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
+    """Market-status captures unwrapped into typed records, one per market entry."""
     _keep_rejects(spark, root, "market_status", rejects_out)
     return sn.market_status_records(snapshots(spark, root))
 
 
 def market_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Latest known status of each market segment as of a time."""
     return sn.market_status(snapshots(spark, root), as_of)
 
 
 def equity_quote(spark: SparkSession, root: str, symbols=None, as_of=None, rejects_out: str | None = None) -> DataFrame:
+    """Latest quote per symbol as of a time, from the first element of the response."""
     _keep_rejects(spark, root, "equity_quote", rejects_out)
     return sn.equity_quote(snapshots(spark, root), symbols, as_of)
 
 
 def all_indices(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Current value of every index as of a time."""
     return sn.all_indices(snapshots(spark, root), as_of)
 
 
 def live_currency_market(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Latest captured price per currency contract as of a time."""
     return sn.live_currency_market(snapshots(spark, root), as_of)
 
 
 def live_commodities_market(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Latest captured price per commodity contract as of a time, with its capture's market status."""
     return sn.live_commodities_market(snapshots(spark, root), as_of)
 
 
 def asm_stocks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The long-term additional-surveillance list of the latest capture as of a time."""
     return sn.asm_stocks(snapshots(spark, root), as_of)
 
 
 def gsm_stocks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The graded-surveillance list of the latest capture as of a time."""
     return sn.gsm_stocks(snapshots(spark, root), as_of)
 
 
 def slb_eligible(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Securities eligible for lending in the latest capture as of a time."""
     return sn.slb_eligible(snapshots(spark, root), as_of)
 
 
 def slb_series_master(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Lending series available in the latest capture as of a time."""
     return sn.slb_series_master(snapshots(spark, root), as_of)
 
 
 def slb_open_positions(spark: SparkSession, root: str, series: str | None = None, as_of=None) -> DataFrame:
+    """Open lending positions of one series (or every series) from its latest capture."""
     return sn.slb_open_positions(snapshots(spark, root), series, as_of)
 
 
 def trading_holidays(spark: SparkSession, root: str, segment: str = "CBM") -> DataFrame:
+    """Holidays of one segment from the latest valid holiday calendar."""
     return sn.trading_holidays(snapshots(spark, root), segment)
 
 
 def fii_dii_activity(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
+    """Institutional buy, sell and net values per date and category, numbers strictly validated."""
     _keep_rejects(spark, root, "fii_dii", rejects_out)
     return sn.fii_dii_activity(snapshots(spark, root))
 
 
 def validate_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Every institutional value with its number and whether it is valid."""
     return sn.validate_numbers(snapshots(spark, root))
 
 
 def corporate_actions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Distinct corporate actions with an ex-date on or after ``as_of`` (all dated ones by default)."""
     return sn.corporate_actions(snapshots(spark, root), as_of)
 
 
 def insider_trades(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Distinct insider-trading disclosures in an inclusive date range."""
     return sn.insider_trades(snapshots(spark, root), start, end)
 
 
 def mcx_bhavcopy(spark: SparkSession, root: str, instrument: str = "ALL", rejects_out: str | None = None) -> DataFrame:
+    """Commodity-exchange end-of-day rows from accepted envelopes, optionally of one instrument."""
     _keep_rejects(spark, root, "mcx_bhavcopy", rejects_out)
     return sn.mcx_bhavcopy(snapshots(spark, root), instrument)
 

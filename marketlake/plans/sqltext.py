@@ -20,28 +20,34 @@ DATE_FORMATS = ("%d-%m-%Y", "%Y-%m-%d", "%d%m%Y", "%Y%m%d", "%d-%b-%Y", "%d%b%Y"
 
 
 def ws_trim(e: str) -> str:
+    """Remove leading and trailing Unicode white space."""
     return f"regexp_replace({e}, '^{WS}+|{WS}+$', '', 'g')"
 
 
 def clean_text(e: str) -> str:
+    """Trimmed text, null when empty."""
     return f"nullif({ws_trim(e)}, '')"
 
 
 def number_text(e: str) -> str:
+    """Trimmed text without grouping commas when it is a plain decimal number, else null."""
     t = ws_trim(f"replace({e}, ',', '')")
     return f"(CASE WHEN regexp_full_match({t}, '{PLAIN_NUMBER}') THEN {t} END)"
 
 
 def clean_number(e: str, type_: str = "DECIMAL(20,4)") -> str:
+    """A lenient number of the given type."""
     return f"TRY_CAST({number_text(e)} AS {type_})"
 
 
 def whole_number(e: str) -> str:
+    """A lenient whole number ('100.0' is 100, a fraction is null)."""
     d = f"TRY_CAST({number_text(e)} AS DECIMAL(38,4))"
     return f"(CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END)"
 
 
 def parse_date(e: str, formats=DATE_FORMATS) -> str:
+    """The first of the date formats that gives a real date in 1900-2100."""
     t = f"translate({ws_trim(e)}, '/\\', '--')"
     parts = []
     for f in formats:
