@@ -4,8 +4,10 @@ Loaders turn landed end-of-day files, JSON captures, XBRL filings and live
 feed frames into typed tables; operators answer market questions (rankings,
 breadth, 52-week extremes, option chains, surveillance lists, filing facts,
 live boards) for every symbol and date at once. Everything is a lazy Spark
-DataFrame plan; Python runs on executors only where a payload format (ZIP,
-CSV inside ZIP, XML, strict JSON) needs the standard library.
+DataFrame plan; Python runs on executors, in Arrow batches, only where a
+payload format needs the standard library (ZIP, CSV inside ZIP, XML, strict
+whole-text JSON), to write monthly ZIP bundles, and to solve for implied
+volatility.
 """
 
 import sys
