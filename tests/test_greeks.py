@@ -62,3 +62,16 @@ def test_implied_volatility_round_trip_and_parity(spark):
         assert call.delta - put.delta == pytest.approx(disc, abs=5e-3)
         assert call.gamma == pytest.approx(put.gamma, rel=1e-2)
     assert got[(90.0, "CE")].delta > got[(100.0, "CE")].delta > got[(110.0, "CE")].delta
+
+
+def test_sensitivities_are_in_range_on_the_test_tables(spark, sf_mid):
+    g = derivatives.option_greeks(spark, sf_mid)
+    bad = g.filter(
+        "implied_vol is not null and not ("
+        "  implied_vol > 0 and gamma >= 0 and vega >= 0"
+        "  and ((option_type = 'CE' and delta between 0 and 1) or (option_type = 'PE' and delta between -1 and 0)))"
+    )
+    assert bad.count() == 0
+    assert g.filter("implied_vol is not null").count() > 0
+    # One row per option contract and day.
+    assert g.count() == g.select("trade_date", "symbol", "instrument", "expiry", "strike", "option_type").distinct().count()
