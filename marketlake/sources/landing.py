@@ -99,6 +99,40 @@ def landed_files(spark: SparkSession, root: str, reports=None) -> DataFrame:
     return df if rs is None else df.filter(F.col("report").isin(rs))
 
 
+# File-name patterns of the daily reports, used to tell which report a landed file carries.
+REPORT_NAME_PATTERNS = (
+    ("equity_bhavcopy", r"^BhavCopy_NSE_CM_0_0_0_\d{8}_F_0000\.csv\.zip$"),
+    ("fo_ban", r"^fo_secban_\d{8}\.csv$"),
+    ("participant_volume", r"^fao_participant_vol_\d{8}\.csv$"),
+    ("oi_limits", r"^oi_cli_limit_\d{2}-[A-Za-z]{3}-\d{4}\.lst$"),
+    ("span_margins", r"^nsccl\.\d{8}\.i1\.zip$"),
+    ("fii_stats", r"^fii_stats_\d{2}-[A-Za-z]{3}-\d{4}\.xls$"),
+    ("slb_bhavcopy", r"^SLBM_BC_\d{8}\.DAT$"),
+)
+
+
+def scan_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed-files table read straight from a landing folder (all sub-folders).
+
+    Gives (path, report, landed_at, length, content) like the landed_files
+    table: the report is told from the file name (null for other files) and
+    landed_at is the file's modification time. Spark lists and reads the
+    files in parallel; filters on report or path run before any content is used.
+    """
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    name = file_name("path")
+    report = F.lit(None).cast("string")
+    for r, pattern in reversed(REPORT_NAME_PATTERNS):
+        report = F.when(name.rlike(pattern), F.lit(r)).otherwise(report)
+    return raw.select(
+        "path",
+        report.alias("report"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("length").cast("bigint").alias("length"),
+        "content",
+    )
+
+
 def file_name(path: Column | str = "path") -> Column:
     """The last component of a path."""
     col = F.col(path) if isinstance(path, str) else path

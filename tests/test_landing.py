@@ -180,3 +180,29 @@ def test_manifest_marks_landed_files(spark):
     assert rows[("fii_stats", dt.date(2024, 1, 3))] == ("fii_stats_03-Jan-2024.xls", False)
     with pytest.raises(ValueError):
         archive.report_manifest(spark, root, "2024-01-02", "2024-01-03", reports=["nothing"])
+
+
+def test_scan_a_landing_folder(spark):
+    from marketlake.sources import landing as ld
+
+    folder = tempfile.mkdtemp(prefix="landing-folder-")
+    os.makedirs(os.path.join(folder, "cm", "2024"))
+    with open(os.path.join(folder, "cm", "2024", "BhavCopy_NSE_CM_0_0_0_20240102_F_0000.csv.zip"), "wb") as f:
+        f.write(make_zip([("b.csv", bhav("2024-01-02", [("AAA", "EQ", 110, 100)]))]))
+    with open(os.path.join(folder, "fo_secban_02012024.csv"), "wb") as f:
+        f.write(b"title\n1,XYZ\n")
+    with open(os.path.join(folder, "notes.txt"), "wb") as f:
+        f.write(b"not a report")
+    files = ld.scan_landing_folder(spark, folder)
+    reports = sorted((r.path.rsplit("/", 1)[-1], r.report, r.length) for r in files.select("path", "report", "length").collect())
+    assert [(n, r) for n, r, _ in reports] == [
+        ("BhavCopy_NSE_CM_0_0_0_20240102_F_0000.csv.zip", "equity_bhavcopy"),
+        ("fo_secban_02012024.csv", "fo_ban"),
+        ("notes.txt", None),
+    ]
+    from marketlake.sources import reports as rp
+
+    bars = rp.equity_bhavcopy(files.filter("report = 'equity_bhavcopy'")).collect()
+    assert [(b.symbol, float(b.close)) for b in bars] == [("AAA", 110.0)]
+    bans = rp.fo_ban_history(files.filter("report = 'fo_ban'")).collect()
+    assert [(str(b.trade_date), b.symbol) for b in bans] == [("2024-01-02", "XYZ")]
