@@ -206,3 +206,10 @@ def test_scan_a_landing_folder(spark):
     assert [(b.symbol, float(b.close)) for b in bars] == [("AAA", 110.0)]
     bans = rp.fo_ban_history(files.filter("report = 'fo_ban'")).collect()
     assert [(str(b.trade_date), b.symbol) for b in bans] == [("2024-01-02", "XYZ")]
+
+
+def test_limit_lines_read_with_a_schema(spark):
+    root = landed_root(spark, [("landing/fo/oi_cli_limit_02-JAN-2024.lst", "oi_limits", b"02-JAN-2024,AAA,10,20\n02-JAN-2024,BBB,x,5\n", None)])
+    rows = [(r.line_no, r.symbol, r.limit_a, r.limit_b) for r in
+            landing.oi_client_limits(spark, root, "day string, symbol string, limit_a bigint, limit_b bigint").orderBy("line_no").collect()]
+    assert rows == [(1, "AAA", 10, 20), (2, "BBB", None, 5)]
