@@ -69,13 +69,18 @@ def shared_dir(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``. When the session has none and runs in
     local mode, a folder is created for it; a cluster must name one.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions expose no context; only the setting can name the folder.
+        sc = None
+    d = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if d:
         return d.removeprefix("file:")
-    if not spark.sparkContext.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     d = tempfile.mkdtemp(prefix="marketlake-")
-    spark.sparkContext.setCheckpointDir(d)
+    sc.setCheckpointDir(d)
     return d
 
 
