@@ -13,8 +13,10 @@ import zipfile
 from collections import Counter
 
 import duckdb
+import pytest
 
 from marketlake.plans import filings, landing, streams
+from tests.conftest import data_root
 
 
 def table(root: str, name: str, sql: str = "SELECT * FROM t"):
@@ -40,14 +42,16 @@ def strict_json(text: str) -> bool:
         return False
 
 
-def test_frame_kinds(spark, sf_mid, tmp_path):
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_frame_kinds(spark, copy, tmp_path):
+    root = os.path.join(data_root(), copy)
     expected = {}
-    for seq, frame_type, text in table(sf_mid, "feed_frames", "SELECT seq, frame_type, text FROM t"):
+    for seq, frame_type, text in table(root, "feed_frames", "SELECT seq, frame_type, text FROM t"):
         if frame_type == "text":
             expected[seq] = "json" if text is not None and strict_json(text) else "text"
         elif frame_type == "binary":
             expected[seq] = "binary"
-    got = {r.seq: r.kind for r in streams.stream_decode_frames(spark, sf_mid, out=str(tmp_path / "d")).collect()}
+    got = {r.seq: r.kind for r in streams.stream_decode_frames(spark, root, out=str(tmp_path / "d")).collect()}
     assert got == expected
 
 
@@ -62,10 +66,12 @@ def first_file(data: bytes):
     return None
 
 
-def test_landed_equity_files(spark, sf_mid):
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_landed_equity_files(spark, copy):
+    root = os.path.join(data_root(), copy)
     best = {}
     cells = 0
-    for path, landed_at, content in table(sf_mid, "landed_files", "SELECT path, landed_at, content FROM t WHERE report = 'equity_bhavcopy'"):
+    for path, landed_at, content in table(root, "landed_files", "SELECT path, landed_at, content FROM t WHERE report = 'equity_bhavcopy'"):
         data = first_file(bytes(content))
         if data is None:
             continue
@@ -80,11 +86,11 @@ def test_landed_equity_files(spark, sf_mid):
             key = (rec.get("traddt"), rec.get("tckrsymb"), rec.get("sctysrs"))
             if key[0] and key[1] and (key not in best or best[key][0] < (landed_at, path)):
                 best[key] = ((landed_at, path), rec.get("clspric"))
-    bars = {(str(r.trade_date), r.symbol, r.series): r.close for r in landing.equity_bhavcopy(spark, sf_mid).collect()}
+    bars = {(str(r.trade_date), r.symbol, r.series): r.close for r in landing.equity_bhavcopy(spark, root).collect()}
     assert set(bars) == set(best)
     for k, (_, close) in best.items():
         assert (bars[k] is None and close in (None, "")) or float(bars[k]) == float(close)
-    long = landing.csv_report_scan(spark, sf_mid, reports="equity_bhavcopy").count()
+    long = landing.csv_report_scan(spark, root, reports="equity_bhavcopy").count()
     assert long == cells
 
 
@@ -105,9 +111,11 @@ def minidom_facts(data: bytes):
     return out
 
 
-def test_xbrl_facts_against_a_dom_walk(spark, sf_mid):
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_xbrl_facts_against_a_dom_walk(spark, copy):
+    root = os.path.join(data_root(), copy)
     expected = {}
-    for doc, content in table(sf_mid, "xbrl_docs", "SELECT doc, content FROM t"):
+    for doc, content in table(root, "xbrl_docs", "SELECT doc, content FROM t"):
         data = bytes(content)
         try:
             data.decode("utf-8")
@@ -118,14 +126,16 @@ def test_xbrl_facts_against_a_dom_walk(spark, sf_mid):
             continue
         expected[doc] = minidom_facts(data)
     got = {}
-    for r in filings.xbrl_facts(spark, sf_mid).orderBy("doc", "ordinal").collect():
+    for r in filings.xbrl_facts(spark, root).orderBy("doc", "ordinal").collect():
         got.setdefault(r.doc, []).append((r.tag, r.value, dict(r.attrs)))
     assert Counter(got) == Counter(expected)
     for doc, facts in expected.items():
         assert got.get(doc, []) == facts, doc
 
 
-def test_intraday_bars(spark, sf_mid, tmp_path):
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_intraday_bars(spark, copy, tmp_path):
+    root = os.path.join(data_root(), copy)
     import decimal
 
     def number(v):
@@ -133,7 +143,7 @@ def test_intraday_bars(spark, sf_mid, tmp_path):
 
     seen = set()
     bars = {}
-    for text, in table(sf_mid, "feed_frames", "SELECT text FROM t WHERE frame_type = 'text' ORDER BY seq"):
+    for text, in table(root, "feed_frames", "SELECT text FROM t WHERE frame_type = 'text' ORDER BY seq"):
         if text is None or not strict_json(text):
             continue
         q = json.loads(text)
@@ -159,6 +169,6 @@ def test_intraday_bars(spark, sf_mid, tmp_path):
                                       sum(vols) if vols else None, len(rows))
     got = {
         (r.symbol, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) // 60): (r.open, r.high, r.low, r.close, r.volume, r.quotes)
-        for r in streams.intraday_bars(spark, sf_mid, out=str(tmp_path / "bars")).collect()
+        for r in streams.intraday_bars(spark, root, out=str(tmp_path / "bars")).collect()
     }
     assert got == expected
