@@ -68,3 +68,14 @@ def test_quotes_as_of_a_time(spark, sf_mid):
     )
     assert sql != snapshots.MARKET_STATUS_SQL
     assert_same(df, sf_mid, sql)
+
+
+def test_quotes_and_lending_positions_for_chosen_keys(spark, sf_mid):
+    keys = [r[0] for r in duck(sf_mid).execute(
+        "SELECT DISTINCT request_key FROM snapshots WHERE report = 'equity_quote' ORDER BY 1 LIMIT 2").fetchall()]
+    df = snapshots.equity_quote(spark, sf_mid, symbols=keys)
+    quoted = ", ".join(f"'{k}'" for k in keys)
+    assert_same(df, sf_mid, f"SELECT * FROM ({snapshots.EQUITY_QUOTE_SQL}) WHERE symbol IN ({quoted})")
+    one = snapshots.slb_open_positions(spark, sf_mid, series="JAN24")
+    assert_same(one, sf_mid, f"SELECT * FROM ({snapshots.SLB_OPEN_POSITIONS_SQL}) WHERE series = 'JAN24'")
+    assert one.count() > 0
