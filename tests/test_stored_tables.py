@@ -29,3 +29,7 @@ def test_jobs_over_stored_bars(spark, sf_small, tmp_path):
     p = plan(pruned)
     partition_filters = [line for line in p.splitlines() if line.startswith("PartitionFilters")]
     assert partition_filters and "segment" in partition_filters[0] and "trade_date" in partition_filters[0]
+    history = equities.price_volume_history(spark, sf_small, None, "2024-02-01", "2024-02-29", bars_table=f"{daily}/bars")
+    day_filters = [line for line in plan(history).splitlines() if line.startswith("PartitionFilters")]
+    assert day_filters and "trade_date" in day_filters[0]
+    assert "Window" not in plan(history)
