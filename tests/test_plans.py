@@ -50,3 +50,11 @@ def test_documents_are_checked_once(spark, sf_small):
     p = plan(snapshots.market_status(spark, sf_small))
     assert "EqualTo(report,market_status)" in p
     assert p.count("ArrowEvalPython (") == 1
+
+
+def test_frames_are_checked_once(spark, sf_small):
+    from marketlake.session import read_table
+    from marketlake.streaming.frames import decode_frames, live_board
+
+    p = plan(live_board(decode_frames(read_table(spark, sf_small, "feed_frames"))))
+    assert p.count("ArrowEvalPython (") == 1
