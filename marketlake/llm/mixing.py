@@ -162,16 +162,18 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A document of which the mix takes a part has a last row with the first
     words of that part only, joined by one space. doc_id must be unique.
     """
-    taken = mix_sources(docs, **options).where("taken > 0").select("doc_id", "size", "taken")
-    rest = F.least("size", F.col("taken") - (F.col("turn") - 1) * F.col("size"))
+    taken = mix_sources(docs, **options).where("taken > 0")
+    taken = taken.select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    turns = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("_taken") / F.col("_size")))
     words = F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "")
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("rest").cast("int")), " ")
-    mixed = (
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("_rest").cast("int")), " ")
+    return (
         docs.join(taken, "doc_id")
-        .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
-        .withColumn("rest", rest)
+        .withColumn("_turn", F.explode(turns))
+        .withColumn("_rest", F.col("_taken") - (F.col("_turn") - 1) * F.col("_size"))
+        .withColumn("text", F.when(F.col("_rest") < F.col("_size"), cut).otherwise(F.col("text")))
+        .select(docs.columns)
     )
-    return mixed.withColumn("text", F.when(F.col("rest") < F.col("size"), cut).otherwise(F.col("text"))).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from operator import add
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -33,38 +35,51 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordIds(dict):
     """Token ids of words (bytes) as little-endian 32-bit numbers, remembered up to ``limit`` words at a time.
 
-    Valid for tokenizers that never join tokens across white space and ignore
-    case. New words are encoded together, with a mark between them, which costs
-    a fraction of encoding them one by one.
+    Valid for tokenizers that mark the ends of words, never join tokens across
+    white space and ignore case. New words are encoded together, which costs a
+    fraction of encoding them one by one.
     """
 
     limit = 500_000
-    mark = "|"
+    word_end = "</w>"
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.mark_id = self.ids(self.mark)[0]
+        self.stems: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for t, i in vocabulary.items() if t.endswith(self.word_end)]] = True
 
-    def ids(self, words: str) -> list[int]:
-        return self.tokenizer.encode(words, add_special_tokens=False).ids
+    def ids(self, words: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([words], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: set[bytes]) -> None:
         new = words.difference(self)
         if len(self) + len(new) > self.limit:
             self.clear()
+            self.stems.clear()
             new = words
-        # A full stop or comma after a letter or digit is always a token of its own.
-        ends = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
-        stems = {w[:-1] for w in ends} | {b".", b","}
-        plain = [w for w in (new - ends) | (stems - self.keys()) if b"|" not in w]
-        if plain:
-            ids = np.array(self.ids(f" {self.mark} ".join(w.decode() for w in plain)), "<u4")
-            parts = np.split(ids, np.nonzero(ids == self.mark_id)[0])
-            self.update((w, (p[1:] if i else p).tobytes()) for i, (w, p) in enumerate(zip(plain, parts)))
-        for w in (new - ends) | stems:
-            if b"|" in w:
-                self[w] = np.array(self.ids(w.decode()), "<u4").tobytes()
-        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in ends)
+        # Letters followed by punctuation are one word of the tokenizer's and then another.
+        split, heads, tails = [], [], []
+        for w in new:
+            t = w.decode()
+            stem = t.rstrip(punctuation)
+            if stem.isalpha():
+                split.append(w)
+                heads.append(stem)
+                tails.append(t[len(stem) :])
+            else:
+                self[w] = self.ids(t).tobytes()
+        stems = list(set(heads).difference(self.stems))
+        # The end of a word tells where the next begins.
+        ids = self.ids(" ".join(stems))
+        cuts = (4 * (np.nonzero(self.ends[ids])[0] + 1)).tolist()
+        data = ids.tobytes()
+        self.stems.update((t, data[i:j]) for t, i, j in zip(stems, [0, *cuts], cuts, strict=False))
+        for tail in set(tails).difference(self.tails):
+            self.tails[tail] = self.ids(tail).tobytes()
+        self.update(zip(split, map(add, map(self.stems.get, heads), map(self.tails.get, tails))))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -79,8 +94,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
         known = WordIds(definition)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 1024):
+                some = batch.slice(at, 1024)
                 # Names of special tokens are told from other text by their case.
                 texts = [x.as_py() for x in some.column("data")]
                 words = [(x if b"<|" in x else x.lower()).split() for x in texts]

@@ -85,8 +85,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    per_class: int = 8000,
-    max_features: int = 4000,
+    per_class: int = 3000,
+    max_features: int = 1000,
     fairness: float = 10.0,
 ) -> ToxicityModel | None:
     """Fit the classifier on a bounded sample of ``labels`` (doc_id, toxic 0 or 1).
@@ -116,7 +116,7 @@ def fit_toxicity(
     names = [r["feature"] for r in telling.select("feature").collect()]
     known = F.lit(names) if names else F.array().cast("array<string>")
     kept = [F.array_intersect(c, known).alias(c) for c in ("features", "swapped")]
-    rows = sample.select("toxic", *kept).orderBy("doc_id").collect()
+    rows = sorted(sample.select("doc_id", "toxic", *kept).collect())
     overall = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     number = {f: i for i, f in enumerate(names)}
     x = _matrix([r["features"] for r in rows], number)
