@@ -40,7 +40,7 @@ class WordIds(dict):
     fraction of encoding them one by one.
     """
 
-    limit = 500_000
+    limit = 1_000_000
     word_end = "</w>"
 
     def __init__(self, tokenizer: str):
