@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.dates import parse_date
-from marketlake.sources.common import latest_per_key, write_partitioned
+from marketlake.sources.common import latest_per_key, read_written, write_partitioned
 from marketlake.sources.landing import csv_records, file_name, first_entry, unzipped
 from marketlake.sources.reports import bhavcopy_lines
 
@@ -63,13 +63,17 @@ def archived_days(files: DataFrame, requests: DataFrame, extract: bool = True) -
 
 
 def stored_lines(days: DataFrame) -> DataFrame:
-    """Typed data lines of the successful days, keyed by the day the file is named for."""
+    """Typed data lines of the successful days, keyed by the day the file is named for.
+
+    A day whose file has no data lines gives one row without a line number, so
+    that storing it replaces what an earlier landing stored for the day.
+    """
     ok = days.filter(F.col("problem").isNull())
     lines = bhavcopy_lines(ok.select("path", "landed_at", "payload"))
     by_path = ok.select("path", F.col("trade_date").alias("file_date"))
     return (
         lines.withColumnRenamed("trade_date", "reported_date")
-        .join(by_path, "path")
+        .join(by_path, "path", "right")
         .withColumnRenamed("file_date", "trade_date")
     )
 
@@ -83,9 +87,10 @@ def backfill(spark: SparkSession, files: DataFrame, requests: Iterable[str] | Da
     whose file has a header only stores nothing and counts 0).
     """
     days = archived_days(files, requests_frame(spark, requests))
-    write_partitioned(stored_lines(days), out, ["trade_date"])
+    lines = stored_lines(days)
+    write_partitioned(lines, out, ["trade_date"])
     ok = days.filter(F.col("problem").isNull()).select("trade_date")
-    stored = spark.read.parquet(out).groupBy("trade_date").agg(F.count(F.lit(1)).alias("n"))
+    stored = read_written(lines, out).groupBy("trade_date").agg(F.count("line_no").alias("n"))
     return ok.join(stored, "trade_date", "left").select(
         "trade_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_stored")
     )

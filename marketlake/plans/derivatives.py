@@ -9,7 +9,7 @@ from marketlake.operators.greeks import option_greeks as _option_greeks
 from marketlake.plans import sqltext
 from marketlake.plans.equities import daily_bars
 from marketlake.session import read_table, run_dir
-from marketlake.sources.common import write_partitioned
+from marketlake.sources.common import append_new, read_written, write_partitioned
 from marketlake.sources.contracts import CONTRACT_BAR_COLUMNS, load_contract_bars
 
 
@@ -35,8 +35,8 @@ def contract_eod_load(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or run_dir(spark, "contract_eod_load")
     bars, rejects = load_contract_bars(read_table(spark, root, "contract_eod"))
     write_partitioned(bars, f"{out}/bars", ["segment", "trade_date"])
-    rejects.write.mode("append").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/bars").select(*CONTRACT_BAR_COLUMNS)
+    append_new(rejects, f"{out}/rejects")
+    return read_written(bars, f"{out}/bars").select(*CONTRACT_BAR_COLUMNS)
 
 
 def derivatives_bhavcopy(

@@ -9,7 +9,7 @@ from marketlake.operators import equities as eq
 from marketlake.operators.filters import in_range
 from marketlake.plans import sqltext
 from marketlake.session import read_table, run_dir
-from marketlake.sources.common import write_partitioned
+from marketlake.sources.common import append_new, read_written, write_partitioned
 from marketlake.sources.deals import DEAL_COLUMNS, load_deals
 from marketlake.sources.equity import DAILY_BAR_COLUMNS, POSITIONAL_NUMBERS, load_daily_bars, positional_lines
 from marketlake.sources.masters import securities
@@ -38,8 +38,8 @@ def equity_eod_load(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or run_dir(spark, "equity_eod_load")
     bars, rejects = load_daily_bars(read_table(spark, root, "equity_eod"))
     write_partitioned(bars, f"{out}/bars", ["trade_date"])
-    rejects.write.mode("append").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/bars").select(*DAILY_BAR_COLUMNS)
+    append_new(rejects, f"{out}/rejects")
+    return read_written(bars, f"{out}/bars").select(*DAILY_BAR_COLUMNS)
 
 
 def price_volume_history(
@@ -119,8 +119,8 @@ def deals_load(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     out = out or run_dir(spark, "deals_load")
     typed, rejects = load_deals(read_table(spark, root, "deals"))
     write_partitioned(typed, f"{out}/deals", ["trade_date"])
-    rejects.write.mode("append").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/deals").select(*DEAL_COLUMNS)
+    append_new(rejects, f"{out}/rejects")
+    return read_written(typed, f"{out}/deals").select(*DEAL_COLUMNS)
 
 
 def _deals_of(spark, root, deal_type, start, end) -> DataFrame:

@@ -10,19 +10,20 @@ from marketlake.operators import filings as fl
 from marketlake.plans import sqltext
 from marketlake.session import read_table, run_dir
 from marketlake.sources import xbrl
+from marketlake.sources.common import append_new
 
 
 def xbrl_facts(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
-    """Facts of every XBRL document; unreadable documents are appended to ``rejects_out`` when given."""
+    """Facts of every XBRL document; unreadable documents are appended to ``rejects_out``,
+    by default a table in the run's folder."""
     docs = read_table(spark, root, "xbrl_docs")
-    if rejects_out is not None:
-        xbrl.xbrl_rejects(docs).write.mode("append").parquet(rejects_out)
+    append_new(xbrl.xbrl_rejects(docs), rejects_out or run_dir(spark, "xbrl_facts") + "/rejects")
     return xbrl.xbrl_facts(docs)
 
 
 def xbrl_facts_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """Each document's facts grouped by tag, in document order with duplicates."""
-    return xbrl.facts_by_tag(xbrl_facts(spark, root))
+    return xbrl.facts_by_tag(xbrl.xbrl_facts(read_table(spark, root, "xbrl_docs")))
 
 
 def financial_results(spark: SparkSession, root: str, symbols=None, start=None, end=None, period=None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs over captured exchange documents (JSON snapshots), answered as of a time.
 
-Jobs that validate documents take ``rejects_out``: when given, the rejected
-captures or records are appended there (source, record, error_class, message)
-before the answer is returned.
+Jobs that validate documents append the rejected captures or records (source,
+record, error_class, message) to ``rejects_out``, by default a table in the
+run's folder, before the answer is returned.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import snapshots as sn
 from marketlake.plans import sqltext
-from marketlake.session import read_table
+from marketlake.session import read_table, run_dir
+from marketlake.sources.common import append_new
 from marketlake.sources.snapshots import json_document_scan as _json_document_scan
 
 
@@ -21,9 +22,9 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _keep_rejects(spark: SparkSession, root: str, report: str, rejects_out: str | None) -> None:
-    """Append the report's rejected captures (or records) to ``rejects_out`` when one is given."""
-    if rejects_out is not None:
-        sn.report_rejects(snapshots(spark, root), report).write.mode("append").parquet(rejects_out)
+    """Append the report's rejected captures (or records) to ``rejects_out`` or a table in the run's folder."""
+    rejects_out = rejects_out or run_dir(spark, report) + "/rejects"
+    append_new(sn.report_rejects(snapshots(spark, root), report), rejects_out)
 
 
 def json_document_scan(spark: SparkSession, root: str) -> DataFrame:

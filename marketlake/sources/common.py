@@ -18,6 +18,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def read_written(written: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` that holds the rows of ``written``; it may be empty."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
+
+
+def append_new(rows: DataFrame, path: str) -> None:
+    """Append the rows that the table at ``path`` doesn't hold yet, so a rerun stores nothing twice."""
+    rows.limit(0).write.mode("append").parquet(path)
+    rows.exceptAll(read_written(rows, path)).write.mode("append").parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write Parquet partitioned by ``partition_by``; a rerun replaces only the partitions it writes.
 

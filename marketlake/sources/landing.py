@@ -23,7 +23,7 @@ from pyspark.sql.functions import pandas_udf
 from marketlake.operators.filters import as_list
 from marketlake.session import read_table, spread
 
-# Largest payload accepted, compressed or not: 50 MiB.
+# Largest payload that the raw and unzipped report tables accept, compressed or not: 50 MiB.
 MAX_PAYLOAD_BYTES = 52428800
 
 # Rows per batch emitted by the CSV reader.
@@ -39,11 +39,12 @@ ENTRY_TYPE = T.StructType(
 )
 
 
-def first_entry(data: bytes | None, limit: int = MAX_PAYLOAD_BYTES) -> dict:
+def first_entry(data: bytes | None, limit: int | None = MAX_PAYLOAD_BYTES) -> dict:
     """The first non-directory entry of a ZIP archive, in central-directory order.
 
     ``problem`` is None on success, else 'unreadable', 'empty', 'directories'
-    or 'oversize' (uncompressed size over ``limit``); later entries are ignored.
+    or 'oversize' (uncompressed size over ``limit``, if there is one); later
+    entries are ignored.
     """
     out = {"entry_name": None, "payload": None, "entry_size": None, "problem": None}
     if data is None:
@@ -61,12 +62,12 @@ def first_entry(data: bytes | None, limit: int = MAX_PAYLOAD_BYTES) -> dict:
                 return out
             out["entry_name"] = entry.filename
             out["entry_size"] = entry.file_size
-            if entry.file_size > limit:
+            if limit is not None and entry.file_size > limit:
                 out["problem"] = "oversize"
                 return out
             with z.open(entry) as f:
-                payload = f.read(limit + 1)
-            if len(payload) > limit:
+                payload = f.read(-1 if limit is None else limit + 1)
+            if limit is not None and len(payload) > limit:
                 out["problem"] = "oversize"
                 return out
             out["payload"] = payload
@@ -208,6 +209,8 @@ def csv_records(data: bytes, skip_lines: int = 0):
     text = data.decode("utf-8", errors="replace")
     if text.startswith("\ufeff"):
         text = text[1:]
+    # A field may be as long as its file, for instance after a stray opening quote.
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     reader = csv.reader(io.StringIO(text, newline=""))
     header = None
     skipped = 0
@@ -257,7 +260,7 @@ def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
             for path, landed_at, data in zip(batch["path"], batch["landed_at"], batch["data"]):
                 data = bytes(data)
                 if not has_payload and path.lower().endswith(".zip"):
-                    data = first_entry(data)["payload"]
+                    data = first_entry(data, limit=None)["payload"]
                     if data is None:
                         continue
                 for n, (header, row) in enumerate(csv_records(data, skip_lines), start=1):
@@ -276,7 +279,7 @@ def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
 
 @pandas_udf(T.StringType())
 def _zip_problem_udf(contents: pd.Series) -> pd.Series:
-    return pd.Series([first_entry(None if c is None else bytes(c))["problem"] for c in contents], dtype=object)
+    return pd.Series([first_entry(None if c is None else bytes(c), limit=None)["problem"] for c in contents], dtype=object)
 
 
 def zip_problems(files: DataFrame) -> DataFrame:
@@ -293,7 +296,7 @@ def field_map(header: Column | str = "header", fields: Column | str = "fields",
     if normalize:
         h = F.transform(h, lambda x: F.lower(F.trim(x)))
         # Names that collide after normalizing keep their last column.
-        h = F.transform(h, lambda x, i: F.when(F.array_position(F.slice(h, i + 2, 1 << 20), x) > 0, F.lit(None)).otherwise(x))
+        h = F.transform(h, lambda x, i: F.when(F.array_position(F.slice(h, i + 2, F.size(h)), x) > 0, F.lit(None)).otherwise(x))
         fields_col = F.col(fields) if isinstance(fields, str) else fields
         zipped = F.filter(F.arrays_zip(h.alias("k"), fields_col.alias("v")), lambda s: s["k"].isNotNull())
         return F.map_from_entries(zipped)
