@@ -1,9 +1,9 @@
 """Strict JSON checks for captured documents and feed frames.
 
 Spark's JSON parsers stop at the end of the first value and ignore what
-follows, so '12 abc' would pass as 12. Whole-text validity is therefore
-decided by Python's parser in Arrow batches; field access afterwards uses
-Spark's native variant functions on the (canonical) text.
+follows, so '12 abc' would pass as 12. ``single_value`` rules that out with
+native functions. They also refuse duplicate keys, which a captured document
+may have, so ``with_json`` gives Python's parser the texts refused natively.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -19,7 +19,6 @@ from pyspark.sql.functions import pandas_udf
 JSON_CHECK_TYPE = T.StructType(
     [
         T.StructField("valid", T.BooleanType()),
-        T.StructField("duplicate_keys", T.BooleanType()),
         T.StructField("top_type", T.StringType()),
         T.StructField("n_items", T.IntegerType()),
         T.StructField("canonical", T.StringType()),
@@ -27,34 +26,10 @@ JSON_CHECK_TYPE = T.StructType(
 )
 
 
-class _Duplicate(dict):
-    pass
-
-
-def _pairs(pairs):
-    d = dict(pairs)
-    if len(d) != len(pairs):
-        d = _Duplicate(d)
-    return d
-
-
 def _reject_constant(name):
     raise ValueError(name)
 
 
-def _has_duplicates(obj) -> bool:
-    stack = [obj]
-    while stack:
-        o = stack.pop()
-        if isinstance(o, _Duplicate):
-            return True
-        if isinstance(o, dict):
-            stack.extend(o.values())
-        elif isinstance(o, list):
-            stack.extend(o)
-    return False
-
-
 def _top_type(obj) -> str:
     if obj is None:
         return "null"
@@ -70,25 +45,18 @@ def _top_type(obj) -> str:
 
 
 def check_document(text: str | None) -> dict:
-    """Validity, duplicate keys, top-level type and size of one JSON text."""
-    if text is None:
-        return {"valid": False, "duplicate_keys": False, "top_type": None, "n_items": None, "canonical": None}
+    """Validity, top-level type and size of one JSON text, and a copy in which the last of duplicate keys wins."""
     try:
-        obj = json.loads(text, object_pairs_hook=_pairs, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return {"valid": False, "duplicate_keys": False, "top_type": None, "n_items": None, "canonical": None}
-    dup = _has_duplicates(obj)
-    top = _top_type(obj)
+        obj = json.loads(text, parse_constant=_reject_constant)
+    except (TypeError, ValueError, RecursionError):
+        return {"valid": False, "top_type": None, "n_items": None, "canonical": None}
     n = len(obj) if isinstance(obj, (dict, list)) else None
-    # Spark's variant parser rejects duplicate keys; hand it a last-wins copy.
-    # Otherwise the original text serves, so it is not sent back from Python.
-    canonical = json.dumps(obj, ensure_ascii=False) if dup else None
-    return {"valid": True, "duplicate_keys": dup, "top_type": top, "n_items": n, "canonical": canonical}
+    return {"valid": True, "top_type": _top_type(obj), "n_items": n, "canonical": json.dumps(obj, ensure_ascii=False)}
 
 
 @pandas_udf(JSON_CHECK_TYPE)
 def _json_check_udf(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([check_document(t) for t in texts])
+    return pd.DataFrame([check_document(t) for t in texts], columns=JSON_CHECK_TYPE.fieldNames())
 
 
 # Marked nondeterministic so the optimizer never copies the call into a pushed-down
@@ -96,11 +64,44 @@ def _json_check_udf(texts: pd.Series) -> pd.DataFrame:
 _json_check = _json_check_udf.asNondeterministic()
 
 
-def json_check(c: Column | str) -> Column:
-    """Struct of (valid, duplicate_keys, top_type, n_items, canonical) for a JSON text column.
+def single_value(text: Column) -> Column:
+    """The text as a VARIANT if the whole of it is one JSON value without duplicate keys, else null.
+
+    A value that something follows can't parse both as the only element of an
+    array and as the last field of an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & named.isNotNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def with_json(df: DataFrame, text: str) -> DataFrame:
+    """Add (valid, top_type, n_items, v) of the JSON documents in column ``text``.
 
-    ``canonical`` is set only for documents with duplicate keys (a last-wins
-    copy); for the others the original text is the one to parse.
+    ``v`` is the document as a VARIANT, in which the last of duplicate keys
+    wins. Only texts that aren't one value with unique keys are sent to Python.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return _json_check(col)
+    df = df.withColumn("v", single_value(F.col(text)))
+    df = df.withColumn("_chk", _json_check(F.when(F.col("v").isNull(), F.col(text))))
+    native = F.col("v").isNotNull()
+    start = F.substring(F.ltrim(F.col(text), F.lit(" \t\r\n")), 1, 1)
+    kind = (
+        F.when(start == "{", "object")
+        .when(start == "[", "array")
+        .when(start == '"', "string")
+        .when(start.isin("t", "f"), "boolean")
+        .when(start == "n", "null")
+        .otherwise("number")
+    )
+    size = F.when(start == "{", F.size(F.try_variant_get("v", "$", "map<string,variant>"))).when(
+        start == "[", F.size(F.try_variant_get("v", "$", "array<variant>"))
+    )
+    return df.withColumns(
+        {
+            "valid": native | F.col("_chk.valid"),
+            "top_type": F.when(native, kind).otherwise(F.col("_chk.top_type")),
+            "n_items": F.when(native, size).otherwise(F.col("_chk.n_items")),
+            "v": F.coalesce("v", F.try_parse_json("_chk.canonical")),
+        }
+    ).drop("_chk")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.cleaning import clean_number, unicode_trim, whole_number
 from marketlake.functions.dates import parse_date
-from marketlake.operators.filters import in_range, member_of
+from marketlake.operators.filters import in_range
 from marketlake.sources.common import latest_per_key
 from marketlake.sources.snapshots import captures, elements, field, latest_capture, valid_captures
 
@@ -56,9 +56,9 @@ def market_status(snapshots: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def equity_quote_candidates(snapshots: DataFrame, as_of=None) -> DataFrame:
+def equity_quote_candidates(snapshots: DataFrame, as_of=None, symbols=None) -> DataFrame:
     """Valid equity_quote captures with a flag for a non-empty equityResponse array."""
-    caps = valid_captures(snapshots, "equity_quote", as_of)
+    caps = valid_captures(snapshots, "equity_quote", as_of, symbols)
     first = F.try_variant_get("v", "$.equityResponse[0]", "variant")
     size = F.size(F.try_variant_get("v", "$.equityResponse", "array<variant>"))
     return caps.withColumn("has_quote", F.coalesce(size > 0, F.lit(False))).withColumn("e", first)
@@ -66,8 +66,7 @@ def equity_quote_candidates(snapshots: DataFrame, as_of=None) -> DataFrame:
 
 def equity_quote(snapshots: DataFrame, symbols=None, as_of=None) -> DataFrame:
     """Latest quote per symbol, unwrapped from the first element of the response."""
-    cands = equity_quote_candidates(snapshots, as_of).filter("has_quote")
-    cands = cands.filter(member_of("request_key", symbols))
+    cands = equity_quote_candidates(snapshots, as_of, symbols).filter("has_quote")
     latest = latest_per_key(cands, ["request_key"], newest())
     return latest.select(
         F.col("request_key").alias("symbol"),
@@ -123,11 +122,8 @@ def live_commodities_market(snapshots: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def _whole_capture(snapshots: DataFrame, report: str, as_of, request_key=None) -> DataFrame:
-    caps = valid_captures(snapshots, report, as_of)
-    if request_key is not None:
-        caps = caps.filter(F.col("request_key") == request_key)
-    return latest_capture(caps)
+def _whole_capture(snapshots: DataFrame, report: str, as_of) -> DataFrame:
+    return latest_capture(valid_captures(snapshots, report, as_of))
 
 
 def asm_stocks(snapshots: DataFrame, as_of=None) -> DataFrame:
@@ -172,9 +168,7 @@ def slb_open_positions(snapshots: DataFrame, series: str | None = None, as_of=No
     Without ``series``, every series is answered, each from its own latest
     capture: a rank-1 window per series over the captures.
     """
-    caps = valid_captures(snapshots, "slb_positions", as_of)
-    if series is not None:
-        caps = caps.filter(F.col("request_key") == series)
+    caps = valid_captures(snapshots, "slb_positions", as_of, series)
     cap = latest_per_key(caps, ["request_key"], newest())
     return elements(cap, "$.data", "captured_at").select(
         field("$.symbol").alias("symbol"),

@@ -1,7 +1,7 @@
 """Captured JSON documents: validity, top-level shape and parsed variant.
 
-Each capture is checked once for whole-text validity; valid documents are
-parsed into Spark's VARIANT so that fields are read natively with
+Each capture is checked once for whole-text validity; valid documents become
+Spark's VARIANT so that fields are read natively with
 ``try_variant_get`` and arrays are exploded without Python.
 """
 
@@ -10,29 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.json import json_check
-from marketlake.operators.filters import as_list
+from marketlake.functions.json import with_json
+from marketlake.operators.filters import as_list, member_of
 from marketlake.session import spread
 
 
-def captures(snapshots: DataFrame, reports=None) -> DataFrame:
-    """Snapshots of the chosen reports with (valid, top_type, n_items, v).
+def captures(snapshots: DataFrame, reports=None, as_of=None, request_keys=None) -> DataFrame:
+    """Snapshots of the chosen reports and request keys, captured at or before ``as_of``, with
+    (valid, top_type, n_items, v).
 
-    The report filter runs before the JSON check so the check only sees the
-    documents a query needs.
+    All filters run before the JSON check and reach the scan, so only the
+    documents that a query needs are read and checked.
     """
     rs = as_list(reports)
     df = snapshots if rs is None else snapshots.filter(F.col("report").isin(rs))
-    checked = spread(df).withColumn("_chk", json_check("doc"))
-    return checked.select(
-        "seq",
-        "report",
-        "captured_at",
-        "request_key",
-        F.col("_chk.valid").alias("valid"),
-        F.col("_chk.top_type").alias("top_type"),
-        F.col("_chk.n_items").alias("n_items"),
-        F.when(F.col("_chk.valid"), F.try_parse_json(F.coalesce(F.col("_chk.canonical"), F.col("doc")))).alias("v"),
+    if as_of is not None:
+        df = df.filter(F.col("captured_at") <= F.lit(as_of).cast("timestamp"))
+    df = df.filter(member_of("request_key", request_keys))
+    return with_json(spread(df), "doc").select(
+        "seq", "report", "captured_at", "request_key", "valid", "top_type", "n_items", "v"
     )
 
 
@@ -41,27 +37,18 @@ def json_document_scan(snapshots: DataFrame) -> DataFrame:
     return captures(snapshots).select("seq", "report", "captured_at", "request_key", "valid", "top_type", "n_items")
 
 
-def valid_captures(snapshots: DataFrame, report: str, as_of=None) -> DataFrame:
-    """Valid captures of one report, captured at or before ``as_of`` when given."""
-    df = captures(snapshots, report).filter("valid")
-    if as_of is not None:
-        df = df.filter(F.col("captured_at") <= F.lit(as_of).cast("timestamp"))
-    return df
+def valid_captures(snapshots: DataFrame, report: str, as_of=None, request_keys=None) -> DataFrame:
+    """Valid captures of one report, of some request keys and captured at or before ``as_of`` when given."""
+    return captures(snapshots, report, as_of, request_keys).filter("valid")
 
 
 def latest_capture(df: DataFrame) -> DataFrame:
     """The single latest capture by (captured_at, seq).
 
-    The winner is found by a global aggregate (partial per task, one row at
-    the end) and joined back with a one-row broadcast, so no task ever holds
-    more than its own input.
+    Found by one global aggregate: each task passes on its own latest capture only.
     """
-    top = df.agg(F.max(F.struct("captured_at", "seq")).alias("_m")).select(
-        F.col("_m.captured_at").alias("_ca"), F.col("_m.seq").alias("_seq")
-    )
-    return df.join(F.broadcast(top), (df["captured_at"] == top["_ca"]) & (df["seq"] == top["_seq"])).drop(
-        "_ca", "_seq"
-    )
+    latest = F.max_by(F.struct(*df.columns), F.struct("captured_at", "seq"))
+    return df.agg(latest.alias("latest")).filter("latest is not null").select("latest.*")
 
 
 def elements(df: DataFrame, path: str, *keep: str) -> DataFrame:

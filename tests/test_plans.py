@@ -46,15 +46,20 @@ def test_report_filter_reaches_the_scan_and_archives_open_once(spark, sf_small):
     assert p.count("MapInPandas (") == 1 and "ArrowEvalPython" not in p
 
 
-def test_documents_are_checked_once(spark, sf_small):
-    p = plan(snapshots.market_status(spark, sf_small))
-    assert "EqualTo(report,market_status)" in p
+def test_capture_filters_reach_the_scan_and_documents_are_checked_once(spark, sf_small):
+    p = plan(snapshots.equity_quote(spark, sf_small, symbols=["ABC"], as_of="2024-06-30 15:30:00"))
+    scan = next(line for line in p.splitlines() if line.startswith("PushedFilters"))
+    assert "EqualTo(report,equity_quote)" in scan and "ABC" in scan
     assert p.count("ArrowEvalPython (") == 1
 
 
-def test_frames_are_checked_once(spark, sf_small):
+def test_whole_captures_are_read_once(spark, sf_small):
+    p = plan(snapshots.asm_stocks(spark, sf_small))
+    assert p.count("ReadSchema") == 1 and p.count("ArrowEvalPython (") == 1
+
+
+def test_frames_are_checked_without_python(spark, sf_small):
     from marketlake.session import read_table
     from marketlake.streaming.frames import decode_frames, live_board
 
-    p = plan(live_board(decode_frames(read_table(spark, sf_small, "feed_frames"))))
-    assert p.count("ArrowEvalPython (") == 1
+    assert "EvalPython" not in plan(live_board(decode_frames(read_table(spark, sf_small, "feed_frames"))))
