@@ -26,19 +26,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.withColumns({c: F.from_utc_timestamp(F.col(c).cast("timestamp"), zone) for c in ntz})
 
 
-def read_stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """One landed table under ``root`` read as a stream (new files are picked up as they land).
 
+    A micro-batch takes at most ``files_per_batch`` files, so that a backlog is
+    worked off in several batches.
+
     The table is a folder of Parquet files, or a single file; a single file
     is streamed from its folder with a file-name filter.
     """
     path = os.path.join(root, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     local = path.removeprefix("file:")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if "://" not in local and os.path.isfile(local):
-        df = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(root)
+        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     else:
-        df = spark.readStream.schema(schema).parquet(path)
+        df = reader.parquet(path)
     ntz = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
     zone = spark.conf.get("spark.sql.session.timeZone")
     return df.withColumns({c: F.from_utc_timestamp(F.col(c).cast("timestamp"), zone) for c in ntz}) if ntz else df
