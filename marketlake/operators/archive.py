@@ -59,7 +59,7 @@ def archived_days(files: DataFrame, requests: DataFrame, extract: bool = True) -
     chosen = files.join(latest, "path")
     if not extract:
         return chosen.select("trade_date", "path", "landed_at", "content")
-    return unzipped(chosen).select("trade_date", "path", "landed_at", "entry_name", "payload", "problem")
+    return unzipped(chosen, limit=None).select("trade_date", "path", "landed_at", "entry_name", "payload", "problem")
 
 
 def stored_lines(days: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def _write_bundles(folder: str):
                 if bundle != state["bundle"]:
                     close()
                     state["bundle"] = bundle
-                entry = first_entry(bytes(content))
+                entry = first_entry(bytes(content), limit=None)
                 if entry["problem"] is not None:
                     continue
                 if state["archive"] is None:

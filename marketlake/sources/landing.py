@@ -77,20 +77,16 @@ def first_entry(data: bytes | None, limit: int | None = MAX_PAYLOAD_BYTES) -> di
     return out
 
 
-@pandas_udf(ENTRY_TYPE)
-def _first_entry_udf(contents: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([first_entry(None if c is None else bytes(c)) for c in contents])
+def first_zip_entry(content: Column | str, limit: int | None = MAX_PAYLOAD_BYTES) -> Column:
+    """Struct (entry_name, payload, entry_size, problem) of a ZIP archive column; see ``first_entry``."""
 
+    @pandas_udf(ENTRY_TYPE)
+    def entries(contents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([first_entry(None if c is None else bytes(c), limit) for c in contents])
 
-# Marked nondeterministic so the optimizer never copies the call into a pushed-down
-# filter: each archive is opened once.
-_first_entry = _first_entry_udf.asNondeterministic()
-
-
-def first_zip_entry(content: Column | str) -> Column:
-    """Struct (entry_name, payload, entry_size, problem) of a ZIP archive column."""
-    col = F.col(content) if isinstance(content, str) else content
-    return _first_entry(col)
+    # Marked nondeterministic so the optimizer never copies the call into a pushed-down
+    # filter: each archive is opened once.
+    return entries.asNondeterministic()(F.col(content) if isinstance(content, str) else content)
 
 
 def landed_files(spark: SparkSession, root: str, reports=None) -> DataFrame:
@@ -157,11 +153,12 @@ def zip_report_extract(files: DataFrame) -> DataFrame:
     )
 
 
-def unzipped(files: DataFrame) -> DataFrame:
+def unzipped(files: DataFrame, limit: int | None = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Landed files with ``payload`` (the first ZIP entry for .zip paths, else the content),
-    ``problem`` ('unreadable', 'empty', 'directories', 'oversize' or null) and ``entry_name``."""
+    ``problem`` ('unreadable', 'empty', 'directories', 'oversize' or null) and ``entry_name``.
+    Entries of more than ``limit`` bytes are oversize; None accepts any size."""
     is_zip = F.lower("path").endswith(".zip")
-    opened = spread(files).withColumn("_e", first_zip_entry(F.when(is_zip, F.col("content"))))
+    opened = spread(files).withColumn("_e", first_zip_entry(F.when(is_zip, F.col("content")), limit))
     return opened.select(
         *files.columns,
         F.when(is_zip, F.col("_e.entry_name")).alias("entry_name"),

@@ -6,7 +6,7 @@ import datetime as dt
 import io
 import zipfile
 
-from marketlake.operators.archive import backfill
+from marketlake.operators.archive import archived_days, backfill, requests_frame
 from marketlake.sources.common import append_new, read_written
 from marketlake.sources.landing import csv_report_scan
 
@@ -35,6 +35,13 @@ def test_a_very_long_field_is_read(spark):
     assert values == ["1", "x" * 200_000 + "\n2,3\n"]
 
 
+def test_days_of_any_size_are_archived(spark):
+    size = 53_000_000
+    files = landed(spark, "20240102", "x" * size, 1)
+    day = archived_days(files, requests_frame(spark, ["2024-01-02"])).selectExpr("problem", "length(payload) AS n").first()
+    assert (day.problem, day.n) == (None, size)
+
+
 def test_backfill_without_a_successful_day(spark, tmp_path):
     files = landed(spark, "20240430", HEADER, 1)
     assert stored_rows(backfill(spark, files, ["not a date", "2024-02-30"], str(tmp_path / "bars"))) == {}
