@@ -1,10 +1,11 @@
 """Personal data in texts: e-mail addresses, IP addresses, card and phone numbers.
 
 Strict patterns with their checks (number ranges, Luhn digits, lengths) give
-the base spans. Looser generators propose everything that looks similar;
-boosted trees, fitted to tell base spans from other proposals by their format
-and context but not by the strict rules, add the proposals that look just like
-personal data.
+the base spans. Each pattern takes the longest match and gives up on it if the
+check fails, so a card number beside another number, or a phone number before
+one, is lost. Looser generators propose everything that looks similar, parts of
+failed matches included; boosted trees, fitted to tell base spans from other
+proposals by format and context, add those that look just like personal data.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ LOOSE = re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}|[+(]?[0-9][0-9().\x20-]{5,30}[0-
 # Words that announce personal data.
 CONTEXT = re.compile(r"(?i)\b(?:e-?mail|mail|contact|write|ip|host|server|address|card|visa|pay|tel|phone|call|mobile|fax)\b")
 NOT_DIGITS = re.compile(r"[^0-9]")
+DIGITS = re.compile(r"[0-9]+")
+# Fewest and most digits of card and phone numbers.
+CARD_DIGITS, PHONE_DIGITS = (14, 19), (10, 15)
 
 SPAN = "struct<kind: int, start: int, end: int>"
 FOUND = f"doc_id long, base array<{SPAN}>, loose array<struct<kind: int, start: int, end: int, base: int, x: array<double>>>"
@@ -41,41 +45,69 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def valid(kind: int, found: str) -> bool:
+    """Whether a match of a kind's pattern passes the kind's check."""
+    if kind == 0:
+        return True
+    if kind == 1:
+        return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in found.split("."))
+    digits = NOT_DIGITS.sub("", found)
+    least, most = CARD_DIGITS if kind == 2 else PHONE_DIGITS
+    return least <= len(digits) <= most and (kind == 3 or luhn(digits))
+
+
 def base_spans(t: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every strict match that passes its check, in order."""
-    found = []
+    patterns = [(1, IP), (2, CARD)]
     if "@" in t:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(t)]
-    for m in IP.finditer(t):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m.group().split(".")):
-            found.append((m.start(), 1, m.end()))
-    for m in CARD.finditer(t):
-        digits = NOT_DIGITS.sub("", m.group())
-        if 14 <= len(digits) <= 19 and luhn(digits):
-            found.append((m.start(), 2, m.end()))
+        patterns.append((0, EMAIL))
     if "+" in t:
-        for m in PHONE.finditer(t):
-            if 10 <= len(NOT_DIGITS.sub("", m.group())) <= 15:
-                found.append((m.start(), 3, m.end()))
-    return sorted(found)
+        patterns.append((3, PHONE))
+    return sorted((m.start(), k, m.end()) for k, p in patterns for m in p.finditer(t) if valid(k, m.group()))
+
+
+def parts(t: str) -> Iterator[tuple[int, int, int]]:
+    """(start, kind, end) of runs of whole digit groups, as long as a card or phone number, in longer matches.
+
+    A card number may start at any group, a phone number only at its plus sign.
+    """
+    for kind, pattern, (least, most) in ((2, CARD, CARD_DIGITS), (3, PHONE, PHONE_DIGITS)):
+        if kind == 3 and "+" not in t:
+            continue
+        for m in pattern.finditer(t):
+            if m.end() - m.start() <= least or valid(kind, m.group()):
+                continue
+            groups = [g.span() for g in DIGITS.finditer(t, m.start(), m.end())]
+            for i, (start, _) in enumerate(groups if kind == 2 else groups[:1]):
+                digits = 0
+                for first, end in groups[i:]:
+                    digits += end - first
+                    if digits > most:
+                        break
+                    if digits >= least and end - start < m.end() - m.start():
+                        yield (start if kind == 2 else m.start()), kind, end
 
 
 def proposals(t: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, list[float]]]:
     """(kind, start, end, whether a base span, features) of base spans and of similar text elsewhere."""
-    spans = [(start, kind, end, 1) for start, kind, end in base]
-    ends, i = 0, 0
+    spans = {(start, kind, end): 1 for start, kind, end in base}
+    loose = list(parts(t))
     for m in LOOSE.finditer(t):
-        while i < len(base) and base[i][0] < m.end():
+        found = m.group()
+        digits = len(NOT_DIGITS.sub("", found))
+        kind = 0 if "@" in found else 1 if found.count(".") == 3 and digits <= 12 else 2 if digits >= 13 else 3
+        loose.append((m.start(), kind, m.end()))
+    ends, i = 0, 0
+    for start, kind, end in sorted(loose):
+        # Base spans may nest, so the furthest end so far counts.
+        while i < len(base) and base[i][0] <= start:
             ends = max(ends, base[i][2])
             i += 1
-        if ends <= m.start():
-            found = m.group()
-            digits = len(NOT_DIGITS.sub("", found))
-            kind = 0 if "@" in found else 1 if found.count(".") == 3 and digits <= 12 else 2 if digits >= 13 else 3
-            spans.append((m.start(), kind, m.end(), 0))
-    for start, kind, end, known in spans:
+        if ends <= start and (i == len(base) or base[i][0] >= end):
+            spans[start, kind, end] = 0
+    for (start, kind, end), known in spans.items():
         found = t[start:end]
-        groups = [len(g) for g in re.findall("[0-9]+", found)] or [0]
+        groups = [len(g) for g in DIGITS.findall(found)] or [0]
         before, after = t[max(0, start - 30) : start], t[end : end + 15]
         yield kind, start, end, known, [
             float(kind),
@@ -92,6 +124,7 @@ def proposals(t: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, i
             float(len(set(found))),
             float(before[-1:].isalnum()),
             float(after[:1].isalnum()),
+            float(kind > 1 and valid(kind, found)),
             float(len(CONTEXT.findall(before)) + len(CONTEXT.findall(after))),
         ]
 
@@ -152,7 +185,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, base and spans for every row: arrays of (start, kind, end)
     in order, with kinds numbered as in KINDS and positions in characters, the
-    end exclusive. ``spans`` holds the base spans and those that the trees add.
+    end exclusive. ``spans`` holds the base spans and those that the trees add,
+    which may overlap one another.
     Null and empty texts have none. Rows that repeat a doc_id share what is
     added. Other columns of ``docs`` are not read.
     """

@@ -238,3 +238,24 @@ def test_similar_numbers_are_added(spark):
         assert set(map(tuple, r.base)) <= set(map(tuple, r.spans))
         assert i % 2 == 1 or not r.spans
     assert personal_data.personal_data(documents(spark, [])).count() == 0
+
+
+def test_neighbouring_numbers_are_told_apart(spark):
+    # Made-up phone and card numbers; in every 40th text they stand together, which hides both from the strict patterns.
+    rng = random.Random(8)
+
+    def card():
+        digits = "4" + "".join(rng.choices("0123456789", k=14))
+        return next(digits + d for d in "0123456789" if personal_data.luhn(digits + d))
+
+    rows, hidden = [], {}
+    for i in range(1200):
+        phone, number = f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}", card()
+        wrong = number[:-1] + str((int(number[-1]) + 3) % 10)
+        if i % 40 == 0:
+            hidden[i] = {phone, number}
+        rows.append((i, f"so {phone} {number} it" if i in hidden else f"a {phone} is, or {number} was; {wrong} not", None))
+    found = {r.doc_id: r for r in personal_data.personal_data(documents(spark, rows)).collect()}
+    for i, t, _ in rows:
+        spans = {t[s.start : s.end] for s in found[i].spans}
+        assert spans == hidden[i] if i in hidden else len(found[i].base) == len(spans) == 2
