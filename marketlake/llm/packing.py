@@ -14,6 +14,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from operator import add
 from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +61,13 @@ class WordIds(dict):
             self.clear()
             self.stems.clear()
             new = words
-        # Letters followed by punctuation are one word of the tokenizer's and then another.
+        # Letters followed by punctuation are one word of the tokenizer's and then another. Some
+        # letters are several characters in the tokenizer's form, such as a dotted capital I.
         split, heads, tails = [], [], []
         for w in new:
             t = w.decode()
             stem = t.rstrip(punctuation)
-            if stem.isalpha():
+            if stem.isalpha() and (stem.isascii() or normalize("NFC", stem).lower().isalpha()):
                 split.append(w)
                 heads.append(stem)
                 tails.append(t[len(stem) :])
@@ -75,8 +77,13 @@ class WordIds(dict):
         # The end of a word tells where the next begins.
         ids = self.ids(" ".join(stems))
         cuts = (4 * (np.nonzero(self.ends[ids])[0] + 1)).tolist()
-        data = ids.tobytes()
-        self.stems.update((t, data[i:j]) for t, i, j in zip(stems, [0, *cuts], cuts, strict=False))
+        if len(cuts) == len(stems):
+            data = ids.tobytes()
+            self.stems.update((t, data[i:j]) for t, i, j in zip(stems, [0, *cuts], cuts))
+        else:
+            # Letters newer than the tokenizer's tables don't make words.
+            encoded = self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)
+            self.stems.update((t, np.array(e.ids, "<u4").tobytes()) for t, e in zip(stems, encoded))
         for tail in set(tails).difference(self.tails):
             self.tails[tail] = self.ids(tail).tobytes()
         self.update(zip(split, map(add, map(self.stems.get, heads), map(self.tails.get, tails))))
