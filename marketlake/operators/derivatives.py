@@ -3,7 +3,7 @@ open-interest summaries, option sensitivities and market turnover."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.segments import segment_code
@@ -56,8 +56,9 @@ def option_chain_equity(bars: DataFrame, underlyings=None, start=None, end=None)
 def option_chain_index(bars: DataFrame, underlyings=None, start=None, end=None) -> DataFrame:
     """The chain of the nearest expiry on or after the trade date, per underlying and day."""
     opts = _options(bars, underlyings, start, end).filter(F.col("expiry") >= F.col("trade_date"))
-    nearest = opts.groupBy("trade_date", "symbol").agg(F.min("expiry").alias("expiry"))
-    return _chain(opts.join(nearest, ["trade_date", "symbol", "expiry"], "left_semi"))
+    # The chain's grouping reuses this partitioning; a day's contracts of one underlying are few.
+    nearest = F.min("expiry").over(Window.partitionBy("trade_date", "symbol"))
+    return _chain(opts.withColumn("nearest", nearest).where("expiry = nearest"))
 
 
 def open_interest_by_underlying(bars: DataFrame) -> DataFrame:

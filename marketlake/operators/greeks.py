@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -102,20 +102,18 @@ def option_greeks(bars: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
             is_call.fillna(False).to_numpy(),
         )
 
-    fo = bars.filter(F.col("segment") == "FO")
-    options = fo.filter(F.col("option_type").isin("CE", "PE"))
+    is_option = F.col("option_type").isin("CE", "PE")
+    is_future = F.col("option_type").isNull() & F.col("instrument").startswith("FUT") & (F.col("expiry") >= F.col("trade_date"))
     # One forward per underlying, day and expiry (a future of each instrument
     # kind could exist; the highest settlement is taken so the choice is stable).
-    futures = (
-        fo.filter(F.col("option_type").isNull() & F.col("instrument").startswith("FUT") & (F.col("expiry") >= F.col("trade_date")))
-        .groupBy("trade_date", "symbol", "expiry")
-        .agg(F.max("settle_price").alias("fwd"))
-    )
-    nearest = futures.groupBy("trade_date", "symbol").agg(
-        F.min_by("fwd", "expiry").alias("near_fwd")
-    )
-    joined = options.join(futures, ["trade_date", "symbol", "expiry"], "left").join(
-        nearest, ["trade_date", "symbol"], "left"
+    # Both windows work on the same partitions.
+    day = ["trade_date", "symbol"]
+    joined = (
+        bars.filter((F.col("segment") == "FO") & (is_option | is_future))
+        .repartition(*day)
+        .withColumn("fwd", F.max(F.when(is_future, F.col("settle_price"))).over(Window.partitionBy(*day, "expiry")))
+        .withColumn("near_fwd", F.min_by("fwd", F.when(is_future, F.col("expiry"))).over(Window.partitionBy(*day)))
+        .filter(is_option)
     )
     t_years = F.datediff("expiry", "trade_date").cast("double") / 365.0
     fwd = F.coalesce("fwd", "near_fwd").cast("double")

@@ -101,6 +101,17 @@ def test_equity_files_latest_landing_wins_and_top_gainers(spark):
     assert top == [(1, "BBB"), (2, "AAA")]
 
 
+def test_margins_keep_their_text_and_take_the_date_from_the_name(spark):
+    data = b"Symbol,SpanPct,ExposurePct\nAAA,12.50,3\nBBB,,x y\n"
+    root = landed_root(spark, [
+        ("landing/span/nsccl.20240102.i1.zip", "span_margins", make_zip([("d/", b""), ("m.csv", data), ("n.csv", b"Symbol\nZ\n")]), None),
+        ("landing/span/nsccl.20240103.i1.zip", "span_margins", make_zip([("m.csv", b"Symbol,SpanPct,ExposurePct\n")]), None),
+        ("landing/span/nsccl.20240104.i1.zip", "span_margins", b"damaged", None),
+    ])
+    day = dt.date(2024, 1, 2)
+    assert sorted(map(tuple, landing.span_margins(spark, root).collect())) == [(day, "AAA", "12.50", "3"), (day, "BBB", None, "x y")]
+
+
 def test_report_files(spark):
     files = [
         ("landing/fo/fo_secban_02012024.csv", "fo_ban", b"Securities in Ban For Trade Date 02-JAN-2024:\n1, abc \n2,DEF\n\n", None),

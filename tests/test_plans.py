@@ -35,6 +35,11 @@ def test_equity_analytics_stay_in_the_jvm(spark, sf_small):
         assert "EvalPython" not in p and "MapInPandas" not in p
 
 
+def test_contracts_are_read_once(spark, sf_small):
+    for df in (derivatives.option_chain_index(spark, sf_small), derivatives.option_greeks(spark, sf_small)):
+        assert plan(df).count("ReadSchema") == 1
+
+
 def test_small_membership_is_broadcast(spark, sf_small):
     assert "BroadcastHashJoin" in plan(indices.index_constituents(spark, sf_small))
 
