@@ -26,11 +26,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.withColumns({c: F.from_utc_timestamp(F.col(c).cast("timestamp"), zone) for c in ntz})
 
 
-def read_stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def read_stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
     """One landed table under ``root`` read as a stream (new files are picked up as they land).
 
     A micro-batch takes at most ``files_per_batch`` files, so that a backlog is
-    worked off in several batches.
+    worked off in several batches; None takes the whole backlog at once.
 
     The table is a folder of Parquet files, or a single file; a single file
     is streamed from its folder with a file-name filter.
@@ -38,7 +38,9 @@ def read_stream_table(spark: SparkSession, root: str, name: str, files_per_batch
     path = os.path.join(root, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     local = path.removeprefix("file:")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if "://" not in local and os.path.isfile(local):
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     else:
