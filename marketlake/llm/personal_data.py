@@ -6,15 +6,17 @@ check fails, so a card number beside another number, or a phone number before
 one, is lost. Looser generators propose everything that looks similar, parts of
 failed matches included; boosted trees, fitted to tell base spans from other
 proposals by format and context, add those that look just like personal data.
+Kinds with too few examples to fit add what passes their own pattern and check.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+STRICT = (EMAIL, IP, CARD, PHONE)
 # Anything with an at sign, and any run of digits with the signs used to group them.
 LOOSE = re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}|[+(]?[0-9][0-9().\x20-]{5,30}[0-9]")
 # Words that announce personal data.
@@ -34,9 +37,13 @@ NOT_DIGITS = re.compile(r"[^0-9]")
 DIGITS = re.compile(r"[0-9]+")
 # Fewest and most digits of card and phone numbers.
 CARD_DIGITS, PHONE_DIGITS = (14, 19), (10, 15)
+# Examples that a kind needs of base spans and of other proposals to be fitted.
+EXAMPLES = 50
+# Steps in which scores are counted.
+STEPS = 1000
 
 SPAN = "struct<kind: int, start: int, end: int>"
-FOUND = f"doc_id long, base array<{SPAN}>, loose array<struct<kind: int, start: int, end: int, base: int, x: array<double>>>"
+FOUND = f"doc_id long, base array<{SPAN}>, loose array<struct<kind: int, start: int, end: int, base: int, passes: int, x: array<double>>>"
 
 
 def luhn(digits: str) -> bool:
@@ -88,8 +95,11 @@ def parts(t: str) -> Iterator[tuple[int, int, int]]:
                         yield (start if kind == 2 else m.start()), kind, end
 
 
-def proposals(t: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, list[float]]]:
-    """(kind, start, end, whether a base span, features) of base spans and of similar text elsewhere."""
+def proposals(t: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, int, list[float]]]:
+    """(kind, start, end, whether a base span, whether it passes, features) of base spans and of similar text elsewhere.
+
+    Text passes if all of it matches its kind's pattern and the match passes the kind's check.
+    """
     spans = {(start, kind, end): 1 for start, kind, end in base}
     loose = list(parts(t))
     for m in LOOSE.finditer(t):
@@ -109,7 +119,8 @@ def proposals(t: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, i
         found = t[start:end]
         groups = [len(g) for g in DIGITS.findall(found)] or [0]
         before, after = t[max(0, start - 30) : start], t[end : end + 15]
-        yield kind, start, end, known, [
+        passes = int(known or bool(STRICT[kind].fullmatch(found)) and valid(kind, found))
+        yield kind, start, end, known, passes, [
             float(kind),
             float(end - start),
             float(sum(groups)),
@@ -134,14 +145,14 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
-        wide = pa.struct([*span, pa.field("base", pa.int32()), pa.field("x", pa.list_(pa.float64()))])
+        wide = pa.struct([*span, pa.field("base", pa.int32()), pa.field("passes", pa.int32()), pa.field("x", pa.list_(pa.float64()))])
         for batch in batches:
             bases, loose = [], []
             for t in batch.column("text"):
                 t = t.as_py()
                 base = base_spans(t)
                 bases.append([{"kind": k, "start": s, "end": e} for s, k, e in base])
-                loose.append([dict(zip(("kind", "start", "end", "base", "x"), p)) for p in proposals(t, base)])
+                loose.append([dict(zip(("kind", "start", "end", "base", "passes", "x"), p)) for p in proposals(t, base)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(bases, pa.list_(span)), pa.array(loose, pa.list_(wide))],
                 ["doc_id", "base", "loose"],
@@ -150,34 +161,50 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text().alias("text")).mapInArrow(search, FOUND)
 
 
-def fit_proposals(proposed: DataFrame, sample: int = 10_000) -> tuple[GBTClassificationModel, dict[int, float]] | None:
-    """Boosted trees over about ``sample`` base spans and as many other proposals, and a threshold for each kind.
+def accepted(proposed: DataFrame, sample: int = 5_000) -> DataFrame:
+    """The proposals, other than base spans, that count as personal data.
 
-    A threshold is the lowest score on held-out proposals at which at least 95 %
-    are base spans. Returns None if there are fewer than 50 of either.
+    The trees are fitted to about ``sample`` base spans and as many other
+    proposals of each kind, all weighing the same. Then every proposal is
+    scored, and a kind's threshold is the lowest score from which on at least
+    95 % of all its proposals in the table are base spans. Kinds with fewer than
+    EXAMPLES of either add the proposals that pass.
     """
-    counts = {r["base"]: r["count"] for r in proposed.groupBy("base").count().collect()}
-    if min(counts.get(0, 0), counts.get(1, 0)) < 50:
-        return None
+    counts: dict[int, dict[int, int]] = defaultdict(dict)
+    for r in proposed.groupBy("kind", "base").count().collect():
+        counts[r["kind"]][r["base"]] = r["count"]
+    fitted = {k: n for k, n in counts.items() if min(n.get(0, 0), n.get(1, 0)) >= EXAMPLES}
+    others = proposed.where("base = 0")
+    by_check = others.where(~F.col("kind").isin(*fitted) & (F.col("passes") == 1)).select("doc_id", "kind", "start", "end")
+    if not fitted:
+        return by_check.limit(0)
+    classes = [(F.col("kind") == k) & (F.col("base") == b) for k in fitted for b in (0, 1)]
+    sizes = [fitted[k][b] for k in fitted for b in (0, 1)]
+    share = F.coalesce(*[F.when(c, sample / n) for c, n in zip(classes, sizes)])
+    weight = F.coalesce(*[F.when(c, max(1.0, sample / n)) for c, n in zip(classes, sizes)])
     place = F.pmod(F.xxhash64("doc_id", "start"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    share = F.when(F.col("base") == 1, sample / counts[1]).otherwise(sample / counts[0])
-    rows = stored(
-        proposed.where(place < share).select("kind", "base", "x", (F.xxhash64("start", "doc_id") % 4 == 0).alias("test")),
-        "proposals",
-    ).withColumn("features", array_to_vector("x"))
-    trees = GBTClassifier(labelCol="base", maxIter=10, maxDepth=4, maxBins=16, stepSize=0.3, seed=7)
-    model = trees.fit(rows.where("not test"))
-    tested = model.transform(rows.where("test")).select("kind", "base", vector_to_array("probability")[1].alias("p"))
-    thresholds: dict[int, float] = {}
-    right = seen = 0
-    kind = None
-    for r in tested.orderBy("kind", F.desc("p"), "base").collect():
-        if r["kind"] != kind:
-            kind, right, seen = r["kind"], 0, 0
-        right, seen = right + r["base"], seen + 1
-        if right >= 0.95 * seen:
-            thresholds[kind] = max(0.5, r["p"])
-    return model, thresholds
+    rows = stored(proposed.where(place < share).select("kind", "base", "x", weight.alias("weight")), "proposals")
+    trees = GBTClassifier(labelCol="base", weightCol="weight", maxIter=10, maxDepth=4, maxBins=16, stepSize=0.3, seed=7)
+    model = trees.fit(rows.withColumn("features", array_to_vector("x")))
+    scored = stored(
+        model.transform(proposed.where(F.col("kind").isin(*fitted)).withColumn("features", array_to_vector("x"))).select(
+            "doc_id", "kind", "start", "end", "base", F.floor(vector_to_array("probability")[1] * STEPS).alias("score")
+        ),
+        "scores",
+    )
+    steps = scored.groupBy("kind", "score").agg(F.sum("base").alias("right"), F.count("*").alias("seen")).collect()
+    # Above every score where no step reaches the share.
+    thresholds = dict.fromkeys(fitted, STEPS + 1)
+    right, seen = dict.fromkeys(fitted, 0), dict.fromkeys(fitted, 0)
+    for r in sorted(steps, key=lambda r: -r["score"]):
+        k = r["kind"]
+        right[k] += r["right"]
+        seen[k] += r["seen"]
+        if right[k] >= 0.95 * seen[k] and r["score"] >= STEPS // 2:
+            thresholds[k] = r["score"]
+    limit = F.coalesce(*[F.when(F.col("kind") == k, t) for k, t in thresholds.items()])
+    by_score = scored.where((F.col("base") == 0) & (F.col("score") >= limit))
+    return by_score.select("doc_id", "kind", "start", "end").unionByName(by_check)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -185,26 +212,16 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, base and spans for every row: arrays of (start, kind, end)
     in order, with kinds numbered as in KINDS and positions in characters, the
-    end exclusive. ``spans`` holds the base spans and those that the trees add,
+    end exclusive. ``spans`` holds the base spans and the accepted proposals,
     which may overlap one another.
     Null and empty texts have none. Rows that repeat a doc_id share what is
     added. Other columns of ``docs`` are not read.
     """
     found = stored(proposed_spans(docs), "spans")
     proposed = found.select("doc_id", F.explode("loose").alias("p")).select("doc_id", "p.*")
-    fitted = fit_proposals(proposed)
     base = F.transform("base", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
     rows = found.select("doc_id", base.alias("base"))
-    if fitted is None:
-        return rows.withColumn("spans", F.col("base"))
-    model, thresholds = fitted
-    limit = F.coalesce(*[F.when(F.col("kind") == k, t) for k, t in thresholds.items()], F.lit(2.0))
-    added = (
-        model.transform(proposed.where("base = 0").withColumn("features", array_to_vector("x")))
-        .where(vector_to_array("probability")[1] >= limit)
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
-    )
+    added = accepted(proposed).groupBy("doc_id").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     none = F.array().cast("array<struct<start: int, kind: int, end: int>>")
     return rows.join(added, "doc_id", "left").select(
         "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("added", none))).alias("spans")

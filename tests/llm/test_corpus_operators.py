@@ -240,17 +240,18 @@ def test_similar_numbers_are_added(spark):
     assert personal_data.personal_data(documents(spark, [])).count() == 0
 
 
+def card(rng):
+    """A made-up card number."""
+    digits = "4" + "".join(rng.choices("0123456789", k=14))
+    return next(digits + d for d in "0123456789" if personal_data.luhn(digits + d))
+
+
 def test_neighbouring_numbers_are_told_apart(spark):
     # Made-up phone and card numbers; in every 40th text they stand together, which hides both from the strict patterns.
     rng = random.Random(8)
-
-    def card():
-        digits = "4" + "".join(rng.choices("0123456789", k=14))
-        return next(digits + d for d in "0123456789" if personal_data.luhn(digits + d))
-
     rows, hidden = [], {}
     for i in range(1200):
-        phone, number = f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}", card()
+        phone, number = f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}", card(rng)
         wrong = number[:-1] + str((int(number[-1]) + 3) % 10)
         if i % 40 == 0:
             hidden[i] = {phone, number}
@@ -259,3 +260,22 @@ def test_neighbouring_numbers_are_told_apart(spark):
     for i, t, _ in rows:
         spans = {t[s.start : s.end] for s in found[i].spans}
         assert spans == hidden[i] if i in hidden else len(found[i].base) == len(spans) == 2
+
+
+@pytest.mark.parametrize("addresses", [60_000], ids=["mostly addresses"])
+def test_neighbouring_numbers_of_rare_kinds_are_found(spark, addresses):
+    # Made-up numbers as above, few of them or few beside very many IP addresses.
+    rng = random.Random(9)
+    rows, hidden = [], {}
+    for i in range(200 if addresses else 20):
+        phone, number = f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}", card(rng)
+        if i % 40 == 0:
+            hidden[i] = {phone, number}
+        wrong = number[:-1] + str((int(number[-1]) + 3) % 10)
+        rows.append((i, f"so {phone} {number} it" if i in hidden else f"a {phone} is, or {number} was; {wrong} not", None))
+    for i in range(addresses // 100):
+        rows.append((1000 + i, ", ".join(f"10.{i % 256}.{j}.7 or 1.{j}.{i}.999" for j in range(100)), None))
+    found = {r.doc_id: r for r in personal_data.personal_data(documents(spark, rows)).collect()}
+    for i, t, _ in rows:
+        if i in hidden:
+            assert {t[s.start : s.end] for s in found[i].spans} == hidden[i]
