@@ -177,7 +177,7 @@ def accepted(proposed: DataFrame, sample: int = 5_000) -> DataFrame:
     others = proposed.where("base = 0")
     by_check = others.where(~F.col("kind").isin(*fitted) & (F.col("passes") == 1)).select("doc_id", "kind", "start", "end")
     if not fitted:
-        return by_check.limit(0)
+        return by_check
     classes = [(F.col("kind") == k) & (F.col("base") == b) for k in fitted for b in (0, 1)]
     sizes = [fitted[k][b] for k in fitted for b in (0, 1)]
     share = F.coalesce(*[F.when(c, sample / n) for c, n in zip(classes, sizes)])

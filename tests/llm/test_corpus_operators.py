@@ -262,7 +262,7 @@ def test_neighbouring_numbers_are_told_apart(spark):
         assert spans == hidden[i] if i in hidden else len(found[i].base) == len(spans) == 2
 
 
-@pytest.mark.parametrize("addresses", [60_000], ids=["mostly addresses"])
+@pytest.mark.parametrize("addresses", [0, 60_000], ids=["small table", "mostly addresses"])
 def test_neighbouring_numbers_of_rare_kinds_are_found(spark, addresses):
     # Made-up numbers as above, few of them or few beside very many IP addresses.
     rng = random.Random(9)
