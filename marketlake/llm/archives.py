@@ -40,38 +40,43 @@ def base32_sha1(payload: Column) -> Column:
     return F.concat(*letters)
 
 
-def record_id(page_id: Column) -> Column:
-    """An id that the same page gets on every attempt, as a revisit names its original by it."""
+def record_id(row: Column, page_id: Column, digest: Column) -> Column:
+    """An id that the same row gets on every attempt, as a revisit names its original by it."""
     return F.concat(
         F.lit("<urn:uuid:"),
-        F.regexp_replace(F.md5(F.concat(F.lit("page "), page_id.cast("string"))), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+        F.regexp_replace(F.md5(F.concat_ws(" ", F.lit("page"), page_id.cast("string"), digest, row.cast("string"))), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
         F.lit(">"),
     )
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
-    """Write one WARC record per page into gzipped archives under ``path``.
+    """Write one WARC record per row of ``pages`` into gzipped archives under ``path``.
 
     ``pages`` has page_id, url and html; other columns are not read. Of pages
     with equal payloads of at least ``min_bytes`` bytes, the one with the
     smallest page_id is the response and the others are revisits; smaller
     payloads are all responses. A null html is an empty payload, and a null url
-    becomes a URN of the page. page_id must be unique and not null.
+    becomes a URN of the page. A page_id may be null, which comes last, or occur
+    more than once.
     """
+    # Stored with a number for each row, which stays the same however often the table is read.
+    pages = stored(pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("row")), "pages")
     html = F.coalesce("html", F.lit(""))
     breaks = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     headers = stored(
         pages.select(
+            "row",
             "page_id",
-            F.coalesce(breaks, F.concat(F.lit("urn:page:"), F.col("page_id").cast("string"))).alias("url"),
+            F.coalesce(breaks, F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("unknown")))).alias("url"),
             base32_sha1(html).alias("digest"),
             F.octet_length(html).cast("long").alias("n"),
         ),
         "headers",
     )
-    originals = headers.where(F.col("n") >= min_bytes).groupBy("digest").agg(F.min_by(F.struct("page_id", "url"), "page_id").alias("o"))
+    first = F.min(F.struct(F.col("page_id").isNull().alias("unknown"), "page_id", "row", "url"))
+    originals = headers.where(F.col("n") >= min_bytes).groupBy("digest").agg(first.alias("o"))
     roles = headers.join(originals, "digest", "left").withColumn(
-        "original", F.when((F.col("n") >= min_bytes) & (F.col("page_id") != F.col("o.page_id")), F.col("o"))
+        "original", F.when((F.col("n") >= min_bytes) & (F.col("row") != F.col("o.row")), F.col("o"))
     )
     is_revisit = F.col("original").isNotNull()
     now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
@@ -82,12 +87,12 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     )
     fields = [
         ("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
-        ("WARC-Record-ID", record_id(F.col("page_id"))),
+        ("WARC-Record-ID", record_id(F.col("row"), F.col("page_id"), F.col("digest"))),
         ("WARC-Date", now),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         ("WARC-Profile", F.when(is_revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-        ("WARC-Refers-To", F.when(is_revisit, record_id(F.col("original.page_id")))),
+        ("WARC-Refers-To", F.when(is_revisit, record_id(F.col("original.row"), F.col("original.page_id"), F.col("digest")))),
         ("WARC-Refers-To-Target-URI", F.col("original.url")),
         ("Page-ID", F.col("page_id").cast("string")),
         ("Content-Type", F.lit("application/http; msgtype=response")),
@@ -95,12 +100,12 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     ]
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")) for name, value in fields]
     header = F.concat(F.lit("WARC/1.1\r\n"), *[F.coalesce(x, F.lit("")) for x in lines], F.lit("\r\n"), http)
-    payloads = pages.select("page_id", html.alias("html"))
-    total = headers.agg(F.sum("n")).first()[0] or 0
-    records = roles.select("page_id", header.alias("header"), is_revisit.alias("revisit")).join(payloads, "page_id")
+    # Both sides are dealt out as the files are, so that payloads move once.
+    files = int((headers.agg(F.sum("n")).first()[0] or 0) // FILE_BYTES) + 1
+    payloads = pages.select("row", html.alias("html")).repartition(files, "row")
+    records = roles.select("row", header.alias("header"), is_revisit.alias("revisit")).repartition(files, "row").join(payloads, "row")
     (
-        records.select("page_id", F.concat("header", F.when(F.col("revisit"), "").otherwise(F.col("html"))).alias("value"))
-        .repartition(int(total // FILE_BYTES) + 1, "page_id")
+        records.select("row", F.concat("header", F.when(F.col("revisit"), "").otherwise(F.col("html"))).alias("value"))
         .select("value")
         .write.option("lineSep", "\r\n\r\n")
         .option("compression", "gzip")
@@ -137,7 +142,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                             digest, size = base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
                         rows.append(
                             (
-                                int(fields["Page-ID"]),
+                                int(fields["Page-ID"]) if "Page-ID" in fields else None,
                                 fields["WARC-Type"],
                                 fields["WARC-Record-ID"],
                                 fields.get("WARC-Refers-To"),

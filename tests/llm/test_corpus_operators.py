@@ -121,6 +121,17 @@ def test_small_payloads_are_always_stored(spark):
     assert kinds == {1: "response", 2: "response", 3: "response", 4: "revisit"}
 
 
+def test_every_row_gives_one_record(spark):
+    # Null and repeated ids, with equal and with different payloads.
+    rows = [(None, None, "a"), (None, "http://x/1", "b"), (7, "http://x/2", "a"), (7, "http://x/2", "a"), (7, "http://x/3", "c"), (8, None, None)]
+    path = os.path.join(tempfile.mkdtemp(prefix="archives-"), "out")
+    archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    records = archives.resolve_revisits(archives.read_archives(spark, path)).collect()
+    assert Counter((r.page_id, bytes(r.payload).decode()) for r in records) == Counter((i, t or "") for i, _, t in rows)
+    assert len({r.record_id for r in records}) == len(rows)
+    assert sorted((str(r.page_id), r.refers_to) for r in records if r.record_type == "revisit") == [("7", 7), ("None", 7)]
+
+
 def test_no_pages(spark):
     path = os.path.join(tempfile.mkdtemp(), "archives")
     archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
