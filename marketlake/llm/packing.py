@@ -12,6 +12,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 from operator import add
 from string import punctuation
 from unicodedata import normalize
@@ -26,9 +27,9 @@ from marketlake.llm.common import documents, stored, text, with_running_total
 
 CAPACITY = 2048
 END_ID = 0
-# Fillings tried for the largest document, and steps of the search over all of them.
-BRANCHES = 4
+# Completions that the search tries, and steps whose tables of sums it keeps.
 STEPS = 20_000
+KEPT = 32
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -121,99 +122,128 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     return docs.select(F.col("doc_id").cast("long"), text().cast("binary").alias("data")).mapInArrow(cut, PIECES)
 
 
-def fillings(left: int, lengths: list[int], counts: dict[int, int]) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``left``, least waste first.
+def fillings(left: int, counts: dict[int, int]) -> Iterator[tuple[int, ...]]:
+    """Every way to fill ``left`` with documents of the lengths in ``counts``, least waste and longest documents first.
 
-    A single document that fills it leaves nothing better. Otherwise each
-    choice of the largest one is completed by the largest that still fit.
+    A single document that fills it leaves nothing better.
     """
     if counts.get(left):
-        return [(left,)]
-    found = []
-    i = bisect_right(lengths, left) - 1
-    while i >= 0 and len(found) < 64:
-        chosen, rest, used, j = [lengths[i]], left - lengths[i], 1, i
-        while rest and j >= 0:
-            exact = counts.get(rest, 0) - (used if rest == lengths[j] else 0)
-            k = bisect_right(lengths, rest) - 1 if exact <= 0 else lengths.index(rest)
-            if k < 0:
-                break
-            if k >= j:
-                k, used = (j, used + 1) if used < counts[lengths[j]] else (j - 1, 1)
-                if k < 0:
-                    break
-            else:
-                used = 1
-            j = k
-            chosen.append(lengths[j])
-            rest -= lengths[j]
-        found.append((rest, [-x for x in chosen]))
-        if not rest:
-            break
-        i -= 1
-    return [tuple(-x for x in chosen) for _, chosen in sorted(found)[:BRANCHES]] or [()]
+        yield (left,)
+        return
+    lengths = sorted(n for n in counts if n <= left)
+    most = [min(counts[n], left // n) for n in lengths]
+    # Bit t of reached[i] tells whether the first i lengths can add up to t.
+    reached = [1]
+    for n, copies in zip(lengths, most):
+        sums, some = reached[-1], 1
+        while copies:
+            some = min(some, copies)
+            sums |= sums << some * n
+            copies -= some
+            some *= 2
+        reached.append(sums & (2 << left) - 1)
+
+    def exact(total: int, i: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+            return
+        for j in range(min(i, bisect_right(lengths, total)) - 1, -1, -1):
+            if not reached[j + 1] >> total & 1:
+                return
+            n = lengths[j]
+            for copies in range(min(most[j], total // n), 0, -1):
+                if reached[j] >> total - copies * n & 1:
+                    for others in exact(total - copies * n, j):
+                        yield (n,) * copies + others
+
+    for total in range(left, -1, -1):
+        if reached[-1] >> total & 1:
+            yield from exact(total, len(lengths))
+
+
+def dominated(filling: tuple[int, ...], rest: int, counts: dict[int, int]) -> bool:
+    """Whether a document left out fits in the place of some of ``filling`` and is at least as long.
+
+    ``rest`` is what the filling wastes. One document in the place of one other must be longer.
+    """
+    single, several = 0, 0
+    for n in filling:
+        several |= (single | several) << n
+        single |= 1 << n
+    unused = [n for n, c in counts.items() if c > filling.count(n)]
+    window = (1 << rest + 1) - 1
+    # Sums from n - rest to n; the empty sum stands for room that is left.
+    return any(
+        n <= rest or (several << rest) >> n & window or (single << rest) >> n & window >> 1 for n in unused
+    )
 
 
 def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """(lengths of one sequence, number of such sequences) for ``counts`` documents of each length.
 
-    Branch and bound over completions of the largest document. A completion is
-    used as often as the counts allow, so a step uses up a length. The first
-    descent takes the best fit each time and is the first incumbent; a branch
-    ends once its waste leaves no room for a packing with fewer sequences.
+    Branch and bound over the undominated completions of the largest document.
+    A completion is used as often as the counts allow, so a step uses up a
+    length. The first descent takes the best fit each time and is the first
+    incumbent; a branch ends once its waste leaves no room for a packing with
+    fewer sequences. The search ends after STEPS completions beyond a descent.
     """
     counts = {n: c for n, c in counts.items() if c}
     total = sum(n * c for n, c in counts.items())
     least = -(-total // capacity)
-    lengths = sorted(counts)
     best, best_n = None, 1 << 62
-    path: list[tuple[tuple[int, ...], int]] = []
-    open_branches: list[list[tuple[int, ...]]] = []
+    # Each step's completions still to come, how many were taken, and the step taken now.
+    branches: list[list] = []
     waste = used = 0
 
-    def change(filling: tuple[int, ...], copies: int) -> None:
+    def place(filling: tuple[int, ...], copies: int) -> None:
+        nonlocal waste, used
         for n in filling:
-            now = counts.get(n, 0) + copies
-            if now:
-                if n not in counts:
-                    lengths.insert(bisect_right(lengths, n), n)
-                counts[n] = now
-            else:
+            counts[n] = counts.get(n, 0) - copies
+            if not counts[n]:
                 del counts[n]
-                lengths.remove(n)
+        waste += copies * (capacity - sum(filling))
+        used += copies
+
+    def completions(largest: int) -> Iterator[tuple[int, ...]]:
+        others = {n: c - (n == largest) for n, c in counts.items() if c > (n == largest)}
+        return ((way, others) for way in fillings(capacity - largest, others))
 
+    descend = True
     for _ in range(STEPS + 2 * capacity):
-        if lengths and waste <= (best_n - 1) * capacity - total:
-            largest = lengths[-1]
-            change((largest,), -1)
-            ways = fillings(capacity - largest, lengths, counts)
-            change((largest,), 1)
-            open_branches.append([(largest, *way) for way in reversed(ways)])
+        if descend:
+            if not counts:
+                best, best_n = [b[3] for b in branches], used
+                if best_n == least:
+                    break
+                descend = False
+            else:
+                largest = max(counts)
+                branches.append([largest, completions(largest), 0, None])
+                if len(branches) > KEPT:
+                    # Made again on return, as tables of sums take room.
+                    branches[-KEPT - 1][1] = None
+        if not branches:
+            break
+        branch = branches[-1]
+        if branch[3]:
+            place(branch[3][0], -branch[3][1])
+            branch[3] = None
+        if branch[1] is None:
+            branch[1] = islice(completions(branch[0]), branch[2], None)
+        way, others = next(branch[1], (None, None))
+        branch[2] += 1
+        rest = capacity - branch[0] - sum(way or ())
+        if way is None or waste + rest > (best_n - 1) * capacity - total:
+            branches.pop()
+            descend = False
+        elif branch[2] > 1 and dominated(way, rest, others):
+            descend = False
         else:
-            if not lengths and used < best_n:
-                best, best_n = list(path), used
-            if best_n == least:
-                break
-            while open_branches and not open_branches[-1]:
-                open_branches.pop()
-                if path:
-                    filling, copies = path.pop()
-                    change(filling, copies)
-                    waste -= copies * (capacity - sum(filling))
-                    used -= copies
-            if not open_branches:
-                break
-            if len(path) == len(open_branches):
-                filling, copies = path.pop()
-                change(filling, copies)
-                waste -= copies * (capacity - sum(filling))
-                used -= copies
-        filling = open_branches[-1].pop()
-        copies = min(counts[n] // filling.count(n) for n in set(filling))
-        change(filling, -copies)
-        path.append((filling, copies))
-        waste += copies * (capacity - sum(filling))
-        used += copies
+            filling = (branch[0], *way)
+            copies = min(counts[n] // filling.count(n) for n in set(filling))
+            place(filling, copies)
+            branch[3] = (filling, copies)
+            descend = waste <= (best_n - 1) * capacity - total
     return best
 
 

@@ -156,6 +156,11 @@ def test_packing_plans_place_every_length(seed):
     assert least <= sum(c for _, c in plan) <= 1.1 * least + 2
 
 
+def test_packing_finds_the_fewest_sequences():
+    plan = packing.pack_lengths(dict.fromkeys((1024, 1000, 698, 600, 350, 220, 204), 1), 2048)
+    assert sorted((sorted(filling), copies) for filling, copies in plan) == [([204, 220, 600, 1024], 1), ([350, 698, 1000], 1)]
+
+
 def test_packed_tokens(spark):
     path = packing.word_tokenizer()
     tokenizer = Tokenizer.from_file(path)
