@@ -85,7 +85,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    per_class: int = 3000,
+    per_class: int = 8000,
     max_features: int = 1000,
     fairness: float = 10.0,
 ) -> ToxicityModel | None:
@@ -115,13 +115,17 @@ def fit_toxicity(
     )
     names = [r["feature"] for r in telling.select("feature").collect()]
     known = F.lit(names) if names else F.array().cast("array<string>")
-    kept = [F.array_intersect(c, known).alias(c) for c in ("features", "swapped")]
+
+    def numbers(features: str) -> Column:
+        """Positions in ``names``, which take less room here than the features."""
+        return F.transform(F.array_intersect(features, known), lambda f: (F.array_position(known, f) - 1).cast("int"))
+
+    kept = [numbers(c).alias(c) for c in ("features", "swapped")]
     rows = sorted(sample.select("doc_id", "toxic", *kept).collect())
     overall = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    number = {f: i for i, f in enumerate(names)}
-    x = _matrix([r["features"] for r in rows], number)
+    x = _matrix([r["features"] for r in rows], len(names))
     pairs = [r for r in rows if r["swapped"] is not None]
-    change = _matrix([r["features"] for r in pairs], number) - _matrix([r["swapped"] for r in pairs], number)
+    change = _matrix([r["features"] for r in pairs], len(names)) - _matrix([r["swapped"] for r in pairs], len(names))
     y = np.array([r["toxic"] for r in rows], np.float32)
     weights, intercept = _fit_logistic(x, y, change, fairness)
     # The sample has as many of either class; the intercept returns to their true shares.
@@ -129,10 +133,10 @@ def fit_toxicity(
     return ToxicityModel({f: float(w) for f, w in zip(names, weights)}, float(intercept))
 
 
-def _matrix(rows: list[list[str]], number: dict[str, int]) -> np.ndarray:
-    m = np.zeros((len(rows), len(number)), np.float32)
+def _matrix(rows: list[list[int]], width: int) -> np.ndarray:
+    m = np.zeros((len(rows), width), np.float32)
     for i, features in enumerate(rows):
-        m[i, [number[f] for f in features]] = 1
+        m[i, features] = 1
     return m
 
 

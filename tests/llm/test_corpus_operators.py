@@ -217,6 +217,13 @@ def test_scores_ignore_which_group_is_named(spark):
     assert fair[4] == fair[5] < 0.5
 
 
+def test_rarer_words_count(spark):
+    # Made-up words; one in 130 of the toxic texts has another insult than the rest.
+    rows = [(i, "fine day" if i % 2 else "zarb day" if i % 260 == 0 else "grok day", None) for i in range(13_000)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _, _ in rows], "doc_id long, toxic int")
+    assert fit_toxicity(documents(spark, rows), labels).weights["zarb"] > 0
+
+
 def test_no_model_without_both_classes(spark):
     docs = documents(spark, [(1, "a", None), (None, None, None)])
     labels = spark.createDataFrame([(1, 0), (None, 1), (2, None)], "doc_id long, toxic int")
