@@ -47,9 +47,16 @@ def clean_number(c: Column | str, precision: int = 38, scale: int = 4) -> Column
     return _number_text(c).try_cast(f"decimal({precision},{scale})")
 
 
+def is_whole(c: Column | str) -> Column:
+    """Whether a lenient number is integral, judged on its text's own decimals, so '100.00001' isn't."""
+    text = _number_text(c)
+    fine, wide = text.try_cast("decimal(38,18)"), text.try_cast("decimal(38,4)")
+    return F.coalesce(fine == F.floor(fine), wide == F.floor(wide))
+
+
 def whole_number(c: Column | str) -> Column:
     """Lenient count: a clean number that is integral ('100.0' is 100); a fraction is null."""
-    d = _number_text(c).try_cast("decimal(38,4)")
+    d = _number_text(c).try_cast("decimal(38,18)")
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 

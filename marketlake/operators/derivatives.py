@@ -79,6 +79,42 @@ def open_interest_by_underlying(bars: DataFrame) -> DataFrame:
     return agg.withColumn("put_call_ratio", ratio)
 
 
+def max_pain(bars: DataFrame) -> DataFrame:
+    """The strike at which an expiry's option holders would be paid least, per underlying, day and expiry.
+
+    At a settlement price x, calls pay x minus their strike below x, puts their
+    strike minus x above it. With running sums of open interest over the sorted
+    strikes, each candidate strike costs one step instead of a pass over all
+    strikes. Among equal payouts the lowest strike wins.
+    """
+    group = ["trade_date", "symbol", "expiry"]
+
+    def side(kind: str):
+        return F.coalesce(F.sum(F.when(F.col("option_type") == kind, F.col("open_interest"))), F.lit(0))
+
+    strikes = (
+        _options(bars, None, None, None)
+        .where("strike is not null")
+        .groupBy(*group, "strike")
+        .agg(side("CE").alias("calls"), side("PE").alias("puts"))
+    )
+    below = Window.partitionBy(*group).orderBy("strike")
+    above = Window.partitionBy(*group).orderBy(F.desc("strike"))
+
+    def owed(side: str, w):
+        """What the contracts up to here pay: their number times this strike, less (or plus) their own strikes."""
+        amount = F.sum(F.col("strike") * F.col(side).cast("decimal(18,0)")).over(w)
+        return F.abs(F.col("strike") * F.sum(side).over(w).cast("decimal(18,0)") - amount)
+
+    payout = (owed("calls", below) + owed("puts", above)).cast("decimal(38,4)")
+    return (
+        strikes.select(*group, "strike", payout.alias("payout"))
+        .groupBy(*group)
+        .agg(F.min(F.struct("payout", "strike")).alias("least"), F.count("*").alias("strikes"))
+        .select(*group, F.col("least.strike").alias("max_pain_strike"), "least.payout", "strikes")
+    )
+
+
 def market_turnover(daily_bars: DataFrame, contract_bars: DataFrame) -> DataFrame:
     """Turnover per (trade_date, segment) plus a daily total across segments.
 

@@ -124,15 +124,17 @@ def mcx_bhavcopy(spark: SparkSession, root: str, instrument: str = "ALL", reject
 # Expected-result queries (DuckDB) stating what the jobs above return, with no as_of bound.
 
 
-def _captures_sql(report: str) -> str:
-    return f"SELECT * FROM snapshots WHERE report = '{report}' AND json_valid(doc)"
+def _captures_sql(report: str, table: str = "snapshots") -> str:
+    return f"SELECT * FROM {table} WHERE report = '{report}' AND json_valid(doc)"
 
 
-def _elements_sql(report: str, path: str, keep: str = "seq, captured_at, request_key") -> str:
+def _elements_sql(
+    report: str, path: str, keep: str = "seq, captured_at, request_key", table: str = "snapshots"
+) -> str:
     """One row per element of the array at ``path`` of every valid capture: (keep..., ordinal, e)."""
     return f"""
     SELECT {keep}, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS ordinal, unnest(arr) AS e
-    FROM (SELECT *, CAST(json_extract(doc, '{path}') AS JSON[]) AS arr FROM ({_captures_sql(report)})
+    FROM (SELECT *, CAST(json_extract(doc, '{path}') AS JSON[]) AS arr FROM ({_captures_sql(report, table)})
           WHERE json_type(doc, '{path}') = 'ARRAY')"""
 
 
@@ -265,11 +267,16 @@ SELECT symbol, series, company, purpose, ex_date, record_date FROM ({_latest(f''
   FROM ({_elements_sql("corporate_actions", "$")})''', "symbol, ex_date, purpose", ", ordinal DESC")})
 WHERE ex_date IS NOT NULL"""
 
-INSIDER_TRADES_SQL = f"""
+def insider_trades_sql(table: str) -> str:
+    """Distinct insider-trading disclosures of the captures in ``table``."""
+    return f"""
 SELECT DISTINCT {sqltext.parse_date(_s("$.date"), _DOC_DATE)} AS disclosure_date, {_s("$.symbol")} AS symbol,
   {_s("$.acqName")} AS person, {_s("$.personCategory")} AS category, {_s("$.tdpTransactionType")} AS side,
   {sqltext.whole_number(_s("$.secAcq"))} AS quantity, {sqltext.clean_number(_s("$.secVal"))} AS value
-FROM ({_elements_sql("insider_trades", "$.data")})"""
+FROM ({_elements_sql("insider_trades", "$.data", table=table)})"""
+
+
+INSIDER_TRADES_SQL = insider_trades_sql("snapshots")
 
 JSON_DOCUMENT_SCAN_SQL = """
 SELECT seq, report, captured_at, request_key, valid,

@@ -42,7 +42,7 @@ def clean_number(e: str, type_: str = "DECIMAL(20,4)") -> str:
 
 def whole_number(e: str) -> str:
     """A lenient whole number ('100.0' is 100, a fraction is null)."""
-    d = f"TRY_CAST({number_text(e)} AS DECIMAL(38,4))"
+    d = f"TRY_CAST({number_text(e)} AS DECIMAL(38,18))"
     return f"(CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END)"
 
 
@@ -56,26 +56,34 @@ def parse_date(e: str, formats=DATE_FORMATS) -> str:
     return "coalesce(" + ", ".join(parts) + ")"
 
 
-def daily_bars() -> str:
-    """Clean, deduplicated daily bars from equity_eod."""
-    prices = ["prev_close", "open", "high", "low", "last", "close", "avg_price"]
+PRICES = ("prev_close", "open", "high", "low", "last", "close", "avg_price")
+
+
+def equity_lines() -> str:
+    """Clean equity_eod lines with a readable date and symbol."""
     return f"""
-    SELECT trade_date, symbol, series, {", ".join(prices)}, volume, turnover, trades, deliverable_qty
-    FROM (
-      SELECT *, row_number() OVER (PARTITION BY trade_date, symbol, series
-                                   ORDER BY landed_at DESC, line_no DESC, src_file DESC) AS rn
-      FROM (
+      SELECT * FROM (
         SELECT src_file, line_no, landed_at,
-          {parse_date("trad_dt")} AS trade_date,
+          {parse_date("trad_dt", ("%d-%m-%Y", "%Y-%m-%d", "%Y%m%d", "%d-%b-%Y"))} AS trade_date,
           nullif(upper({ws_trim("symbol")}), '') AS symbol,
           upper({ws_trim("series")}) AS series,
-          {", ".join(f"{clean_number(c)} AS {c}" for c in prices)},
+          {", ".join(f"{clean_number(c)} AS {c}" for c in PRICES)},
           {whole_number("traded_qty")} AS volume,
           {clean_number("turnover")} AS turnover,
           {whole_number("trades")} AS trades,
           {whole_number("deliv_qty")} AS deliverable_qty
         FROM equity_eod
-      ) WHERE trade_date IS NOT NULL AND symbol IS NOT NULL
+      ) WHERE trade_date IS NOT NULL AND symbol IS NOT NULL"""
+
+
+def daily_bars() -> str:
+    """Clean, deduplicated daily bars from equity_eod."""
+    return f"""
+    SELECT trade_date, symbol, series, {", ".join(PRICES)}, volume, turnover, trades, deliverable_qty
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY trade_date, symbol, series
+                                   ORDER BY landed_at DESC, line_no DESC, src_file DESC) AS rn
+      FROM ({equity_lines()})
     ) WHERE rn = 1"""
 
 

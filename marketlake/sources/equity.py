@@ -7,7 +7,7 @@ expressions; one shuffle picks the surviving version of each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.cleaning import clean_number, clean_text, lenient_double, unicode_trim, whole_number
@@ -16,6 +16,9 @@ from marketlake.sources.common import latest_per_key
 
 PRICE = "decimal(20,4)"
 
+# The date spellings of equity lines, '/' counting as '-'.
+LINE_DATE_FORMATS = ("d-M-yyyy", "yyyy-M-d", "yyyyMMdd", "d-MMM-yyyy")
+
 # Canonical bar columns, in order.
 DAILY_BAR_COLUMNS = [
     "trade_date", "symbol", "series", "prev_close", "open", "high", "low", "last", "close",
@@ -29,7 +32,7 @@ def _typed_lines(raw: DataFrame) -> DataFrame:
         "src_file",
         "line_no",
         "landed_at",
-        parse_date("trad_dt").alias("trade_date"),
+        parse_date("trad_dt", LINE_DATE_FORMATS).alias("trade_date"),
         F.when(sym != "", sym).alias("symbol"),
         F.upper(unicode_trim("series")).alias("series"),
         *[
@@ -73,6 +76,29 @@ def daily_bars(raw: DataFrame) -> DataFrame:
     return load_daily_bars(raw)[0]
 
 
+def bar_revisions(raw: DataFrame) -> DataFrame:
+    """Every version of each daily bar with the time in which it was the known one.
+
+    At any time the known bar is the one that ``load_daily_bars`` gives from the
+    lines landed up to then. A landing that changes no value makes no version;
+    values that return after others do. ``known_to`` is null for current bars.
+    """
+    key = ["trade_date", "symbol", "series"]
+    values = DAILY_BAR_COLUMNS[len(key) :]
+    lines = _typed_lines(raw).where("trade_date is not null and symbol is not null")
+    landings = latest_per_key(lines, [*key, "landed_at"], [F.desc("line_no"), F.desc("src_file")])
+    history = Window.partitionBy(*key).orderBy("landed_at")
+    before = F.lag(F.struct(*values)).over(history)
+    versions = landings.withColumn("_same", before.eqNullSafe(F.struct(*values))).where("not _same")
+    return versions.select(
+        *key,
+        F.row_number().over(history).alias("version"),
+        F.col("landed_at").alias("known_from"),
+        F.lead("landed_at").over(history).alias("known_to"),
+        *values,
+    )
+
+
 # Positional layout of a price-volume line: three text fields, then ten
 # lenient numbers, bound by position whatever the header says.
 POSITIONAL_TEXT = (("symbol", "symbol"), ("series", "series"), ("trad_dt", "date"))

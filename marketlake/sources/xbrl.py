@@ -35,14 +35,60 @@ FACT_TYPE = T.StructType(
 FACT_BATCH_ROWS = 8192
 
 
+FIGURE_TYPE = T.StructType(
+    [
+        T.StructField("doc", T.StringType()),
+        T.StructField("ordinal", T.IntegerType()),
+        T.StructField("item", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("context", T.StringType()),
+        # Null where the document has no such context.
+        T.StructField("breakdown", T.BooleanType()),
+        T.StructField("start", T.StringType()),
+        T.StructField("end", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
 class _Rejected(Exception):
     pass
 
 
-def xml_facts(data: bytes) -> list[tuple[str, str, dict]]:
+class Contexts(dict):
+    """The contexts of one document by id: which period a figure covers, and whether of a part of the company only.
+
+    Each is a dict with the texts of startDate, endDate and instant as far as
+    it has them, and ``breakdown`` if it holds a segment or scenario. The first
+    context of an id counts.
+    """
+
+    def __init__(self):
+        self.open = None
+        self.depth = 0
+
+    def enter(self, tag: str, attrs: dict, depth: int) -> None:
+        if tag == "context" and self.open is None:
+            self.open, self.depth = {}, depth
+            self.setdefault(attrs.get("id"), self.open)
+        elif tag in ("segment", "scenario") and self.open is not None:
+            self.open["breakdown"] = True
+
+    def text(self, tag: str, value: str) -> None:
+        if self.open is not None and tag in ("startDate", "endDate", "instant"):
+            self.open.setdefault(tag, value)
+
+    def leave(self, depth: int) -> None:
+        if self.open is not None and depth == self.depth:
+            self.open = None
+
+
+def xml_facts(data: bytes, contexts: Contexts | None = None) -> list[tuple[str, str, dict]]:
     """(tag, value, attrs) of every non-blank text node of one document.
 
-    Raises ValueError for input that is not UTF-8, not well-formed, or has a DTD.
+    Fills ``contexts``, when given, from the same pass. Raises ValueError for
+    input that is not UTF-8, not well-formed, or has a DTD.
     """
     try:
         data.decode("utf-8")
@@ -60,13 +106,19 @@ def xml_facts(data: bytes) -> list[tuple[str, str, dict]]:
             if value and stack:
                 tag, attrs = stack[-1]
                 facts.append((tag, value, attrs))
+                if contexts is not None:
+                    contexts.text(tag, value)
 
     def start(name, attrs):
         flush()
         stack.append((name.rsplit(":", 1)[-1], dict(attrs)))
+        if contexts is not None:
+            contexts.enter(*stack[-1], len(stack))
 
     def end(name):
         flush()
+        if contexts is not None:
+            contexts.leave(len(stack))
         stack.pop()
 
     def chars(s):
@@ -142,6 +194,48 @@ def parsed_documents(docs: DataFrame) -> DataFrame:
     return spread(docs.select("doc", "content").filter(F.col("content").isNotNull())).mapInPandas(_facts_of, FACT_TYPE)
 
 
+def _figures_of(batches):
+    names = FIGURE_TYPE.fieldNames()
+
+    def frame(rows):
+        return pd.DataFrame({n: pd.Series([r[i] for r in rows], dtype=object) for i, n in enumerate(names)})
+
+    for batch in batches:
+        rows = []
+        for doc, content in zip(batch["doc"], batch["content"]):
+            contexts = Contexts()
+            try:
+                facts = xml_facts(bytes(content), contexts)
+            except ValueError as e:
+                rows.append((doc, *[None] * (len(names) - 2), str(e)))
+                continue
+            for i, (tag, value, attrs) in enumerate(facts):
+                if "contextRef" not in attrs or "unitRef" not in attrs:
+                    continue
+                ref = attrs["contextRef"]
+                c = contexts.get(ref)
+                about = (None,) * 3 if c is None else (
+                    "breakdown" in c, c.get("startDate"), c.get("endDate") or c.get("instant")
+                )
+                rows.append((doc, i, tag, value, attrs["unitRef"], ref, *about, None))
+                if len(rows) >= FACT_BATCH_ROWS:
+                    yield frame(rows)
+                    rows = []
+        if rows:
+            yield frame(rows)
+
+
+def parsed_figures(docs: DataFrame) -> DataFrame:
+    """Facts with a unit and a context, each with its context's period as text.
+
+    Ordinals are those of ``xbrl_facts``. An unreadable document gives one row
+    that carries ``error`` and nothing else.
+    """
+    return spread(docs.select("doc", "content").filter(F.col("content").isNotNull())).mapInPandas(
+        _figures_of, FIGURE_TYPE
+    )
+
+
 def xbrl_facts(docs: DataFrame) -> DataFrame:
     """One row per fact: doc, ordinal (from 0 per document), tag, value, attrs."""
     return parsed_documents(docs).filter("error is null").drop("error")

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 # Tables registered as DuckDB views for the expected-result queries.
 TABLES = (
-    "contract_eod", "equity_eod", "feed_frames", "snapshots", "security_master", "index_membership",
+    "contract_eod", "equity_eod", "feed_frames", "snapshots", "disclosures", "security_master", "index_membership",
     "index_levels", "filings", "xbrl_docs", "deals", "landed_files",
 )
 
