@@ -26,15 +26,28 @@ def text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Lets Spark delete a query's shuffle files when the query has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """``df`` written as Parquet in the shared folder and read back.
 
     Cuts the lineage: later steps read the table instead of computing it again,
-    also after an executor is lost.
+    also after an executor is lost. With ``free_shuffles``, the files that were
+    shuffled for it are deleted at once instead of when the session gets to it.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    if free_shuffles:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if free_shuffles:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:

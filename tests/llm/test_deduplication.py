@@ -12,14 +12,16 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import near_copies as near
+from marketlake.llm import passages
 from marketlake.llm.common import connected_components
 from marketlake.llm.exact_copies import exact_copies
 from marketlake.llm.lines import LOWER, STRIPPED, UPPER, without_repeated_lines
-from marketlake.llm.passages import repeated_passages
+from marketlake.llm.passages import repeated_passages, sequence_hashes
 
 SCHEMA = "doc_id long, text string, keep_id string, rep string, digest string, pos string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -142,6 +144,15 @@ def test_repeated_lines(docs, rows):
     assert any(n for _, n, _ in want.values())
 
 
+def test_passages_are_told_apart_by_their_words(spark, monkeypatch):
+    """Hashes that can only be 0 to 3 make most sequences look repeated."""
+    monkeypatch.setattr(passages, "sequence_hashes", lambda words, width: sequence_hashes(words, width) & np.uint64(3))
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices("abcdefgh", k=60)) for _ in range(30)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.n_removed, r.kept_text == texts[r.doc_id]) for r in repeated_passages(df).collect()} == {(0, True)}
+
+
 @pytest.mark.parametrize("operator", [exact_copies, near.near_copies, repeated_passages, without_repeated_lines])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
