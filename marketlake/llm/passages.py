@@ -95,7 +95,11 @@ def repeated_passages(docs: DataFrame, width: int = 13, with_text: bool = True)
     )
     single = anchored.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
     shared = single.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = single.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    wanted = stored(
+        single.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")),
+        "repeated-anchors",
+        free_shuffles=True,
+    )
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
