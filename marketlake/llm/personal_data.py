@@ -4,9 +4,12 @@ Strict patterns with their checks (number ranges, Luhn digits, lengths) give
 the base spans. Each pattern takes the longest match and gives up on it if the
 check fails, so a card number beside another number, or a phone number before
 one, is lost. Looser generators propose everything that looks similar, parts of
-failed matches included; boosted trees, fitted to tell base spans from other
+failed matches included. Proposals that pass their kind's pattern and check on
+their own are added, and boosted trees, fitted to tell base spans from other
 proposals by format and context, add those that look just like personal data.
-Kinds with too few examples to fit add what passes their own pattern and check.
+
+Every search passes over a text once, whatever it holds: a run of characters is
+tried from its start only, and never again from its middle.
 """
 
 from __future__ import annotations
@@ -24,26 +27,29 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import documents, stored, text
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+# What may stand before the at sign, and what must follow it.
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+# Card numbers are written in one piece, in fours, or as 4, 6 and 4 or 5 digits.
+CARD_FORM = re.compile(r"[0-9]{14,19}|([0-9]{4}[\x20-]){3}[0-9]{2,4}([\x20-][0-9]{1,3})?|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5}")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 STRICT = (EMAIL, IP, CARD, PHONE)
 # Anything with an at sign, and any run of digits with the signs used to group them.
-LOOSE = re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}|[+(]?[0-9][0-9().\x20-]{5,30}[0-9]")
+LOOSE = re.compile(r"[^\s@]{1,64}+@[^\s@]{1,255}|[+(]?[0-9][0-9().\x20-]{5,30}[0-9]")
 # Words that announce personal data.
 CONTEXT = re.compile(r"(?i)\b(?:e-?mail|mail|contact|write|ip|host|server|address|card|visa|pay|tel|phone|call|mobile|fax)\b")
 NOT_DIGITS = re.compile(r"[^0-9]")
 DIGITS = re.compile(r"[0-9]+")
 # Fewest and most digits of card and phone numbers.
 CARD_DIGITS, PHONE_DIGITS = (14, 19), (10, 15)
-# Examples that a kind needs of base spans and of other proposals to be fitted.
-EXAMPLES = 50
 # Steps in which scores are counted.
 STEPS = 1000
 
 SPAN = "struct<kind: int, start: int, end: int>"
-FOUND = f"doc_id long, base array<{SPAN}>, loose array<struct<kind: int, start: int, end: int, base: int, passes: int, x: array<double>>>"
+FOUND = f"row long, doc_id long, base array<{SPAN}>, loose array<struct<kind: int, start: int, end: int, base: int, passes: int, x: array<double>>>"
 
 
 def luhn(digits: str) -> bool:
@@ -57,24 +63,38 @@ def valid(kind: int, found: str) -> bool:
     if kind == 0:
         return True
     if kind == 1:
-        return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in found.split("."))
+        numbers = [x.lstrip("0") for x in found.split(".")]
+        return all(len(x) <= 3 and int(x or 0) <= 255 for x in numbers)
     digits = NOT_DIGITS.sub("", found)
     least, most = CARD_DIGITS if kind == 2 else PHONE_DIGITS
     return least <= len(digits) <= most and (kind == 3 or luhn(digits))
 
 
+def addresses(t: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every match of EMAIL, found leftwards and rightwards from each at sign."""
+    free, at = 0, t.find("@")
+    while at >= 0:
+        start = at
+        while start > free and t[start - 1] in MAILBOX:
+            start -= 1
+        domain = DOMAIN.match(t, at + 1) if start < at else None
+        if domain:
+            free = domain.end()
+            yield start, free
+        at = t.find("@", at + 1)
+
+
 def base_spans(t: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every strict match that passes its check, in order."""
     patterns = [(1, IP), (2, CARD)]
-    if "@" in t:
-        patterns.append((0, EMAIL))
     if "+" in t:
         patterns.append((3, PHONE))
-    return sorted((m.start(), k, m.end()) for k, p in patterns for m in p.finditer(t) if valid(k, m.group()))
+    numbers = [(m.start(), k, m.end()) for k, p in patterns for m in p.finditer(t) if valid(k, m.group())]
+    return sorted(numbers + [(start, 0, end) for start, end in addresses(t)])
 
 
 def parts(t: str) -> Iterator[tuple[int, int, int]]:
-    """(start, kind, end) of runs of whole digit groups, as long as a card or phone number, in longer matches.
+    """(start, kind, end) of runs of whole digit groups in longer matches that pass as a card or phone number.
 
     A card number may start at any group, a phone number only at its plus sign.
     """
@@ -91,14 +111,17 @@ def parts(t: str) -> Iterator[tuple[int, int, int]]:
                     digits += end - first
                     if digits > most:
                         break
-                    if digits >= least and end - start < m.end() - m.start():
-                        yield (start if kind == 2 else m.start()), kind, end
+                    begin = start if kind == 2 else m.start()
+                    if digits >= least and end - begin < m.end() - m.start() and valid(kind, t[begin:end]):
+                        yield begin, kind, end
 
 
 def proposals(t: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, int, list[float]]]:
     """(kind, start, end, whether a base span, whether it passes, features) of base spans and of similar text elsewhere.
 
-    Text passes if all of it matches its kind's pattern and the match passes the kind's check.
+    Text passes if all of it matches its kind's pattern and the match passes the
+    kind's check; card numbers, which random digits often resemble, must also be
+    written like one.
     """
     spans = {(start, kind, end): 1 for start, kind, end in base}
     loose = list(parts(t))
@@ -119,7 +142,8 @@ def proposals(t: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, i
         found = t[start:end]
         groups = [len(g) for g in DIGITS.findall(found)] or [0]
         before, after = t[max(0, start - 30) : start], t[end : end + 15]
-        passes = int(known or bool(STRICT[kind].fullmatch(found)) and valid(kind, found))
+        form = CARD_FORM if kind == 2 else STRICT[kind]
+        passes = int(known or bool(form.fullmatch(found)) and valid(kind, found))
         yield kind, start, end, known, passes, [
             float(kind),
             float(end - start),
@@ -154,11 +178,12 @@ def proposed_spans(docs: DataFrame) -> DataFrame:
                 bases.append([{"kind": k, "start": s, "end": e} for s, k, e in base])
                 loose.append([dict(zip(("kind", "start", "end", "base", "passes", "x"), p)) for p in proposals(t, base)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(bases, pa.list_(span)), pa.array(loose, pa.list_(wide))],
-                ["doc_id", "base", "loose"],
+                [batch.column("row"), batch.column("doc_id"), pa.array(bases, pa.list_(span)), pa.array(loose, pa.list_(wide))],
+                ["row", "doc_id", "base", "loose"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), text().alias("text")).mapInArrow(search, FOUND)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text().alias("text"))
+    return rows.mapInArrow(search, FOUND)
 
 
 def accepted(proposed: DataFrame, sample: int = 5_000) -> DataFrame:
@@ -167,28 +192,28 @@ def accepted(proposed: DataFrame, sample: int = 5_000) -> DataFrame:
     The trees are fitted to about ``sample`` base spans and as many other
     proposals of each kind, all weighing the same. Then every proposal is
     scored, and a kind's threshold is the lowest score from which on at least
-    95 % of all its proposals in the table are base spans. Kinds with fewer than
-    EXAMPLES of either add the proposals that pass.
+    95 % of all its proposals in the table are base spans. What passes is added
+    whatever its score, and is all that a kind adds whose proposals are all base
+    spans or all others, so that there is nothing to learn.
     """
     counts: dict[int, dict[int, int]] = defaultdict(dict)
     for r in proposed.groupBy("kind", "base").count().collect():
         counts[r["kind"]][r["base"]] = r["count"]
-    fitted = {k: n for k, n in counts.items() if min(n.get(0, 0), n.get(1, 0)) >= EXAMPLES}
-    others = proposed.where("base = 0")
-    by_check = others.where(~F.col("kind").isin(*fitted) & (F.col("passes") == 1)).select("doc_id", "kind", "start", "end")
+    fitted = {k: n for k, n in counts.items() if len(n) == 2}
+    by_check = proposed.where("base = 0 and passes = 1").select("row", "kind", "start", "end")
     if not fitted:
         return by_check
     classes = [(F.col("kind") == k) & (F.col("base") == b) for k in fitted for b in (0, 1)]
     sizes = [fitted[k][b] for k in fitted for b in (0, 1)]
     share = F.coalesce(*[F.when(c, sample / n) for c, n in zip(classes, sizes)])
     weight = F.coalesce(*[F.when(c, max(1.0, sample / n)) for c, n in zip(classes, sizes)])
-    place = F.pmod(F.xxhash64("doc_id", "start"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    place = F.pmod(F.xxhash64("row", "start", "end"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rows = stored(proposed.where(place < share).select("kind", "base", "x", weight.alias("weight")), "proposals")
     trees = GBTClassifier(labelCol="base", weightCol="weight", maxIter=10, maxDepth=4, maxBins=16, stepSize=0.3, seed=7)
     model = trees.fit(rows.withColumn("features", array_to_vector("x")))
     scored = stored(
         model.transform(proposed.where(F.col("kind").isin(*fitted)).withColumn("features", array_to_vector("x"))).select(
-            "doc_id", "kind", "start", "end", "base", F.floor(vector_to_array("probability")[1] * STEPS).alias("score")
+            "row", "kind", "start", "end", "base", F.floor(vector_to_array("probability")[1] * STEPS).alias("score")
         ),
         "scores",
     )
@@ -204,7 +229,7 @@ def accepted(proposed: DataFrame, sample: int = 5_000) -> DataFrame:
             thresholds[k] = r["score"]
     limit = F.coalesce(*[F.when(F.col("kind") == k, t) for k, t in thresholds.items()])
     by_score = scored.where((F.col("base") == 0) & (F.col("score") >= limit))
-    return by_score.select("doc_id", "kind", "start", "end").unionByName(by_check)
+    return by_score.select("row", "kind", "start", "end").unionByName(by_check)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -214,16 +239,16 @@ def personal_data(docs: DataFrame) -> DataFrame:
     in order, with kinds numbered as in KINDS and positions in characters, the
     end exclusive. ``spans`` holds the base spans and the accepted proposals,
     which may overlap one another.
-    Null and empty texts have none. Rows that repeat a doc_id share what is
-    added. Other columns of ``docs`` are not read.
+    Null and empty texts have none. Rows with a null or repeated doc_id are
+    searched like others. Other columns of ``docs`` are not read.
     """
     found = stored(proposed_spans(docs), "spans")
-    proposed = found.select("doc_id", F.explode("loose").alias("p")).select("doc_id", "p.*")
+    proposed = found.select("row", F.explode("loose").alias("p")).select("row", "p.*")
     base = F.transform("base", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
-    rows = found.select("doc_id", base.alias("base"))
-    added = accepted(proposed).groupBy("doc_id").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
+    rows = found.select("row", "doc_id", base.alias("base"))
+    added = accepted(proposed).groupBy("row").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     none = F.array().cast("array<struct<start: int, kind: int, end: int>>")
-    return rows.join(added, "doc_id", "left").select(
+    return rows.join(added, "row", "left").select(
         "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("added", none))).alias("spans")
     )
 

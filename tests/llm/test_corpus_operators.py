@@ -6,7 +6,9 @@ import base64
 import hashlib
 import os
 import random
+import re
 import tempfile
+import time
 import zlib
 from collections import Counter
 
@@ -246,6 +248,59 @@ def test_base_spans():
     assert found("") == []
 
 
+def plain_spans(t):
+    """Every match of the plain patterns, each position being tried."""
+    patterns = (
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        r"[0-9]([\x20-]?[0-9])+",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+    )
+    for kind, pattern in enumerate(patterns):
+        for m in re.finditer(pattern, t):
+            digits = re.sub("[^0-9]", "", m[0])
+            doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+            fits = (
+                True,
+                all(int(x) <= 255 for x in m[0].split(".")) if kind == 1 else False,
+                14 <= len(digits) <= 19 and sum(d // 10 + d % 10 for d in doubled) % 10 == 0,
+                10 <= len(digits) <= 15,
+            )
+            if fits[kind]:
+                yield m.start(), kind, m.end()
+
+
+def test_base_spans_match_the_plain_patterns():
+    rng = random.Random(4)
+    pieces = [*"aZ9@@..._-+ ()é", "4111111111111111", "10.0.0.1", "+1 555", "a@b.c", "007", " 1234", "@x.y"]
+    seen = set()
+    for _ in range(20_000):
+        t = "".join(rng.choices(pieces, k=rng.randint(1, 12)))
+        found = personal_data.base_spans(t)
+        assert found == sorted(plain_spans(t)), t
+        seen |= {k for _, k, _ in found}
+    assert seen == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize(
+    "t",
+    ["7" * 10**6, "1.2.3." + "0" * 5000, "a" * 10**6 + "@", "a@" * 10**5, "1." * 10**5, "+1 (" * 10**5, "x" * 10**6 + " a@b.c"],
+    ids=["digits", "zeros", "letters", "at signs", "dots", "brackets", "letters and an address"],
+)
+def test_odd_texts_take_little_time(t):
+    before = time.process_time()
+    base = personal_data.base_spans(t)
+    list(personal_data.proposals(t, base))
+    assert time.process_time() - before < 3
+
+
+def test_rows_without_an_id_are_searched_too(spark):
+    # A made-up phone number beside a made-up card number, which hides both from the strict patterns.
+    rows = [(None, "so +1 (555) 555-1234 4111111111111111 it", None), (None, "a@b.c", None)]
+    found = personal_data.personal_data(documents(spark, rows)).collect()
+    assert sorted(len(r.spans) for r in found) == [1, 2]
+
+
 def test_similar_numbers_are_added(spark):
     rng = random.Random(6)
     rows = []
