@@ -67,13 +67,18 @@ _json_check = _json_check_udf.asNondeterministic()
 def single_value(text: Column) -> Column:
     """The text as a VARIANT if the whole of it is one JSON value without duplicate keys, else null.
 
-    A value that something follows can't parse both as the only element of an
-    array and as the last field of an object.
+    The text is parsed once, as the first of two elements of an array. The second
+    is its own hash, which comes second only if the text is one whole value:
+    anything after that value breaks the array, ends it early or takes the place.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & named.isNotNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    pair = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+    # Within ``transform`` the parsed pair is a variable, so both uses share one parse.
+    value = F.transform(
+        pair,
+        lambda p: F.when(F.try_variant_get(p, "$[1]", "bigint") == mark, F.try_variant_get(p, "$[0]", "variant")),
+    )
+    return F.get(value, 0)
 
 
 def with_json(df: DataFrame, text: str) -> DataFrame:

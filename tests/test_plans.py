@@ -67,4 +67,7 @@ def test_frames_are_checked_without_python(spark, sf_small):
     from marketlake.session import read_table
     from marketlake.streaming.frames import decode_frames, live_board
 
-    assert "EvalPython" not in plan(live_board(decode_frames(read_table(spark, sf_small, "feed_frames"))))
+    p = plan(live_board(decode_frames(read_table(spark, sf_small, "feed_frames"))))
+    assert "EvalPython" not in p
+    # Once to check the whole text, once to read its fields.
+    assert p.count("parseJson(") == 2
