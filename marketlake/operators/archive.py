@@ -9,7 +9,10 @@ plan, and failures are simply rows that do not join.
 
 from __future__ import annotations
 
+import io
+import json
 import os
+import uuid
 import zipfile
 from collections.abc import Iterable
 
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.dates import parse_date
+from marketlake.session import list_folder, move_file
 from marketlake.sources.common import latest_per_key, read_written, write_partitioned
 from marketlake.sources.landing import csv_records, file_name, first_entry, unzipped
 from marketlake.sources.reports import bhavcopy_lines
@@ -26,6 +30,9 @@ from marketlake.sources.reports import bhavcopy_lines
 # Permission bits of a regular file with mode 0644, as stored in a ZIP entry.
 ZIP_ENTRY_ATTR = 0o100644 << 16
 
+# Where the entries of all bundles are listed.
+MANIFEST = "entries"
+
 
 def requests_frame(spark: SparkSession, requests: Iterable[str] | DataFrame) -> DataFrame:
     """The requested date strings with the day each one names (null if it is not a date).
@@ -123,50 +130,65 @@ def safe_entry_name(day: F.Column) -> F.Column:
     return F.translate(F.concat(F.lit("bhav_"), F.date_format(day, "yyyy-MM-dd"), F.lit(".csv")), "/\\", "__")
 
 
-def _write_bundles(folder: str):
-    """Arrow-batch writer: archives arrive grouped by bundle and sorted by date.
+class _Stream(io.BytesIO):
+    """What a ZIP writer has written since the last ``drain``; positions count from the archive's start."""
 
-    Each archive is opened here (so only compressed bytes cross the shuffle);
-    a day whose archive yields no first file is skipped. A bundle's ZIP is
-    created with its first entry, written to a temporary name and renamed when
-    complete, so a month with no successful day leaves no file and a retried
-    task simply rewrites its bundles.
-    """
+    gone = 0
+
+    def tell(self) -> int:
+        return self.gone + super().tell()
+
+    def seek(self, position: int, whence: int = 0) -> int:
+        return self.gone + super().seek(position - self.gone, whence)
 
-    def write(batches):
-        state = {"bundle": None, "archive": None, "tmp": None, "final": None}
-
-        def close():
-            if state["archive"] is not None:
-                state["archive"].close()
-                os.replace(state["tmp"], state["final"])
-            state["archive"] = None
-
-        for batch in batches:
-            rows = []
-            for bundle, name, content in zip(batch["bundle"], batch["entry_name"], batch["content"]):
-                if bundle != state["bundle"]:
-                    close()
-                    state["bundle"] = bundle
-                entry = first_entry(bytes(content), limit=None)
-                if entry["problem"] is not None:
-                    continue
-                if state["archive"] is None:
-                    state["final"] = os.path.join(folder, f"{bundle}.zip")
-                    state["tmp"] = f"{state['final']}.part-{os.getpid()}"
-                    state["archive"] = zipfile.ZipFile(state["tmp"], "w", compression=zipfile.ZIP_STORED)
-                info = zipfile.ZipInfo(name, date_time=(1980, 1, 1, 0, 0, 0))
-                info.external_attr = ZIP_ENTRY_ATTR
-                info.compress_type = zipfile.ZIP_STORED
-                data = entry["payload"]
-                state["archive"].writestr(info, data)
-                lines = sum(1 for _ in csv_records(data))
-                rows.append((bundle, name, len(data), lines))
-            if rows:
-                yield pd.DataFrame(rows, columns=["bundle", "entry_name", "bytes", "data_lines"])
-        close()
-
-    return write
+    def drain(self) -> bytes:
+        data = self.getvalue()
+        self.gone += len(data)
+        super().seek(0)
+        self.truncate()
+        return data
+
+
+def _bundle_lines(batches):
+    """The bytes of each bundle's ZIP in pieces, and its entries as JSON, from archives sorted by bundle and date.
+
+    Each archive is opened here, so only compressed bytes cross the shuffle; a
+    day whose archive yields no first file is skipped. Spark's text writer ends
+    every piece with a line feed, so the ZIP is cut behind its own line feeds,
+    and its last byte is one too, as the archive's comment.
+    """
+    bundle, stream, archive, rest = None, None, None, b""
+
+    def close():
+        archive.comment = b"\n"
+        archive.close()
+        return rest + stream.drain()
+
+    for batch in batches:
+        lines = []
+        for month, name, content in zip(batch["bundle"], batch["entry_name"], batch["content"]):
+            entry = first_entry(bytes(content), limit=None)
+            if entry["problem"] is not None:
+                continue
+            if month != bundle:
+                if archive is not None:
+                    lines.append((bundle, close()[:-1]))
+                bundle, stream, rest = month, _Stream(), b""
+                archive = zipfile.ZipFile(stream, "w", compression=zipfile.ZIP_STORED)
+            info = zipfile.ZipInfo(name, date_time=(1980, 1, 1, 0, 0, 0))
+            info.external_attr = ZIP_ENTRY_ATTR
+            info.compress_type = zipfile.ZIP_STORED
+            data = entry["payload"]
+            archive.writestr(info, data)
+            piece, feed, after = (rest + stream.drain()).rpartition(b"\n")
+            rest = after
+            if feed:
+                lines.append((bundle, piece))
+            about = (bundle, name, len(data), sum(1 for _ in csv_records(data)))
+            lines.append((MANIFEST, json.dumps(dict(zip(EXPORT_TYPE.fieldNames(), about))).encode()))
+        yield pd.DataFrame(lines, columns=["part", "value"])
+    if archive is not None:
+        yield pd.DataFrame([(bundle, close()[:-1])], columns=["part", "value"])
 
 
 def zip_export(spark: SparkSession, files: DataFrame, requests: Iterable[str] | DataFrame, out: str) -> DataFrame:
@@ -174,8 +196,9 @@ def zip_export(spark: SparkSession, files: DataFrame, requests: Iterable[str] |
 
     Entries are the days' first archive files, named bhav_<yyyy-MM-dd>.csv,
     in date order, each day once. Archives are grouped by month with one
-    shuffle of their compressed bytes; executors write the bundles, and the
-    manifest is stored at ``out/manifest``.
+    shuffle of their compressed bytes. Spark writes the bundles, so ``out`` may
+    be any storage that it can write to; they appear under their names when all
+    are complete, and a month with no successful day has none.
     """
     days = archived_days(files, requests_frame(spark, requests), extract=False)
     entries = days.select(
@@ -184,13 +207,19 @@ def zip_export(spark: SparkSession, files: DataFrame, requests: Iterable[str] |
         "content",
         "trade_date",
     )
-    folder = os.path.join(out, "bundles")
-    os.makedirs(folder, exist_ok=True)
-    manifest = (
+    lines = (
         entries.repartition("bundle")
         .sortWithinPartitions("bundle", "trade_date")
         .select("bundle", "entry_name", "content")
-        .mapInPandas(_write_bundles(folder), EXPORT_TYPE)
+        .mapInPandas(_bundle_lines, "part string, value binary")
     )
-    manifest.write.mode("overwrite").parquet(os.path.join(out, "manifest"))
-    return spark.read.parquet(os.path.join(out, "manifest"))
+    written = os.path.join(out, f"_run-{uuid.uuid4().hex[:12]}")
+    lines.select("part", F.col("value").cast("string")).write.partitionBy("part").text(written)
+    months = [f for f in list_folder(spark, written) if not f.endswith(f"part={MANIFEST}")]
+    for folder in months:
+        # A month is written by one task, as one file.
+        (bundle,) = list_folder(spark, folder)
+        move_file(spark, bundle, os.path.join(out, "bundles", folder.rpartition("part=")[2] + ".zip"))
+    if not months:
+        return spark.createDataFrame([], EXPORT_TYPE)
+    return spark.read.schema(EXPORT_TYPE).json(os.path.join(written, f"part={MANIFEST}"))

@@ -93,3 +93,23 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "marketlake", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the data files and folders in ``folder``, in any storage that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(path)
+    paths = [os.path.join(folder, f.getPath().getName()) for f in found]
+    return [p for p in paths if not os.path.basename(p).startswith(("_", "."))]
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file its target path, in the place of a file that is there."""
+    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsparkSession.sessionState().newHadoopConf()
+    rename = getattr(fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    to = fs.Path(target)
+    to.getFileSystem(conf).mkdirs(to.getParent())
+    storage = fs.FileContext.getFileContext(to.getFileSystem(conf).getUri(), conf)
+    storage.rename(fs.Path(source), to, options)

@@ -32,16 +32,13 @@ def append_new(rows: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write Parquet partitioned by ``partition_by``; a rerun replaces only the partitions it writes.
 
-    Rows are hash-partitioned on the partition columns first, so each value
-    is written by one task as one file and tasks write in parallel. The
-    tables written this way hold one row per key and day after
-    de-duplication, so a day's size is bounded by the market (symbols and
-    contracts traded that day), not by the length of the history or by
-    repeated landings. The job commits at the end, so a failed run leaves
-    stored partitions as they were.
+    Rows are gathered by the partition columns first, so that a small partition
+    is one file or few. Adaptive execution measures them and splits one that exceeds
+    its advisory size over several tasks, a file each. The job commits at the
+    end, so a failed run leaves stored partitions as they were.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

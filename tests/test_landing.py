@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import io
 import os
 import tempfile
@@ -11,6 +12,7 @@ import zipfile
 import pytest
 
 from marketlake.plans import archive, landing
+from marketlake.sources.common import write_partitioned
 from marketlake.sources.landing import csv_records, first_entry
 
 LANDED = dt.datetime(2024, 1, 2, 9, 0)
@@ -171,7 +173,38 @@ def test_archive_jobs(spark):
         info = z.infolist()[0]
         assert info.compress_type == zipfile.ZIP_STORED and (info.external_attr >> 16) & 0o777 == 0o644
         assert z.read(info).startswith(b"TradDt,")
-    assert sorted(os.listdir(f"{out}/z/bundles")) == ["2024-01.zip", "2024-02.zip"]
+        assert z.testzip() is None
+    # On a local disk, Spark keeps hidden checksum files beside its own.
+    bundles = glob.glob(f"{out}/z/bundles/*")
+    assert sorted(map(os.path.basename, bundles)) == ["2024-01.zip", "2024-02.zip"]
+    again = archive.archive_zip_export(spark, root, requests, out=f"{out}/z")
+    assert sorted(tuple(r) for r in again.collect()) == manifest
+
+
+def test_bundles_hold_their_files_byte_for_byte(spark, tmp_path):
+    # Contents made up to have many, few and no line feeds, at the start and end too.
+    contents = {2: b"\n\na,b\n1,2\n", 3: b"a,b", 4: bytes(range(256)) * 900, 5: b"\n", 8: b"x" * 99_999}
+    files = [
+        (name_for(f"2024010{d}"), "equity_bhavcopy", make_zip([("any.csv", data)]), None) for d, data in contents.items()
+    ]
+    requests = [f"2024-01-0{d}" for d in range(1, 10)]
+    archive.archive_zip_export(spark, landed_root(spark, files), requests, out=str(tmp_path))
+    with zipfile.ZipFile(tmp_path / "bundles" / "2024-01.zip") as z:
+        assert {n: z.read(n) for n in z.namelist()} == {f"bhav_2024-01-0{d}.csv": c for d, c in contents.items()}
+    nothing = archive.archive_zip_export(spark, landed_root(spark, files), ["2024-02-01", "never"], out=str(tmp_path / "b"))
+    assert nothing.count() == 0
+
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    rows = spark.range(200_000).repartition(8).selectExpr("if(id < 1000, 'small', 'large') as day", "uuid() as text")
+    spark.conf.set(setting, "1m")
+    try:
+        write_partitioned(rows, str(tmp_path / "t"), ["day"])
+    finally:
+        spark.conf.set(setting, before)
+    assert len(glob.glob(str(tmp_path / "t/day=large/*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000
 
 
 def test_manifest_marks_landed_files(spark):
