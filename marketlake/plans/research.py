@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.links import DEFAULT_TRUSTED_DOMAINS
-from marketlake.operators import adjustments, derivatives, events
+from marketlake.operators import adjustments, derivatives, events, signals
 from marketlake.operators import snapshots as sn
 from marketlake.operators import statements as st
 from marketlake.plans import sqltext
@@ -81,6 +81,20 @@ def insider_trades_before_results(spark: SparkSession, root: str) -> DataFrame:
     return events.insider_trades_before_results(trades, financial_results(spark, root))
 
 
+def price_earnings_as_known(spark: SparkSession, root: str, bars_table: str | None = None) -> DataFrame:
+    """Each share's price-earnings ratio on every day, from results filed before that day only."""
+    figures = st.reported_figures(read_table(spark, root, "filings"), read_table(spark, root, "xbrl_docs"))
+    actions = sn.corporate_actions(read_table(spark, root, "snapshots"))
+    return signals.price_earnings_as_known(adjusted_prices(spark, root, bars_table), figures, actions)
+
+
+def momentum_backtest(
+    spark: SparkSession, root: str, index: str = MAIN_INDEX, bars_table: str | None = None
+) -> DataFrame:
+    """Monthly returns of a portfolio of the shares that rose most over six months, against an index."""
+    return signals.momentum_backtest(adjusted_prices(spark, root, bars_table), index_history(spark, root, index))
+
+
 # Expected-result queries (DuckDB) stating what the jobs above return.
 
 _AMOUNT = "([0-9]+(?:[.][0-9]+)?)"
@@ -198,3 +212,24 @@ FROM ({FINANCIAL_RESULTS_SQL}) f
 JOIN t ON upper(trim(t.symbol)) = upper(trim(f.symbol))
   AND t.disclosure_date >= f.filing_date - 30 AND t.disclosure_date < f.filing_date
 GROUP BY ALL"""
+
+MOMENTUM_BACKTEST_SQL = f"""
+WITH b AS (SELECT * FROM ({ADJUSTED_PRICES_SQL}) WHERE series = 'EQ' AND close > 0),
+d AS (SELECT max(trade_date) AS d, row_number() OVER (ORDER BY max(trade_date)) AS n FROM b GROUP BY date_trunc('month', trade_date)),
+i AS ({_INDEX_CLOSES}),
+c AS (
+  SELECT d.d AS rebalance_date, e.d AS exit_date, b.symbol, b.close / p.close AS momentum,
+    (SELECT max_by(x.close, x.trade_date) FROM b x WHERE x.symbol = b.symbol AND x.trade_date <= e.d) / b.close - 1 AS gain
+  FROM d JOIN d e ON e.n = d.n + 1 JOIN d o ON o.n = d.n - 6
+  JOIN b ON b.trade_date = d.d JOIN b p ON p.trade_date = o.d AND p.symbol = b.symbol
+),
+h AS (
+  SELECT rebalance_date, exit_date, count(*) AS holdings, avg(gain) AS portfolio_return FROM (
+    SELECT *, row_number() OVER (PARTITION BY rebalance_date ORDER BY momentum DESC, symbol) AS r,
+      count(*) OVER (PARTITION BY rebalance_date) AS candidates FROM c)
+  WHERE r <= ceil(candidates / 10.0) GROUP BY ALL
+)
+SELECT rebalance_date, exit_date, holdings, portfolio_return,
+  CASE WHEN a.close <> 0 THEN z.close / a.close - 1 END AS index_return,
+  product(1 + portfolio_return) OVER (ORDER BY rebalance_date) AS growth
+FROM h LEFT JOIN i a ON a.trade_date = rebalance_date LEFT JOIN i z ON z.trade_date = exit_date"""
