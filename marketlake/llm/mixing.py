@@ -160,19 +160,23 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: a row for each time that a document is taken.
 
     A document of which the mix takes a part has a last row with the first
-    words of that part only, joined by one space. doc_id must be unique.
+    words of that part only, joined by one space. doc_id must be unique; rows
+    without one are left out.
     """
     taken = mix_sources(docs, **options).where("taken > 0")
     taken = taken.select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     turns = F.sequence(F.lit(1).cast("long"), F.ceil(F.col("_taken") / F.col("_size")))
     words = F.filter(F.split("text", f"{SPACE}+"), lambda w: w != "")
     cut = F.array_join(F.slice(words, F.lit(1), F.col("_rest").cast("int")), " ")
+    # The other columns travel as one, so that none can clash with those added here.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("_others"))
     return (
-        docs.join(taken, "doc_id")
+        packed.join(taken, "doc_id")
         .withColumn("_turn", F.explode(turns))
         .withColumn("_rest", F.col("_taken") - (F.col("_turn") - 1) * F.col("_size"))
         .withColumn("text", F.when(F.col("_rest") < F.col("_size"), cut).otherwise(F.col("text")))
-        .select(docs.columns)
+        .select([F.col("_others")[c].alias(c) if c in others else c for c in docs.columns])
     )
 
 
