@@ -62,9 +62,32 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """The documents, those with a null or already used doc_id under a new, negative one.
+
+    Stages pass on their decisions by doc_id, so each row needs its own. Where
+    all have one, nothing is done but counting them.
+    """
+    uses = docs.groupBy("doc_id").agg(F.count("*").alias("uses"))
+    if uses.where("doc_id is null or uses > 1").isEmpty():
+        return docs
+    # Longer than any column's name, so it is new.
+    row = max(docs.columns, key=len) + "_"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    firsts = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min(row).alias(row))
+    new = rows.select(row).join(firsts.select(row), row, "left_anti").withColumn(row + "_", F.lit(True))
+    below = F.least(F.lit(0), rows.agg(F.min("doc_id")).scalar())
+    own = F.when(F.col(row + "_"), below - 1 - F.col(row)).otherwise(F.col("doc_id"))
+    return rows.join(new, row, "left").withColumn("doc_id", own).select(docs.columns)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``."""
-    docs = documents(spark, sf_dir)
+    """Apply all stages to the documents under ``sf_dir``.
+
+    Documents with a null or repeated doc_id go through like others, under
+    negative ids. Null and empty texts are copies of one another.
+    """
+    docs = with_own_ids(documents(spark, sf_dir))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
