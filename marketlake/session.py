@@ -95,6 +95,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "marketlake", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any storage that Spark can read."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(at)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the data files and folders in ``folder``, in any storage that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import exists
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the greatest by ``order`` (a list of descending sort columns).
@@ -25,7 +27,9 @@ def read_written(written: DataFrame, path: str) -> DataFrame:
 
 def append_new(rows: DataFrame, path: str) -> None:
     """Append the rows that the table at ``path`` doesn't hold yet, so a rerun stores nothing twice."""
-    rows.limit(0).write.mode("append").parquet(path)
+    if not exists(rows.sparkSession, path):
+        rows.write.parquet(path)
+        return
     rows.exceptAll(read_written(rows, path)).write.mode("append").parquet(path)
 
 
