@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.links import DEFAULT_TRUSTED_DOMAINS
-from marketlake.operators import adjustments, derivatives, events, signals
+from marketlake.operators import adjustments, derivatives, events, factors, signals
 from marketlake.operators import snapshots as sn
 from marketlake.operators import statements as st
 from marketlake.plans import sqltext
@@ -95,6 +95,19 @@ def momentum_backtest(
     return signals.momentum_backtest(adjusted_prices(spark, root, bars_table), index_history(spark, root, index))
 
 
+def return_factors(
+    spark: SparkSession, root: str, k: int = 5, bars_table: str | None = None, out: str | None = None
+) -> DataFrame:
+    """The main common movements behind daily share returns and each share's exposure to them.
+
+    The returns are stored under ``out``, a new folder, by default one for this run.
+    """
+    returns = factors.daily_returns(adjusted_prices(spark, root, bars_table))
+    path = f"{out or run_dir(spark, 'return_factors')}/returns"
+    returns.write.parquet(path)
+    return factors.return_factors(spark.read.schema(returns.schema).parquet(path), k)
+
+
 # Expected-result queries (DuckDB) stating what the jobs above return.
 
 _AMOUNT = "([0-9]+(?:[.][0-9]+)?)"
