@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.dates import parse_date
-from marketlake.session import list_folder, move_file
-from marketlake.sources.common import latest_per_key, read_written, write_partitioned
-from marketlake.sources.landing import csv_records, file_name, first_entry, unzipped
+from marketlake.session import list_folder, move_file, spread
+from marketlake.sources.common import latest_per_key, stored_once, write_partitioned
+from marketlake.sources.landing import csv_records, file_name, first_entry, unzipped, zip_problem
 from marketlake.sources.reports import bhavcopy_lines
 
 # Permission bits of a regular file with mode 0644, as stored in a ZIP entry.
@@ -72,16 +72,16 @@ def archived_days(files: DataFrame, requests: DataFrame, extract: bool = True) -
 def stored_lines(days: DataFrame) -> DataFrame:
     """Typed data lines of the successful days, keyed by the day the file is named for.
 
-    A day whose file has no data lines gives one row without a line number, so
-    that storing it replaces what an earlier landing stored for the day.
+    ``days`` has the archives' content; each is opened once, into a table of
+    this run. A day whose file has no data lines gives one row without a line
+    number, so that storing it replaces what an earlier landing stored.
     """
-    ok = days.filter(F.col("problem").isNull())
-    lines = bhavcopy_lines(ok.select("path", "landed_at", "payload"))
-    by_path = ok.select("path", F.col("trade_date").alias("file_date"))
+    lines = stored_once(bhavcopy_lines(days, outcomes=True), "bhavcopy_lines")
     return (
-        lines.withColumnRenamed("trade_date", "reported_date")
-        .join(by_path, "path", "right")
-        .withColumnRenamed("file_date", "trade_date")
+        lines.filter(F.col("problem").isNull())
+        .drop("problem")
+        .withColumnRenamed("trade_date", "reported_date")
+        .join(days.select("path", "trade_date"), "path")
     )
 
 
@@ -90,23 +90,19 @@ def backfill(spark: SparkSession, files: DataFrame, requests: Iterable[str] | Da
 
     A rerun overwrites only the days it stores; a failed run commits nothing,
     so partitions already stored stay as they were. Returns (trade_date,
-    rows_stored) per successful day, counted from the stored table (a day
-    whose file has a header only stores nothing and counts 0).
+    rows_stored) per successful day (a day whose file has a header only stores
+    no lines and counts 0).
     """
-    days = archived_days(files, requests_frame(spark, requests))
-    lines = stored_lines(days)
+    lines = stored_lines(archived_days(files, requests_frame(spark, requests), extract=False))
     write_partitioned(lines, out, ["trade_date"])
-    ok = days.filter(F.col("problem").isNull()).select("trade_date")
-    stored = read_written(lines, out).groupBy("trade_date").agg(F.count("line_no").alias("n"))
-    return ok.join(stored, "trade_date", "left").select(
-        "trade_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_stored")
-    )
+    return lines.groupBy("trade_date").agg(F.count("line_no").alias("rows_stored"))
 
 
 def status(spark: SparkSession, files: DataFrame, requests: Iterable[str] | DataFrame) -> DataFrame:
     """One row: distinct requests, successful days, and failed requests as spelled (sorted)."""
     req = requests_frame(spark, requests).distinct()
-    good = archived_days(files, req).filter(F.col("problem").isNull()).select("trade_date", F.lit(True).alias("ok"))
+    days = spread(archived_days(files, req, extract=False)).select("trade_date", zip_problem("content").alias("problem"))
+    good = days.filter(F.col("problem").isNull()).select("trade_date", F.lit(True).alias("ok"))
     classified = req.join(good, "trade_date", "left")
     return classified.agg(
         F.count_distinct("request").alias("requested"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.session import exists
+from marketlake.session import exists, run_dir
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -25,6 +25,13 @@ def read_written(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table in the shared folder, for results that all need its rows."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return read_written(df, path)
+
+
 def append_new(rows: DataFrame, path: str) -> None:
     """Append the rows that the table at ``path`` doesn't hold yet, so a rerun stores nothing twice."""
     if not exists(rows.sparkSession, path):

@@ -225,7 +225,7 @@ def csv_records(data: bytes, skip_lines: int = 0):
         yield header, [(rec[i] if i < len(rec) and rec[i] != "" else None) for i in keep]
 
 
-def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
+def csv_lines(files: DataFrame, skip_lines: int = 0, outcomes: bool = False) -> DataFrame:
     """One row per data line of each file (path, landed_at, line_no, header, fields).
 
     The text is the file's ``payload`` column when it has one; otherwise its
@@ -235,6 +235,10 @@ def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
     ``zip_problems``). ``line_no`` counts data lines from 1 per file. Files are
     parsed one at a time and rows leave in batches, so a large file never sits
     in memory twice.
+
+    With ``outcomes``, a file without data lines has one row without a line
+    number, whose ``problem`` column says what keeps the archive from yielding a
+    first file (null if nothing does), so that one pass gives lines and rejects.
     """
     has_payload = "payload" in files.columns
     src = files.select(
@@ -243,9 +247,14 @@ def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
         F.col("payload" if has_payload else "content").alias("data"),
     ).filter(F.col("data").isNotNull())
     src = spread(src)
+    schema = T.StructType(CSV_LINE_TYPE.fields + [T.StructField("problem", T.StringType())] * outcomes)
 
     def parse(batches):
-        cols = {"path": [], "landed_at": [], "line_no": [], "header": [], "fields": []}
+        cols = {name: [] for name in schema.fieldNames()}
+
+        def add(*values):
+            for column, value in zip(cols.values(), values):
+                column.append(value)
 
         def flush():
             frame = pd.DataFrame(cols)
@@ -255,23 +264,21 @@ def csv_lines(files: DataFrame, skip_lines: int = 0) -> DataFrame:
 
         for batch in batches:
             for path, landed_at, data in zip(batch["path"], batch["landed_at"], batch["data"]):
-                data = bytes(data)
+                data, problem = bytes(data), None
                 if not has_payload and path.lower().endswith(".zip"):
-                    data = first_entry(data, limit=None)["payload"]
-                    if data is None:
-                        continue
-                for n, (header, row) in enumerate(csv_records(data, skip_lines), start=1):
-                    cols["path"].append(path)
-                    cols["landed_at"].append(landed_at)
-                    cols["line_no"].append(n)
-                    cols["header"].append(header)
-                    cols["fields"].append(row)
+                    entry = first_entry(data, limit=None)
+                    data, problem = entry["payload"], entry["problem"]
+                n = 0
+                for n, (header, row) in enumerate(csv_records(data or b"", skip_lines), start=1):
+                    add(path, landed_at, n, header, row, None)
                     if len(cols["path"]) >= CSV_BATCH_ROWS:
                         yield flush()
+                if outcomes and n == 0:
+                    add(path, landed_at, None, None, None, problem)
         if cols["path"]:
             yield flush()
 
-    return src.mapInPandas(parse, CSV_LINE_TYPE)
+    return src.mapInPandas(parse, schema)
 
 
 @pandas_udf(T.StringType())
@@ -279,11 +286,16 @@ def _zip_problem_udf(contents: pd.Series) -> pd.Series:
     return pd.Series([first_entry(None if c is None else bytes(c), limit=None)["problem"] for c in contents], dtype=object)
 
 
+def zip_problem(content: Column | str) -> Column:
+    """What keeps an archive from yielding a first file, or null; the extracted bytes are not returned."""
+    return _zip_problem_udf.asNondeterministic()(content)
+
+
 def zip_problems(files: DataFrame) -> DataFrame:
     """Archives (paths ending in .zip, any case) with what keeps them from yielding a first file:
-    (path, problem) for the bad ones only; the extracted bytes are not returned."""
+    (path, problem) for the bad ones only."""
     zips = spread(files.filter(F.lower("path").endswith(".zip")).select("path", "content"))
-    checked = zips.withColumn("problem", _zip_problem_udf.asNondeterministic()("content"))
+    checked = zips.withColumn("problem", zip_problem("content"))
     return checked.filter(F.col("problem").isNotNull()).select("path", "problem")
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from marketlake.plans import archive, landing
 from marketlake.sources.common import write_partitioned
-from marketlake.sources.landing import csv_records, first_entry
+from marketlake.sources.landing import csv_lines, csv_records, first_entry
 
 LANDED = dt.datetime(2024, 1, 2, 9, 0)
 
@@ -257,3 +257,17 @@ def test_limit_lines_read_with_a_schema(spark):
     rows = [(r.line_no, r.symbol, r.limit_a, r.limit_b) for r in
             landing.oi_client_limits(spark, root, "day string, symbol string, limit_a bigint, limit_b bigint").orderBy("line_no").collect()]
     assert rows == [(1, "AAA", 10, 20), (2, "BBB", None, 5)]
+
+
+def test_one_pass_gives_lines_and_outcomes(spark):
+    good = make_zip([("b.csv", bhav("2024-01-02", [("AAA", "EQ", 1, 1), ("BBB", "EQ", 1, 1)]))])
+    contents = {"good.zip": good, "header.zip": make_zip([("b.csv", b"TradDt,TckrSymb\n")]), "none.zip": make_zip([]), "torn.zip": good[:40]}
+    files = spark.createDataFrame(
+        [(path, dt.datetime(2024, 5, 1), bytearray(data)) for path, data in contents.items()],
+        "path string, landed_at timestamp, content binary",
+    )
+    found = {(r.path, r.line_no, r.problem) for r in csv_lines(files, outcomes=True).collect()}
+    assert found == {
+        ("good.zip", 1, None), ("good.zip", 2, None), ("header.zip", None, None), ("none.zip", None, "empty"),
+        ("torn.zip", None, "unreadable"),
+    }
