@@ -10,15 +10,15 @@ from marketlake.operators import filings as fl
 from marketlake.plans import sqltext
 from marketlake.session import read_table, run_dir
 from marketlake.sources import xbrl
-from marketlake.sources.common import append_new
+from marketlake.sources.common import append_new, stored_once
 
 
 def xbrl_facts(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
     """Facts of every XBRL document; unreadable documents are appended to ``rejects_out``,
-    by default a table in the run's folder."""
-    docs = read_table(spark, root, "xbrl_docs")
-    append_new(xbrl.xbrl_rejects(docs), rejects_out or run_dir(spark, "xbrl_facts") + "/rejects")
-    return xbrl.xbrl_facts(docs)
+    by default a table in the run's folder. Documents are parsed once, into a table of this run."""
+    parsed = stored_once(xbrl.parsed_documents(read_table(spark, root, "xbrl_docs")), "xbrl_facts")
+    append_new(xbrl.unreadable(parsed), rejects_out or run_dir(spark, "xbrl_facts") + "/rejects")
+    return xbrl.read_facts(parsed)
 
 
 def xbrl_facts_by_tag(spark: SparkSession, root: str) -> DataFrame:

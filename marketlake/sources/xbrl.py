@@ -238,12 +238,22 @@ def parsed_figures(docs: DataFrame) -> DataFrame:
 
 def xbrl_facts(docs: DataFrame) -> DataFrame:
     """One row per fact: doc, ordinal (from 0 per document), tag, value, attrs."""
-    return parsed_documents(docs).filter("error is null").drop("error")
+    return read_facts(parsed_documents(docs))
+
+
+def read_facts(parsed: DataFrame) -> DataFrame:
+    """The facts of ``parsed_documents``."""
+    return parsed.filter("error is null").drop("error")
 
 
 def xbrl_rejects(docs: DataFrame) -> DataFrame:
     """Documents that yield no facts because they are not readable XML."""
-    return parsed_documents(docs).filter("error is not null").select(
+    return unreadable(parsed_documents(docs))
+
+
+def unreadable(parsed: DataFrame) -> DataFrame:
+    """The rejects of ``parsed_documents`` as reject records."""
+    return parsed.filter("error is not null").select(
         F.lit("xbrl_docs").alias("source"),
         F.col("doc").alias("record"),
         F.lit("xml").alias("error_class"),
