@@ -53,7 +53,8 @@ def return_factors(returns: DataFrame, k: int = 5) -> DataFrame:
     if last_day is None:
         return none
     vector = F.udf(lambda days, moves: Vectors.sparse(last_day + 1, days, moves), VectorUDT())
-    products = RowMatrix(returns.select(vector("returns.day", "returns.move"))).computeGramianMatrix().toArray()
+    rows = returns.select(vector("returns.day", "returns.move"))
+    products = RowMatrix(rows, numCols=last_day + 1).computeGramianMatrix().toArray()
     values, vectors = np.linalg.eigh(products)
     strongest = [i for i in np.argsort(-values)[:k] if values[i] > NOISE * values[-1]]
     if not strongest:
